@@ -51,6 +51,11 @@ def causal_uplift_job(spark: SparkSession, data_dir: str, store: str | None = No
     return causal.treatment_effect_summary(stored_effects, stored_cate)
 
 
+def clear_stored() -> None:
+    with _LOCK:
+        _STORED.clear()
+
+
 def _results(spark, data_dir):
     key = (id(spark), data_dir)
     with _LOCK:

@@ -26,6 +26,22 @@ def _fits(inputs: DataFrame, penalizer: float = bgnbd.DEFAULT_PENALIZER):
     return bg, gg
 
 
+_FITTED: dict = {}
+
+
+def fitted_models(spark: SparkSession, data_dir: str):
+    """Count and spend fits for an input folder, fitted once per session
+    (the parameters are a handful of numbers; downstream jobs reuse them)."""
+    key = (id(spark), data_dir)
+    if key not in _FITTED:
+        _FITTED[key] = _fits(model_inputs(spark, data_dir)[3])
+    return _FITTED[key]
+
+
+def clear_fitted() -> None:
+    _FITTED.clear()
+
+
 def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted count-model parameters, log-likelihood, AIC, penalty used."""
     _, _, _, inputs = model_inputs(spark, data_dir)
