@@ -44,3 +44,7 @@ def test_matches_sql(spark, sf_small, query, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, query, sql):
     odd = data_root + "/odd"
     assert_same(query(spark, odd), sql, odd)
+
+
+def test_cohort_ltv_summary(spark, sf_small):
+    assert_same(S.cohort_ltv_summary(spark, sf_small), S.COHORT_LTV_SUMMARY_SQL, sf_small)

@@ -84,7 +84,8 @@ def _local_running(key_names: list[str], weight: str | None):
 
 def running_position(df: DataFrame, keys: Sequence[str], order: Sequence, *,
                      weight: str | None = None, seq_col: str = "position",
-                     cum_col: str | None = None, num_partitions: int | None = None) -> DataFrame:
+                     cum_col: str | None = None, num_partitions: int | None = None,
+                     materialize: bool = True) -> DataFrame:
     """Add the 1-based position of each row inside its ``keys`` group in
     ``order`` (``seq_col``) and, with ``weight``, the inclusive running sum of
     that column (``cum_col``).  ``keys=[]`` numbers the whole frame.
@@ -162,10 +163,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], *,
     """
     group = list(group)
     base = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    checkpoint_dir(df.sparkSession)
     counted = base.groupBy(*group, value).agg(
-        (F.sum(weight) if weight else F.count(F.lit(1))).cast("double").alias("_cnt"))
+        (F.sum(weight) if weight else F.count(F.lit(1))).cast("double").alias("_cnt")).checkpoint(eager=True)
     ranked = running_position(counted, group, [F.col(value).asc()], weight="_cnt",
-                              seq_col="_pos", cum_col="_cum")
+                              seq_col="_pos", cum_col="_cum", materialize=False)
     # each distinct value covers zero-based ranks [cum - cnt, cum - 1]
     ranked = ranked.withColumn("_lo", F.col("_cum") - F.col("_cnt")).withColumn("_hi", F.col("_cum") - 1)
     totals = counted.groupBy(*group).agg(F.sum("_cnt").alias("_n"))

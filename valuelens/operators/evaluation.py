@@ -16,6 +16,7 @@ from valuelens.constants import HUBER_DELTA, HUBER_HORIZON_WEIGHTS, METRIC_TARGE
 from valuelens.functions.columns import is_missing
 from valuelens.functions.ordered import exact_quantiles, running_position
 from valuelens.operators.scores import label_horizon_defaults, monotone_horizons
+from valuelens.session import checkpoint_dir
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
@@ -203,6 +204,8 @@ def improvement_pct(candidate: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def metric_alerts(ev: DataFrame) -> DataFrame:
+    checkpoint_dir(ev.sparkSession)
+    ev = ev.checkpoint(eager=True)  # four metrics read the same evaluation set
     m = regression_metrics(ev).select("mae_pct", "r2") \
         .join(gini(ev).select("gini"), how="left") \
         .join(top_decile_lift(ev).select("lift"), how="left") \

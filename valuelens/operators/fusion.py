@@ -48,7 +48,7 @@ def with_weights(train: DataFrame, label: str) -> DataFrame:
         .otherwise(F.lit(1.0))).drop("_m")
 
 
-def gbt(label: str, prediction: str, max_iter: int = 100, depth: int = 4, step: float = 0.1, subsample: float = 0.8,
+def gbt(label: str, prediction: str, max_iter: int = 40, depth: int = 4, step: float = 0.15, subsample: float = 0.8,
         seed: int = 42):
     from pyspark.ml.regression import GBTRegressor
     return GBTRegressor(featuresCol="_features", labelCol=label, predictionCol=prediction, maxIter=max_iter,
@@ -148,8 +148,8 @@ def two_stage_hurdle(train: DataFrame, valid: DataFrame, stack_col: str = "ltv_1
     clf = LogisticRegression(featuresCol="_features", labelCol="_buy", weightCol="_cw", maxIter=100,
                              probabilityCol="_prob", rawPredictionCol="_rawp", predictionCol="_cls").fit(tr)
     pos = tr.where(F.col("_buy") == 1).withColumn("_ly", F.log1p("actual_ltv_12m"))
-    reg = GBTRegressor(featuresCol="_features", labelCol="_ly", predictionCol="_spend_log", maxIter=50,
-                       maxDepth=4, stepSize=0.1, seed=42).fit(pos)
+    reg = GBTRegressor(featuresCol="_features", labelCol="_ly", predictionCol="_spend_log", maxIter=30,
+                       maxDepth=4, stepSize=0.15, seed=42).fit(pos)
 
     def score(df):
         d = scaler.transform(va.transform(df))
@@ -186,7 +186,7 @@ def two_stage_hurdle(train: DataFrame, valid: DataFrame, stack_col: str = "ltv_1
 
 
 def param_grid(train: DataFrame, depths=(3, 4, 5), steps=(0.05, 0.1), subsamples=(0.8, 1.0),
-               max_iter: int = 40, parallelism: int = 4, seed: int = 42) -> DataFrame:
+               max_iter: int = 20, parallelism: int = 4, seed: int = 42) -> DataFrame:
     """Validation MAE per (depth, learning rate, subsampling) on the 12-month
     log target; MLlib TrainValidationSplit fits grid points concurrently."""
     from pyspark.ml.evaluation import RegressionEvaluator

@@ -178,3 +178,36 @@ NAIVE_EFFECT_SQL = CAUSAL_DATASET_SQL.replace("\nSELECT customer_id, outcome, ln
        count(*) FILTER (WHERE t_{t} = 1) AS n_treated, count(*) FILTER (WHERE t_{t} = 0) AS n_untreated,
        count(*) FILTER (WHERE t_{t} = 1) / count(*) AS prevalence
 FROM cd""" for t in causal.TREATMENTS) + "\n"
+
+
+def top_causal_levers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored treatment effects with their absolute size, largest first."""
+    _, effects, _ = _results(spark, data_dir)
+    return effects.select("treatment_name", "effect_description", "ate", "ate_lower_ci", "ate_upper_ci",
+                          "ate_pvalue", F.abs("ate").alias("abs_ate"), (F.col("ate_pvalue") < 0.05).alias("usable")) \
+        .orderBy(F.col("abs_ate").desc(), "treatment_name")
+
+
+# Absolute bounds of the stored decimal columns (precision 14 and 12, scale 4).
+DECIMAL_14_4_MAX = 9_999_999_999.0
+DECIMAL_12_4_MAX = 99_999_999.0
+
+
+def clip_to_sink_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect summary made storable: non-finite -> 0, values clipped to the
+    decimal bounds of the effect table, p-value into [0, 1], then cast."""
+    summary = treatment_effect_summary(spark, data_dir)
+
+    def fit(c, bound, scale="decimal(14,4)"):
+        v = F.when(F.col(c).isNull(), F.lit(None)).when(
+            F.isnan(c) | (F.abs(F.col(c)) == F.lit(float("inf"))), F.lit(0.0)).otherwise(F.col(c))
+        return F.least(F.greatest(v, F.lit(-bound)), F.lit(bound)).cast(scale).alias(c)
+
+    return summary.select(
+        "treatment_name", "treatment_type",
+        *[fit(c, DECIMAL_14_4_MAX) for c in ["ate", "ate_lower_ci", "ate_upper_ci", "ate_stderr", "cate_mean",
+                                              "cate_min", "cate_max"]],
+        fit("cate_std", DECIMAL_12_4_MAX, "decimal(12,4)"),
+        F.least(F.greatest(F.coalesce(F.col("ate_pvalue"), F.lit(1.0)), F.lit(0.0)), F.lit(1.0))
+        .cast("decimal(8,6)").alias("ate_pvalue"),
+        "effect_description", "effect_direction", "is_significant")

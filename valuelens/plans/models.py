@@ -201,3 +201,28 @@ SELECT customer_id,
                          ELSE 0.0 END) AS p_alive
 FROM inp WHERE tx <= T AND monetary_avg > 0
 """
+
+
+def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-model predictions in the stored prediction layout: horizons in
+    days, 365d from 730d when missing, 180d and 90d as 0.5 and 0.25 of 365d
+    when missing, finite values only."""
+    _, bounds, _, inputs = model_inputs(spark, data_dir)
+    bg, gg = fitted_models(spark, data_dir)
+    s = bgnbd.score_customers(inputs, bg.params, gg.params)
+    fin = lambda c: F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
+    p365 = F.coalesce(fin(F.col("purchases_365d")), fin(F.col("purchases_730d")) / 2)
+    return s.join(F.broadcast(bounds.select(F.col("obs_end").alias("observation_end_date"))), how="left").select(
+        "customer_id", "observation_end_date", fin(F.col("p_alive")).alias("probability_alive"),
+        (p365 * 0.25).alias("expected_purchases_90d"), (p365 * 0.5).alias("expected_purchases_180d"),
+        p365.alias("expected_purchases_365d"), fin(F.col("purchases_730d")).alias("expected_purchases_730d"),
+        fin(F.col("expected_avg_profit")).alias("expected_avg_order_value"),
+        fin(F.col("ltv_12m")).alias("ltv_12m"), fin(F.col("ltv_24m")).alias("ltv_24m"),
+        fin(F.col("ltv_36m")).alias("ltv_36m"))
+
+
+def palive_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability-alive surface of the fitted count model over frequency
+    0..50 and recency 0..365 (step 5) at age 365 days."""
+    bg, _ = fitted_models(spark, data_dir)
+    return bgnbd.palive_grid(bg.params, spark)

@@ -470,3 +470,33 @@ METRIC_ALERTS_SQL = _eval("""
   UNION ALL SELECT 'r2', r2, 0.85, 'below', r2 IS NULL OR r2 <= 0.85 FROM mt)
 SELECT metric, CAST(value AS DOUBLE) AS value, CAST(target AS DOUBLE) AS target, direction FROM rows WHERE missed
 """)
+
+
+def cohort_ltv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per acquisition cohort: customers, mean and median current 36-month
+    value, mean realised revenue and number of distinct segments."""
+    from valuelens.functions.ordered import exact_quantiles
+    clean = valid_lines(spark, data_dir)
+    coh = cohorts.cohort_assignments(clean).select("customer_id", "cohort_month")
+    tot = clean.groupBy("customer_id").agg(F.sum("line_total").alias("revenue"))
+    seg = scores.segment_cac(_current(spark, data_dir))
+    j = coh.join(tot, "customer_id").join(seg, "customer_id", "left")
+    med = exact_quantiles(j, "ltv_36m", [0.5], group=["cohort_month"]).select(
+        "cohort_month", F.col("q0").alias("median_predicted_ltv_36m"))
+    per = j.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"),
+                                        F.avg("ltv_36m").alias("avg_predicted_ltv_36m"),
+                                        F.avg("revenue").alias("avg_revenue"),
+                                        F.countDistinct("segment").alias("segments"))
+    return per.join(med, "cohort_month", "left").select("cohort_month", "customers", "avg_predicted_ltv_36m",
+                                                         "median_predicted_ltv_36m", "avg_revenue", "segments")
+
+
+COHORT_LTV_SUMMARY_SQL = _with_lines_and_scores("""
+, tot AS (SELECT customer_id, sum(line_total) AS revenue FROM valid_lines GROUP BY 1)
+, j AS (SELECT c.cohort_month, t.revenue, s.ltv_36m, s.segment
+        FROM cohorts c JOIN tot t USING (customer_id) LEFT JOIN seg s USING (customer_id))
+SELECT cohort_month, count(*) AS customers, avg(ltv_36m) AS avg_predicted_ltv_36m,
+       quantile_cont(ltv_36m, 0.5) AS median_predicted_ltv_36m, avg(revenue) AS avg_revenue,
+       count(DISTINCT segment) AS segments
+FROM j GROUP BY cohort_month
+""")
