@@ -315,8 +315,8 @@ def palive_grid(bg: dict, spark, max_frequency: int = 50, max_recency: int = 365
                 T: float = 365.0) -> DataFrame:
     """P(alive) over a frequency x recency grid (recency capped at T - 1)."""
     f = spark.range(0, max_frequency + 1, step).select(F.col("id").cast("int").alias("frequency"))
-    grid = f.select("frequency", F.explode(F.sequence(F.lit(0), F.lit(max_recency), F.lit(step)))
-                    .cast("double").alias("recency")).where(F.col("recency") <= T)
+    grid = f.select("frequency", F.explode(F.sequence(F.lit(0), F.lit(max_recency), F.lit(step))).alias("_r")) \
+        .select("frequency", F.col("_r").cast("double").alias("recency")).where(F.col("recency") <= T)
     rec = F.least(F.col("recency"), F.lit(T - 1))
     return grid.select("frequency", "recency",
                        p_alive_col(bg, F.col("frequency"), rec, F.lit(T)).alias("p_alive"))
