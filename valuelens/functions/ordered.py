@@ -29,6 +29,14 @@ from valuelens.session import checkpoint_dir
 _PID, _LSEQ, _LCUM, _ROW = "_vl_pid", "_vl_lseq", "_vl_lcum", "_vl_row"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, for operators
+    that read the same input in several passes (a reliable checkpoint also
+    survives the loss of the executors that computed it)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _as_sort(c) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
@@ -97,6 +105,9 @@ def running_position(df: DataFrame, keys: Sequence[str], order: Sequence, *,
     checkpoint_dir(spark)
     keys = list(keys)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if materialize:
+        # range sampling and the numbering pass both read the input: compute it once
+        df = df.checkpoint(eager=True)
     sort_cols = [F.col(k).asc() for k in keys] + [_as_sort(o) for o in order]
     ranged = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     out_schema = T.StructType(df.schema.fields + [
@@ -111,44 +122,45 @@ def running_position(df: DataFrame, keys: Sequence[str], order: Sequence, *,
                                       F.col(_LCUM).alias("c")), F.col(_ROW)).alias("last"))
                .orderBy(_PID).collect())
 
-    seq_off, cum_off = {}, {}
+    # offsets for the first key of each task: sums of that key in earlier tasks
+    offsets = []
     carry_key, carry_seq, carry_cum = object(), 0, 0.0
     for row in summary:
         pid, first_key, last = row[_PID], row["first_key"], row["last"]
-        if first_key == carry_key:
-            seq_off[pid], cum_off[pid] = carry_seq, carry_cum
-        else:
-            seq_off[pid], cum_off[pid] = 0, 0.0
+        s_off, c_off = (carry_seq, carry_cum) if first_key == carry_key else (0, 0.0)
+        if s_off or c_off:
+            offsets.append((pid, int(s_off), float(c_off), *(list(first_key) if keys else [])))
         if last["k"] == first_key:
-            carry_key, carry_seq, carry_cum = first_key, seq_off[pid] + last["s"], cum_off[pid] + last["c"]
+            carry_key, carry_seq, carry_cum = first_key, s_off + last["s"], c_off + last["c"]
         else:
             carry_key, carry_seq, carry_cum = last["k"], last["s"], last["c"]
 
-    carried = {pid: (seq_off[pid], cum_off[pid]) for pid in seq_off if seq_off[pid] or cum_off[pid]}
-    firsts = {row[_PID]: row["first_key"] for row in summary}
-    if carried:
-        pid_col = F.col(_PID)
-        applies = None
-        seq_expr = None
-        cum_expr = None
-        for pid, (s_off, c_off) in carried.items():
-            fk = firsts[pid]
-            same = (pid_col == F.lit(pid))
-            if keys:
-                same = same & F.struct(*[F.col(k) for k in keys]).eqNullSafe(
-                    F.struct(*[F.lit(fk[i]).cast(df.schema[k].dataType).alias(k) for i, k in enumerate(keys)]))
-            seq_expr = F.when(same, F.lit(s_off)) if seq_expr is None else seq_expr.when(same, F.lit(s_off))
-            cum_expr = F.when(same, F.lit(c_off)) if cum_expr is None else cum_expr.when(same, F.lit(c_off))
-            applies = True
-        seq_value = F.col(_LSEQ) + seq_expr.otherwise(F.lit(0))
-        cum_value = F.col(_LCUM) + cum_expr.otherwise(F.lit(0.0))
+    if offsets:
+        # at most one row per task: a bounded table, broadcast on the task id
+        off_schema = T.StructType([T.StructField(_PID, T.IntegerType()), T.StructField("_so", T.LongType()),
+                                   T.StructField("_co", T.DoubleType())]
+                                  + [T.StructField(f"_k{i}", df.schema[k].dataType) for i, k in enumerate(keys)])
+        off = spark.createDataFrame(offsets, off_schema)
+        joined = local.join(F.broadcast(off), _PID, "left")
+        same = F.col("_so").isNotNull()
+        for i, k in enumerate(keys):
+            same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+        seq_value = F.col(_LSEQ) + F.when(same, F.col("_so")).otherwise(F.lit(0))
+        cum_value = F.col(_LCUM) + F.when(same, F.col("_co")).otherwise(F.lit(0.0))
+        local = joined
+        extra = ["_so", "_co"] + [f"_k{i}" for i in range(len(keys))]
     else:
-        seq_value = F.col(_LSEQ)
-        cum_value = F.col(_LCUM)
+        seq_value, cum_value, extra = F.col(_LSEQ), F.col(_LCUM), []
     result = local.withColumn(seq_col, seq_value.cast("long"))
     if cum_col:
         result = result.withColumn(cum_col, cum_value)
-    return result.drop(_PID, _LSEQ, _LCUM, _ROW)
+    return result.drop(_PID, _LSEQ, _LCUM, _ROW, *extra)
+
+
+MAX_BROADCAST_GROUPS = 50_000
+# Above this many distinct values in one group the quantiles are located by
+# distributed ranking instead of a single-task percentile aggregate.
+MAX_DISTINCT_PER_TASK = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], *,
@@ -156,9 +168,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], *,
     """Linear-interpolated quantiles (position q*(n-1), zero-based, ascending)
     of ``value`` per ``group``, exact, without holding a group in one task.
 
-    Values are first compressed to (group, value, count) map-side, then ranked
-    with :func:`running_position`; each requested position is located by a
-    range predicate against the running counts.  Returns one row per group
+    Values are first compressed to (group, value, count) map-side.  When the
+    largest group has at most ``MAX_DISTINCT_PER_TASK`` distinct values (a
+    checked bound) Spark's exact ``percentile`` with frequencies finishes the
+    job; otherwise the counts are ranked with :func:`running_position` and
+    each requested position is located by a range predicate against the
+    running counts.  Returns one row per group
     with columns ``q0, q1, ...`` in the order of ``probs`` and ``n``.
     """
     group = list(group)
@@ -166,6 +181,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], *,
     checkpoint_dir(df.sparkSession)
     counted = base.groupBy(*group, value).agg(
         (F.sum(weight) if weight else F.count(F.lit(1))).cast("double").alias("_cnt")).checkpoint(eager=True)
+    if weight is None:
+        largest = counted.groupBy(*group).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+        if largest <= MAX_DISTINCT_PER_TASK:
+            # proven small: every group's distinct values fit one task's map
+            pct = F.percentile(F.col(value), [float(p) for p in probs], F.col("_cnt").cast("long"))
+            wide = counted.groupBy(*group).agg(pct.alias("_qs"), F.sum("_cnt").cast("long").alias("n"))
+            return wide.select(*group, *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))], "n")
     ranked = running_position(counted, group, [F.col(value).asc()], weight="_cnt",
                               seq_col="_pos", cum_col="_cum", materialize=False)
     # each distinct value covers zero-based ranks [cum - cnt, cum - 1]
@@ -175,9 +197,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], *,
         .withColumn("_x", F.col("_p") * (F.col("_n") - 1)) \
         .withColumn("_r0", F.floor("_x")).withColumn("_r1", F.ceil("_x")) \
         .withColumn("_f", F.col("_x") - F.col("_r0"))
+    few_groups = not group or totals.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
+    hint = F.broadcast if few_groups else (lambda d: d)
     sides = []
     for side in ("_r0", "_r1"):
-        t = targets.alias("t")
+        t = hint(targets).alias("t")
         r = ranked.alias("r")
         cond = [F.col(f"t.{g}").eqNullSafe(F.col(f"r.{g}")) for g in group]
         cond += [F.col(f"t.{side}") >= F.col("r._lo"), F.col(f"t.{side}") <= F.col("r._hi")]

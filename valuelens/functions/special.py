@@ -35,21 +35,25 @@ def lgamma(x) -> np.ndarray:
 
 def hyp2f1(a, b, c, z, tol: float = 1e-14, max_terms: int = 20000) -> np.ndarray:
     """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 by its power
-    series, all arguments broadcast as arrays; stops per element when the
-    next term is below ``tol`` relative to the partial sum."""
+    series, arguments broadcast as arrays.  Elements leave the working set
+    as soon as their next term is below ``tol`` relative to the partial sum,
+    so the cost is the sum of each element's own number of terms."""
     a, b, c, z = np.broadcast_arrays(*(np.asarray(v, dtype=np.float64) for v in (a, b, c, z)))
-    total = np.ones_like(z)
-    term = np.ones_like(z)
-    active = np.ones(z.shape, dtype=bool)
+    shape = z.shape
+    a, b, c, z = (v.ravel() for v in (a, b, c, z))
+    total = np.ones(z.size)
+    idx = np.arange(z.size)
+    term = np.ones(z.size)
+    aa, bb, cc, zz = a, b, c, z
     for n in range(max_terms):
-        if not active.any():
+        if idx.size == 0:
             break
-        idx = active
-        term[idx] = term[idx] * (a[idx] + n) * (b[idx] + n) / ((c[idx] + n) * (n + 1.0)) * z[idx]
-        total[idx] += term[idx]
-        done = np.abs(term) <= tol * np.abs(total)
-        active &= ~done
-    return total
+        term = term * (aa + n) * (bb + n) / ((cc + n) * (n + 1.0)) * zz
+        total[idx] += term
+        keep = np.abs(term) > tol * np.abs(total[idx])
+        if not keep.all():
+            idx, term, aa, bb, cc, zz = idx[keep], term[keep], aa[keep], bb[keep], cc[keep], zz[keep]
+    return total.reshape(shape)
 
 
 def bgnbd_log_likelihood(r, alpha, a, b, x, t_x, T) -> np.ndarray:
@@ -76,8 +80,7 @@ def expected_purchases(r, alpha, a, b, x, t_x, T, t) -> np.ndarray:
     ((alpha+T)/(alpha+T+t))^(r+x) * 2F1(r+x, b+x; a+b+x-1; z)
       = (1-z)^(a-1) * 2F1(a+b-1-r, a-1; a+b+x-1; z)."""
     x, t_x, T, t = (np.asarray(v, dtype=np.float64) for v in (x, t_x, T, t))
-    if abs(a - 1.0) < 1e-9:
-        a = 1.0 + 1e-9
+    a = np.where(np.abs(np.asarray(a, dtype=np.float64) - 1.0) < 1e-9, 1.0 + 1e-9, a)
     z = t / (alpha + T + t)
     f = hyp2f1(a + b - 1.0 - r, a - 1.0, a + b + x - 1.0, z)
     core = (a + b + x - 1.0) / (a - 1.0) * (1.0 - np.power(1.0 - z, a - 1.0) * f)

@@ -298,9 +298,10 @@ def confidence_interval(scored: DataFrame, bg: dict, n_draws: int = 100, rel_sd:
             T = pdf["t_days"].to_numpy(float)[:, None]
             prof = pdf["expected_avg_profit"].to_numpy(float)[:, None]
             out = {"customer_id": pdf["customer_id"].to_numpy()}
+            r, alpha, a, b = (draws[None, :, i] for i in range(4))
             for h, d, fac in zip(horizons, days, factors):
-                vals = np.column_stack([special.expected_purchases(*draws[k], x[:, 0], tx[:, 0], T[:, 0], d)
-                                        for k in range(n_draws)])
+                # all draws of all rows of the batch in one broadcast evaluation
+                vals = special.expected_purchases(r, alpha, a, b, x, tx, T, d)
                 ltv = np.maximum(0.0, vals * prof * PROFIT_MARGIN * fac)
                 out[f"ltv_{h}_lower"] = np.percentile(ltv, 5, axis=1)
                 out[f"ltv_{h}_upper"] = np.percentile(ltv, 95, axis=1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from valuelens.constants import HUBER_DELTA, HUBER_HORIZON_WEIGHTS, METRIC_TARGETS
 from valuelens.functions.columns import is_missing
-from valuelens.functions.ordered import exact_quantiles, running_position
+from valuelens.functions.ordered import exact_quantiles, materialized, running_position
 from valuelens.operators.scores import label_horizon_defaults, monotone_horizons
 from valuelens.session import checkpoint_dir
 
@@ -86,7 +86,7 @@ def _raw_gini(e: DataFrame, score: str) -> DataFrame:
     sum_i C_i = sum_j y_j * (n - pos_j + 1), so one ranked pass suffices."""
     cols = ["customer_id", "actual"] + ([score] if score != "actual" else [])
     ranked = running_position(e.select(*cols), [],
-                              [F.col(score).desc(), F.col("customer_id").asc()], seq_col="_pos")
+                              [F.col(score).desc(), F.col("customer_id").asc()], seq_col="_pos", materialize=False)
     n = e.agg(F.count(F.lit(1)).alias("_n"))
     s = ranked.join(F.broadcast(n), how="left").agg(
         F.sum(F.col("actual") * (F.col("_n") - F.col("_pos") + 1)).alias("_s"),
@@ -97,7 +97,7 @@ def _raw_gini(e: DataFrame, score: str) -> DataFrame:
 
 
 def gini(ev: DataFrame) -> DataFrame:
-    e = finite_pairs(ev)
+    e = materialized(finite_pairs(ev))
     rp = _raw_gini(e, "predicted")
     ry = _raw_gini(e, "actual")
     n = e.agg(F.count(F.lit(1)).alias("n"))
@@ -110,13 +110,13 @@ def gini(ev: DataFrame) -> DataFrame:
 def _ranked_by_prediction(e: DataFrame, descending: bool) -> DataFrame:
     order = F.col("predicted").desc() if descending else F.col("predicted").asc()
     ranked = running_position(e.select("customer_id", "predicted", "actual"), [],
-                              [order, F.col("customer_id").asc()], seq_col="_pos")
+                              [order, F.col("customer_id").asc()], seq_col="_pos", materialize=False)
     n = e.agg(F.count(F.lit(1)).alias("_n"), F.avg("actual").alias("_mean_y"))
     return ranked.join(F.broadcast(n), how="left")
 
 
 def top_decile_lift(ev: DataFrame) -> DataFrame:
-    r = _ranked_by_prediction(finite_pairs(ev), True)
+    r = _ranked_by_prediction(materialized(finite_pairs(ev)), True)
     k = F.greatest(F.lit(1), F.floor(F.col("_n") / 10))
     a = r.agg(F.avg(F.when(F.col("_pos") <= k, F.col("actual"))).alias("_top"),
               F.first("_mean_y").alias("_m"), F.first(k).alias("top_n"), F.first("_n").alias("n"))
@@ -125,7 +125,7 @@ def top_decile_lift(ev: DataFrame) -> DataFrame:
 
 
 def calibration_error(ev: DataFrame, bins: int = 10) -> DataFrame:
-    e = finite_pairs(ev)
+    e = materialized(finite_pairs(ev))
     edges = exact_quantiles(e, "predicted", [i / bins for i in range(bins + 1)])
     j = e.join(F.broadcast(edges), how="left")
     b = None
@@ -166,7 +166,7 @@ def calibration_buckets(ev: DataFrame, frequency: DataFrame, n_bins: int = 10) -
 
 
 def calibration_quantile_buckets(ev: DataFrame, bins: int = 10) -> DataFrame:
-    r = _ranked_by_prediction(finite_pairs(ev), False)
+    r = _ranked_by_prediction(materialized(finite_pairs(ev)), False)
     b = (F.floor(F.lit(bins) * (F.col("_pos") - 1) / F.col("_n")) + 1).cast("int")
     return r.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("customers"),
                                          F.avg("predicted").alias("mean_predicted"),
@@ -174,7 +174,7 @@ def calibration_quantile_buckets(ev: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def decile_lift_table(ev: DataFrame) -> DataFrame:
-    r = _ranked_by_prediction(finite_pairs(ev), True)
+    r = _ranked_by_prediction(materialized(finite_pairs(ev)), True)
     size = F.floor(F.col("_n") / 10)
     d = (F.floor((F.col("_pos") - 1) / size) + 1).cast("int")
     per = r.where(size >= 1).withColumn("decile", d).where(F.col("decile") <= 10) \
@@ -204,8 +204,7 @@ def improvement_pct(candidate: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def metric_alerts(ev: DataFrame) -> DataFrame:
-    checkpoint_dir(ev.sparkSession)
-    ev = ev.checkpoint(eager=True)  # four metrics read the same evaluation set
+    ev = materialized(finite_pairs(ev))  # four metrics read the same evaluation set
     m = regression_metrics(ev).select("mae_pct", "r2") \
         .join(gini(ev).select("gini"), how="left") \
         .join(top_decile_lift(ev).select("lift"), how="left") \
@@ -255,10 +254,10 @@ def stratified_split(ev: DataFrame, seed: int = 42, train: float = 0.7, validati
     and cut at floor(0.7 s) and floor(0.7 s) + floor(0.15 s).  Numbering is
     range-partitioned, so a stratum holding most customers is still spread
     over many tasks."""
-    base = ev.select("customer_id", (F.col("actual") > 0).alias("stratum_positive"),
-                     F.xxhash64(F.col("customer_id"), F.lit(seed)).alias("_h"))
+    base = materialized(ev.select("customer_id", (F.col("actual") > 0).alias("stratum_positive"),
+                                  F.xxhash64(F.col("customer_id"), F.lit(seed)).alias("_h")))
     ranked = running_position(base, ["stratum_positive"], [F.col("_h").asc(), F.col("customer_id").asc()],
-                              seq_col="_pos")
+                              seq_col="_pos", materialize=False)
     sizes = base.groupBy("stratum_positive").agg(F.count(F.lit(1)).alias("_s"))
     j = ranked.join(F.broadcast(sizes), "stratum_positive")
     n_train = F.floor(F.col("_s") * train)

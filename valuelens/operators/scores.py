@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from valuelens.functions.columns import (is_missing, max_cac_of, round_half_up, segment_of,
                                          step_percentile_of)
-from valuelens.functions.ordered import exact_quantiles, running_position
+from valuelens.functions.ordered import exact_quantiles, materialized, running_position
 
 SCORE_COLUMNS = ["customer_id", "model_version", "prediction_date", "scored_at", "predicted_ltv_12m",
                  "predicted_ltv_24m", "predicted_ltv_36m", "churn_probability"]
@@ -74,6 +74,7 @@ def ltv_percentile(seg: DataFrame) -> DataFrame:
 
     Values are compressed to (value, count), ranked by a range-partitioned
     running sum, and joined back on the value (AQE splits a hot value)."""
+    seg = materialized(seg.select("customer_id", "ltv_36m"))
     counts = seg.groupBy("ltv_36m").agg(F.count(F.lit(1)).cast("double").alias("_c"))
     ranked = running_position(counts, [], [F.col("ltv_36m").asc()], weight="_c", seq_col="_p", cum_col="_cum")
     smaller = ranked.select("ltv_36m", (F.col("_cum") - F.col("_c")).alias("_smaller"))
@@ -102,6 +103,7 @@ def segment_distribution(seg: DataFrame) -> DataFrame:
 
 
 def segment_revenue_concentration(seg: DataFrame, current: DataFrame) -> DataFrame:
+    seg = materialized(seg)
     joined = seg.join(current.select("customer_id", "churn_probability"), "customer_id")
     per = joined.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), F.sum("ltv_36m").alias("total_ltv"),
                                         F.avg("churn_probability").alias("avg_churn"))
@@ -114,6 +116,7 @@ def segment_revenue_concentration(seg: DataFrame, current: DataFrame) -> DataFra
 
 
 def segment_boundaries(seg: DataFrame) -> DataFrame:
+    seg = materialized(seg.select("ltv_36m"))
     q = exact_quantiles(seg, "ltv_36m", [0.25, 0.5, 0.75, 0.9, 0.99])
     m = seg.agg(F.avg("ltv_36m").alias("mean_ltv"), F.count(F.lit(1)).alias("customers"))
     return m.join(q, how="left").select(
@@ -127,6 +130,7 @@ def ltv_distribution(seg: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histogram, empty bins included; the maximum falls in the
     last bin.  Bin edges are recomputed exactly as ``lo + k*w`` so a value on
     an edge lands where the edge comparison says."""
+    seg = materialized(seg.select("ltv_36m"))
     stats = seg.agg(F.min("ltv_36m").alias("lo"), F.max("ltv_36m").alias("hi"), F.avg("ltv_36m").alias("mean_ltv"))
     q = exact_quantiles(seg, "ltv_36m", [0.5, 0.9, 0.99])
     scal = stats.join(q, how="left").select("lo", "hi", "mean_ltv", F.col("q0").alias("median_ltv"),
@@ -158,9 +162,9 @@ def top_customers(seg: DataFrame, n: int = 10) -> DataFrame:
 
 
 def lorenz_curve(seg: DataFrame) -> DataFrame:
-    base = seg.where(F.col("ltv_36m") >= 0).select("customer_id", "ltv_36m")
+    base = materialized(seg.where(F.col("ltv_36m") >= 0).select("customer_id", "ltv_36m"))
     ranked = running_position(base, [], [F.col("ltv_36m").asc(), F.col("customer_id").asc()],
-                              weight="ltv_36m", seq_col="position", cum_col="_cum")
+                              weight="ltv_36m", seq_col="position", cum_col="_cum", materialize=False)
     tot = base.agg(F.count(F.lit(1)).alias("_n"), F.sum("ltv_36m").alias("_t"))
     withn = ranked.join(F.broadcast(tot), how="left")
     top = withn.where(F.col("position") > F.col("_n") - F.ceil(F.col("_n") * 0.2)) \

@@ -7,6 +7,7 @@ callers select only the columns they need so Parquet prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RETAIL_LINES_SCHEMA = T.StructType([
@@ -92,7 +93,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference)."""
+    """Read one table with its declared schema (no inference).  Stored times
+    carry no zone and mean UTC, so the session works in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
@@ -108,21 +112,32 @@ def read_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores")
 
 
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv_lines(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read a shop export CSV: latin-1, header row, ids kept as text,
-    malformed rows dropped.  Column names are normalised to snake_case.
-    """
-    raw = (spark.read.option("header", True).option("encoding", encoding)
-           .option("mode", "DROPMALFORMED").option("inferSchema", False).csv(path))
-    renames = {c: _snake(c) for c in raw.columns}
-    df = raw.withColumnsRenamed(renames)
+    """Read shop export CSV files: latin-1, header row, every column first as
+    text (ids never become numbers), rows with the wrong number of fields
+    dropped, column names normalised to snake_case, then numbers and times
+    converted with ``try_cast`` (a bad value becomes null, not a failure)."""
+    raw = (spark.read.option("header", True).option("encoding", encoding).option("mode", "DROPMALFORMED")
+           .option("inferSchema", False).csv(path))
+    df = raw.withColumnsRenamed({c: _snake(c) for c in raw.columns})
     casts = {"quantity": "int", "unit_price": "double"}
-    return df.select(*[df[c].cast(casts[c]).alias(c) if c in casts else df[c] for c in df.columns])
+    cols = []
+    for c in df.columns:
+        if c in casts:
+            cols.append(df[c].try_cast(casts[c]).alias(c))
+        elif c == "received_at":
+            cols.append(F.try_to_timestamp(df[c], F.lit(CSV_TIMESTAMP_FORMAT)).alias(c))
+        else:
+            cols.append(df[c])
+    return df.select(*cols)
 
 
 _CSV_ALIASES = {"invoiceno": "invoice_no", "invoice": "invoice_no", "stockcode": "stock_code",
                 "invoicedate": "invoice_date", "unitprice": "unit_price", "price": "unit_price",
-                "customerid": "customer_id", "customer_id": "customer_id"}
+                "customerid": "customer_id", "receivedat": "received_at"}
 
 
 def _snake(name: str) -> str:
