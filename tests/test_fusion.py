@@ -1,5 +1,5 @@
 """Stacked model: invariants of predictions, weights, validation and the
-full score batch (reference-style property tests)."""
+full score batch (property tests)."""
 
 import pytest
 from pyspark.sql import functions as F

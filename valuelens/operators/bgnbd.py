@@ -256,7 +256,7 @@ def annuity_factor(horizon_days: float) -> float:
 
 def discounted_ltv_col(purchases: Column, profit: Column, horizon_days: float) -> Column:
     """max(0, purchases * profit * margin * annuity factor); the factor
-    multiplies the whole-horizon total (parity with the source models)."""
+    multiplies the whole-horizon total, as the published value models do."""
     return F.greatest(F.lit(0.0), purchases * profit * F.lit(PROFIT_MARGIN) * F.lit(annuity_factor(horizon_days)))
 
 

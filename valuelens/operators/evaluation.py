@@ -271,7 +271,7 @@ def isotonic_calibration(ev: DataFrame) -> DataFrame:
     """MLlib isotonic regression (distributed pool-adjacent-violators) of
     actual on predicted; ties in the prediction are pooled by the fit."""
     from pyspark.ml.regression import IsotonicRegression
-    e = finite_pairs(ev).select("customer_id", "predicted", "actual")
+    e = materialized(finite_pairs(ev).select("customer_id", "predicted", "actual"))
     model = IsotonicRegression(featuresCol="predicted", labelCol="actual", predictionCol="_f",
                                isotonic=True).fit(e)
     return model.transform(e).select("customer_id", "predicted", F.greatest(F.lit(0.0), F.col("_f"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from valuelens.operators import causal, coldstart, profile, rfm
 from valuelens.plans import sinks
 from valuelens.plans.retail import VALID_LINES_SQL, valid_lines
+from valuelens.functions.ordered import materialized
 from valuelens.session import scratch_table_dir
 
 _STORED: dict = {}
@@ -20,8 +21,8 @@ _LOCK = threading.Lock()
 
 def causal_input(spark: SparkSession, data_dir: str, min_ltv: float = 0.0) -> DataFrame:
     clean = valid_lines(spark, data_dir)
-    bounds = rfm.split_bounds(clean)
-    feats = rfm.rfm_features(clean, bounds)
+    bounds = materialized(rfm.split_bounds(clean))
+    feats = materialized(rfm.rfm_features(clean, bounds))
     return causal.causal_frame(feats, rfm.ltv_label_sums(clean, bounds, feats), min_ltv)
 
 

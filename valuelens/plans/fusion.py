@@ -15,6 +15,7 @@ from valuelens.operators import bgnbd, coldstart, explain, fusion, rfm, scores,
 from valuelens.plans import causal as causal_plans
 from valuelens.plans import models, sinks
 from valuelens.plans.retail import valid_lines
+from valuelens.functions.ordered import materialized
 from valuelens.session import scratch_table_dir
 from valuelens.sources.tables import read_model_scores, read_table
 
@@ -33,8 +34,8 @@ def _base_scores(spark, data_dir):
     bg_scores = bgnbd.score_customers(inputs, bg.params, gg.params)
     seq = scores.monotone_horizons(scores.label_horizon_defaults(
         scores.latest_model_scores(read_model_scores(spark, data_dir))))
-    feats = rfm.rfm_features(clean, bounds)
-    return clean, bounds, feats, bg_scores, seq
+    feats = materialized(rfm.rfm_features(clean, bounds))
+    return clean, bounds, feats, materialized(bg_scores), seq
 
 
 def _training_frame(spark, data_dir, seed: int = 42):

@@ -10,13 +10,17 @@ from valuelens.constants import DAYS_PER_MONTH
 from valuelens.operators import bgnbd, evaluation, rfm
 from valuelens.plans import sinks
 from valuelens.plans.retail import VALID_LINES_SQL, valid_lines
+from valuelens.functions.ordered import materialized
 from valuelens.session import scratch_table_dir
 
 
 def model_inputs(spark: SparkSession, data_dir: str, observation_months: int = 6):
+    """Valid lines, the (one-row) split bounds and the per-customer
+    calibration features, the last two computed once: fits, scoring and
+    validation all read them."""
     clean = valid_lines(spark, data_dir)
-    bounds = rfm.split_bounds(clean, observation_months)
-    base = rfm.rfm_base(clean, bounds)
+    bounds = materialized(rfm.split_bounds(clean, observation_months))
+    base = materialized(rfm.rfm_base(clean, bounds))
     return clean, bounds, base, rfm.bgnbd_inputs(base)
 
 
@@ -114,18 +118,21 @@ def _metrics_row(ev: DataFrame, prefix: str) -> DataFrame:
     return m.join(g, how="left").join(lift, how="left").join(cal, how="left")
 
 
-def validate(clean, bounds, base, inputs, bg: dict, gg: dict, horizon_days: float = 365.0) -> DataFrame:
+def validate(clean, bounds, base, inputs, bg: dict, gg: dict, horizon_days: float = 365.0,
+             labels: DataFrame | None = None, holdout: DataFrame | None = None) -> DataFrame:
     """Holdout validation: frequency fit over ``horizon_days`` and value
-    metrics of the 12-month prediction against realised 12-month revenue."""
+    metrics of the 12-month prediction against realised 12-month revenue.
+    ``labels`` / ``holdout`` may be passed in when several fits share them."""
     x, tx, T = F.col("frequency"), F.col("recency_days"), F.col("t_days")
     pf = inputs.select("customer_id", bgnbd.expected_purchases_col(bg, horizon_days, x, tx, T).alias("predicted"))
-    freq = pf.join(_holdout_counts(clean, bounds), "customer_id") \
+    holdout = holdout if holdout is not None else _holdout_counts(clean, bounds)
+    freq = pf.join(holdout, "customer_id") \
         .select("customer_id", "predicted", F.col("actual_frequency").alias("actual"))
     fm = evaluation.regression_metrics(freq).select(
         F.col("r2").alias("r2_frequency"), F.col("mae").alias("mae_frequency"),
         F.col("rmse").alias("rmse_frequency"))
-    scored = bgnbd.score_customers(inputs, bg, gg)
-    labels = rfm.ltv_label_sums(clean, bounds, base)
+    scored = materialized(bgnbd.score_customers(inputs, bg, gg))
+    labels = labels if labels is not None else rfm.ltv_label_sums(clean, bounds, base)
     ev = scored.select("customer_id", F.col("ltv_12m").alias("predicted")) \
         .join(labels.select("customer_id", F.col("ltv_12m").alias("actual")), "customer_id") \
         .where(F.col("actual") >= 0)
@@ -153,10 +160,12 @@ def penalizer_grid(spark: SparkSession, data_dir: str,
     clean, bounds, base, inputs = model_inputs(spark, data_dir)
     counts, spend = bgnbd.compress_counts(inputs), bgnbd.compress_spend(inputs)
     gg = bgnbd.fit_gamma_gamma(spend).params
+    labels = materialized(rfm.ltv_label_sums(clean, bounds, base))
+    holdout = materialized(_holdout_counts(clean, bounds))
     rows = []
     for pen in penalizers:
         fit = bgnbd.fit_bgnbd(counts, pen)
-        m = validate(clean, bounds, base, inputs, fit.params, gg).first()
+        m = validate(clean, bounds, base, inputs, fit.params, gg, labels=labels, holdout=holdout).first()
         loss = 100.0 * (m["mae_pct_ltv_12m"] or 0.0) + (1.0 if (m["gini_coefficient"] or 0) < 0.65 else 0.0) \
             + (0.5 if (m["top_decile_lift"] or 0) < 3.0 else 0.0)
         rows.append((float(pen), float(fit.penalizer), bool(fit.converged), float(fit.log_likelihood),

@@ -166,8 +166,9 @@ def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = rfm.split_bounds(clean)
     feats = rfm.rfm_features(clean, bounds)
     labels = rfm.ltv_label_sums(clean, bounds, feats)
-    t = feats.select("customer_id", "frequency", "days_to_second_purchase", "monetary_avg") \
-        .join(labels.select("customer_id", "ltv_12m"), "customer_id")
+    from valuelens.functions.ordered import materialized
+    t = materialized(feats.select("customer_id", "frequency", "days_to_second_purchase", "monetary_avg")
+                     .join(labels.select("customer_id", "ltv_12m"), "customer_id"))
     main = t.agg(F.count(F.lit(1)).alias("customers"),
                  F.avg((F.col("frequency") > 0).cast("double")).alias("repeat_rate"),
                  F.avg(F.coalesce(F.col("days_to_second_purchase") <= 30, F.lit(False)).cast("double"))
