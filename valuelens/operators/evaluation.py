@@ -153,7 +153,8 @@ def calibration_buckets(ev: DataFrame, frequency: DataFrame, n_bins: int = 10) -
     rng = e.agg(F.min("frequency").alias("_lo"), F.max("frequency").alias("_hi"))
     j = e.join(F.broadcast(rng), how="left")
     lo, hi, f = F.col("_lo").cast("double"), F.col("_hi").cast("double"), F.col("frequency").cast("double")
-    edge = lambda k: lo + (hi - lo) * k / F.lit(float(n_bins))
+    def edge(k):
+        return lo + (hi - lo) * k / F.lit(float(n_bins))
     guess = F.ceil((f - lo) * n_bins / (hi - lo)).cast("int")
     adj = F.when(f > edge(guess), guess + 1).when((guess > 1) & (f <= edge(guess - 1)), guess - 1).otherwise(guess)
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(adj, F.lit(1)), F.lit(n_bins)))

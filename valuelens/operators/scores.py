@@ -138,7 +138,8 @@ def ltv_distribution(seg: DataFrame, bins: int = 50) -> DataFrame:
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     v = F.col("ltv_36m")
     guess = F.floor((v - F.col("lo")) / w).cast("int") + 1
-    lower = lambda b: F.col("lo") + (b - 1) * w
+    def lower(b):
+        return F.col("lo") + (b - 1) * w
     adj = F.when(v < lower(guess), guess - 1).when(v >= lower(guess + 1), guess + 1).otherwise(guess)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(F.greatest(adj, F.lit(1)), F.lit(bins)))
     counts = seg.select("ltv_36m").join(F.broadcast(scal.select("lo", "hi")), how="left") \

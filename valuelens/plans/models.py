@@ -219,7 +219,8 @@ def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     _, bounds, _, inputs = model_inputs(spark, data_dir)
     bg, gg = fitted_models(spark, data_dir)
     s = bgnbd.score_customers(inputs, bg.params, gg.params)
-    fin = lambda c: F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
+    def fin(c):
+        return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
     p365 = F.coalesce(fin(F.col("purchases_365d")), fin(F.col("purchases_730d")) / 2)
     return s.join(F.broadcast(bounds.select(F.col("obs_end").alias("observation_end_date"))), how="left").select(
         "customer_id", "observation_end_date", fin(F.col("p_alive")).alias("probability_alive"),
