@@ -9,6 +9,7 @@ PAIRS = [
     (C.top_contributions, C.TOP_CONTRIBUTIONS_SQL),
     (C.global_importance, C.GLOBAL_IMPORTANCE_SQL),
     (C.coldstart_segments, C.COLDSTART_SEGMENTS_SQL),
+    (C.pivot_prior, C.PIVOT_PRIOR_SQL),
     (C.ci_width, C.CI_WIDTH_SQL),
     (C.cold_start_score, C.COLD_START_SCORE_SQL),
     (C.constraint_audit, C.CONSTRAINT_AUDIT_SQL),

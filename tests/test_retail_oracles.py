@@ -7,6 +7,8 @@ from valuelens.plans import retail as R
 
 PAIRS = [
     (R.parse_raw_lines, R.PARSE_RAW_LINES_SQL),
+    (R.raw_records, R.RAW_RECORDS_SQL),
+    (R.cleaned_records, R.CLEANED_RECORDS_SQL),
     (R.clean_transactions, R.CLEAN_TRANSACTIONS_SQL),
     (R.product_category, R.PRODUCT_CATEGORY_SQL),
     (R.product_category_map_join, R.PRODUCT_CATEGORY_MAP_JOIN_SQL),

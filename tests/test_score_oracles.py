@@ -11,6 +11,7 @@ PAIRS = [
     (S.label_horizon_defaults, S.LABEL_HORIZON_DEFAULTS_SQL),
     (S.monotone_horizons, S.MONOTONE_HORIZONS_SQL),
     (S.segment_cac, S.SEGMENT_CAC_SQL),
+    (S.percentile_step, S.PERCENTILE_STEP_SQL),
     (S.ltv_percentile, S.LTV_PERCENTILE_SQL),
     (S.segment_batch, S.SEGMENT_BATCH_SQL),
     (S.segment_distribution, S.SEGMENT_DISTRIBUTION_SQL),

@@ -48,6 +48,9 @@ COUNTRY_VERTICAL = {
     "Norway": "ecommerce",
 }
 
+# Company-size labels of the firmographic slices, smallest to largest.
+COMPANY_SIZES = ["smb", "mid_market", "enterprise"]
+
 # Value segments: (name, exclusive lower bound on 36-month value, CAC share).
 SEGMENTS = [
     ("champions", 10000.0, 0.50),
@@ -61,6 +64,8 @@ COLD_START_12M_SHARE = 0.35
 # Coarse percentile steps: (exclusive lower bound on value, percentile).
 PERCENTILE_STEPS = [(10000.0, 95), (5000.0, 85), (2000.0, 70), (1000.0, 55), (500.0, 40)]
 PERCENTILE_STEP_FLOOR = 20
+# Interval used when a score has none stored: +-40 % of the point value.
+FALLBACK_INTERVAL_SHARE = 0.40
 
 # Money model constants.
 PROFIT_MARGIN = 0.20

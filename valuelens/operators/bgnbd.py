@@ -321,3 +321,12 @@ def palive_grid(bg: dict, spark, max_frequency: int = 50, max_recency: int = 365
     rec = F.least(F.col("recency"), F.lit(T - 1))
     return grid.select("frequency", "recency",
                        p_alive_col(bg, F.col("frequency"), rec, F.lit(T)).alias("p_alive"))
+
+
+def palive_matrix(grid: DataFrame, max_recency: int = 365, step: int = 5) -> DataFrame:
+    """Wide P(alive) matrix: one row per frequency, one column per recency of
+    the grid (named ``r<days>``), values taken as they are (one per cell)."""
+    days = list(range(0, max_recency + 1, step))
+    wide = grid.withColumn("_r", F.col("recency").cast("int")).groupBy("frequency") \
+        .pivot("_r", days).agg(F.first("p_alive"))
+    return wide.select("frequency", *[F.col(str(d)).alias(f"r{d}") for d in days])

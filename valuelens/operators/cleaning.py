@@ -107,3 +107,27 @@ def _category_map_equi_join(codes: DataFrame, labels: DataFrame) -> DataFrame:
     best = hits.groupBy("stock_code").agg(F.max_by(F.struct("prefix", "category"), F.length("prefix")).alias("_b"))
     return (codes.join(best, "stock_code", "left")
             .select("stock_code", F.col("_b.prefix").alias("matched_prefix"), F.col("_b.category").alias("category")))
+
+
+# Text form of invoice times in stored records: ISO-8601 with an explicit UTC offset.
+STORED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
+
+
+def raw_records(parsed: DataFrame) -> DataFrame:
+    """Parsed raw lines in their stored form: lines whose invoice time did
+    not parse are dropped, the time is written as ISO-8601 text."""
+    return parsed.where(F.col("invoice_ts").isNotNull()).select(
+        "invoice_no", "stock_code", "description", "quantity",
+        F.date_format("invoice_ts", STORED_TIME_FORMAT).alias("invoice_date"),
+        "unit_price", "customer_id", "country", "received_at")
+
+
+def cleaned_records(enriched: DataFrame) -> DataFrame:
+    """Valid lines with category and amount bucket in their stored form: the
+    line value is left to the store (it is derived), the time is ISO-8601
+    text and the bucket a plain int."""
+    return enriched.select(
+        "invoice_no", "stock_code", "description", "quantity",
+        F.date_format("invoice_date", STORED_TIME_FORMAT).alias("invoice_date"),
+        "unit_price", "customer_id", "country", "product_category",
+        F.col("amount_bucket").cast("int").alias("amount_bucket"))

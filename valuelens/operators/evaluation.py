@@ -153,6 +153,7 @@ def calibration_buckets(ev: DataFrame, frequency: DataFrame, n_bins: int = 10) -
     rng = e.agg(F.min("frequency").alias("_lo"), F.max("frequency").alias("_hi"))
     j = e.join(F.broadcast(rng), how="left")
     lo, hi, f = F.col("_lo").cast("double"), F.col("_hi").cast("double"), F.col("frequency").cast("double")
+
     def edge(k):
         return lo + (hi - lo) * k / F.lit(float(n_bins))
     guess = F.ceil((f - lo) * n_bins / (hi - lo)).cast("int")

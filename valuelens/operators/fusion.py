@@ -168,6 +168,7 @@ def two_stage_hurdle(train: DataFrame, valid: DataFrame, stack_col: str = "ltv_1
     vs = vs.join(F.broadcast(cap), how="left").withColumn("hurdle", F.least(F.col("hurdle"), F.col("_cap")))
     grid = [i / (lambdas - 1) for i in range(lambdas)]
     y = F.col("actual_ltv_12m")
+
     def blend(lam):
         return F.lit(lam) * F.col("hurdle") + F.lit(1 - lam) * F.col(stack_col)
     agg = vs.agg(F.avg(y).alias("_my"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuelens import constants as K
 from valuelens.functions.columns import (is_missing, max_cac_of, round_half_up, segment_of,
                                          step_percentile_of)
 from valuelens.functions.ordered import exact_quantiles, materialized, running_position
@@ -84,6 +85,15 @@ def ltv_percentile(seg: DataFrame) -> DataFrame:
     return out.select("customer_id", "ltv_36m", pct.alias("percentile"))
 
 
+
+def step_percentile(seg: DataFrame) -> DataFrame:
+    """Coarse percentile from fixed value steps plus the +-40 % fallback
+    interval, both row-local (no ranking, no shuffle)."""
+    v = F.col("ltv_36m")
+    return seg.select("customer_id", v, step_percentile_of(v).alias("step_percentile"),
+                      round_half_up(v * (1 - K.FALLBACK_INTERVAL_SHARE), 2).alias("ci_lower"),
+                      round_half_up(v * (1 + K.FALLBACK_INTERVAL_SHARE), 2).alias("ci_upper"))
+
 def segment_batch(seg: DataFrame) -> DataFrame:
     pct = ltv_percentile(seg).select("customer_id", "percentile")
     v = F.col("ltv_36m")
@@ -138,6 +148,7 @@ def ltv_distribution(seg: DataFrame, bins: int = 50) -> DataFrame:
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     v = F.col("ltv_36m")
     guess = F.floor((v - F.col("lo")) / w).cast("int") + 1
+
     def lower(b):
         return F.col("lo") + (b - 1) * w
     adj = F.when(v < lower(guess), guess - 1).when(v >= lower(guess + 1), guess + 1).otherwise(guess)

@@ -47,6 +47,12 @@ def cold_start_score(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "slice_priors"))
 
 
+
+def pivot_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published cold-start priors as a vertical x company-size matrix of mean
+    36-month value, per model version."""
+    return coldstart.prior_matrix(read_table(spark, data_dir, "slice_priors"))
+
 def firmographic_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = valid_lines(spark, data_dir)
     feats = rfm.rfm_features(clean, rfm.split_bounds(clean))
@@ -248,3 +254,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY similarity
 LEFT JOIN cur c ON c.customer_id = p.similar_customer_id
 WHERE p.rank <= 10
 """
+
+PIVOT_PRIOR_SQL = """
+SELECT model_version, vertical,
+       avg(ltv_36m_estimate) FILTER (WHERE company_size = 'smb') AS smb,
+       avg(ltv_36m_estimate) FILTER (WHERE company_size = 'mid_market') AS mid_market,
+       avg(ltv_36m_estimate) FILTER (WHERE company_size = 'enterprise') AS enterprise
+FROM slice_priors GROUP BY model_version, vertical
+"""

@@ -212,6 +212,15 @@ FROM inp WHERE tx <= T AND monetary_avg > 0
 """
 
 
+
+def bgnbd_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer predictions of the fitted count and spend models:
+    probability alive, expected purchases per horizon, expected order value
+    and discounted value over 12, 24 and 36 months."""
+    _, _, _, inputs = model_inputs(spark, data_dir)
+    bg, gg = fitted_models(spark, data_dir)
+    return bgnbd.score_customers(inputs, bg.params, gg.params)
+
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-model predictions in the stored prediction layout: horizons in
     days, 365d from 730d when missing, 180d and 90d as 0.5 and 0.25 of 365d
@@ -219,6 +228,7 @@ def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     _, bounds, _, inputs = model_inputs(spark, data_dir)
     bg, gg = fitted_models(spark, data_dir)
     s = bgnbd.score_customers(inputs, bg.params, gg.params)
+
     def fin(c):
         return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
     p365 = F.coalesce(fin(F.col("purchases_365d")), fin(F.col("purchases_730d")) / 2)
@@ -236,3 +246,10 @@ def palive_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     0..50 and recency 0..365 (step 5) at age 365 days."""
     bg, _ = fitted_models(spark, data_dir)
     return bgnbd.palive_grid(bg.params, spark)
+
+
+def pivot_palive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability-alive surface as a matrix: one row per frequency, one
+    column per recency step."""
+    bg, _ = fitted_models(spark, data_dir)
+    return bgnbd.palive_matrix(bgnbd.palive_grid(bg.params, spark))

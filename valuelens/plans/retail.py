@@ -33,6 +33,18 @@ def product_category_map_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.category_map_join(codes, read_table(spark, data_dir, "prefix_labels"))
 
 
+
+def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines as the ingestion job stores them (parseable times as text)."""
+    return cleaning.raw_records(cleaning.parse_raw_lines(read_retail_lines(spark, data_dir)))
+
+
+def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines with category and amount bucket as the ingestion job stores them."""
+    clean = valid_lines(spark, data_dir)
+    enriched = profile.with_amount_bucket(cleaning.with_product_category(clean), profile.amount_cuts(clean))
+    return cleaning.cleaned_records(enriched)
+
 def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.basic_stats(valid_lines(spark, data_dir))
 
@@ -539,3 +551,20 @@ SELECT count(*) AS customers, avg(CASE WHEN frequency > 0 THEN 1.0 ELSE 0.0 END)
        quantile_cont(ltv_12m, 0.5) FILTER (WHERE ltv_12m > 0) AS median_positive_label
 FROM t
 """
+
+RAW_RECORDS_SQL = VALID_LINES_SQL + """
+SELECT invoice_no, stock_code, description, quantity,
+       strftime(invoice_ts, '%Y-%m-%dT%H:%M:%S+00:00') AS invoice_date, unit_price, customer_id, country, received_at
+FROM parsed WHERE invoice_ts IS NOT NULL
+"""
+
+CLEANED_RECORDS_SQL = VALID_LINES_SQL + """
+, cuts AS (SELECT quantile_cont(line_total, [0.2, 0.4, 0.6, 0.8]) AS c FROM valid_lines)
+SELECT invoice_no, stock_code, description, quantity,
+       strftime(invoice_date, '%Y-%m-%dT%H:%M:%S+00:00') AS invoice_date, unit_price, customer_id, country,
+       product_category,
+       CAST(CASE WHEN line_total <= c[1] THEN 1 WHEN line_total <= c[2] THEN 2
+                 WHEN line_total <= c[3] THEN 3 WHEN line_total <= c[4] THEN 4 ELSE 5 END AS INTEGER)
+         AS amount_bucket
+FROM categorized CROSS JOIN cuts
+"""

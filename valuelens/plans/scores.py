@@ -69,6 +69,13 @@ def segment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.segment_batch(_segments(spark, data_dir))
 
 
+
+def percentile_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick serving view of each current 36-month score: the coarse
+    percentile from fixed value steps and the fallback interval of +-40 %
+    (the delivered scores carry no interval of their own)."""
+    return scores.step_percentile(_segments(spark, data_dir))
+
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.segment_distribution(_segments(spark, data_dir))
 
@@ -500,3 +507,12 @@ SELECT cohort_month, count(*) AS customers, avg(ltv_36m) AS avg_predicted_ltv_36
        count(DISTINCT segment) AS segments
 FROM j GROUP BY cohort_month
 """)
+
+PERCENTILE_STEP_SQL = CURRENT_SCORES_SQL + """
+SELECT customer_id, ltv_36m,
+       CASE WHEN ltv_36m > 10000 THEN 95 WHEN ltv_36m > 5000 THEN 85 WHEN ltv_36m > 2000 THEN 70
+            WHEN ltv_36m > 1000 THEN 55 WHEN ltv_36m > 500 THEN 40 ELSE 20 END AS step_percentile,
+       CAST(round(CAST(ltv_36m * 0.6 AS DECIMAL(38, 10)), 2) AS DOUBLE) AS ci_lower,
+       CAST(round(CAST(ltv_36m * 1.4 AS DECIMAL(38, 10)), 2) AS DOUBLE) AS ci_upper
+FROM seg
+"""
