@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from valuelens.operators import cleaning, profile
-from valuelens.plans import jobs, retail
+from valuelens.plans import jobs, retail, sinks
 from valuelens.sources.tables import read_retail_lines
 from valuelens.streaming import ingest
 
@@ -30,7 +30,6 @@ def test_feature_build_replaces_by_observation_date(spark, sf_tiny):
     second = jobs.rfm_feature_build(spark, sf_tiny, store)
     assert second.count() == n
     other = jobs.build_features(spark, sf_tiny, store, observation_months=9)
-    from valuelens.plans import sinks
     stored = sinks.read_store(spark, f"{store}/rfm_features")
     assert stored.count() == n + other.count()
     assert_same(first, retail.RFM_BASE_SQL.replace("SELECT * FROM rfm_base", """
@@ -90,3 +89,19 @@ def test_stream_totals_survive_restarts(spark, sf_tiny):
         assert g.total_orders == w.total_orders
         assert abs(g.total_revenue - w.total_revenue) < 1e-6 * max(1.0, abs(w.total_revenue))
         assert g.last_purchase_at == w.last_purchase_at
+
+
+def test_store_versions_are_never_removed(spark, tmp_path):
+    store = str(tmp_path / "keyed")
+    first = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1)], "k string, v double, t int")
+    second = spark.createDataFrame([("a", 5.0, 2), ("c", 3.0, 2), ("a", 4.0, 0)], "k string, v double, t int")
+    sinks.upsert_latest(spark, store, first, ["k"], "t")
+    v1 = sinks.current_version(spark, store)
+    got = {r.k: r.v for r in sinks.upsert_latest(spark, store, second, ["k"], "t").collect()}
+    assert got == {"a": 5.0, "b": 2.0, "c": 3.0}
+    # the first version and both pointers are still there; the newest pointer wins
+    assert sinks.current_version(spark, store) != v1
+    assert {r.k for r in spark.read.parquet(v1).collect()} == {"a", "b"}
+    assert len([p for p in os.listdir(store) if p.startswith(sinks.POINTER_PREFIX)]) == 2
+    kept = sinks.insert_if_absent(spark, store, second, ["k"], "t")
+    assert {r.k: r.v for r in kept.collect()} == {"a": 5.0, "b": 2.0, "c": 3.0}

@@ -1,9 +1,11 @@
 """Keyed table sinks on plain Parquet folders.
 
-A store is a folder of numbered versions plus a ``_CURRENT`` pointer file.
-Every write produces a complete new version and then replaces the pointer
-with a single rename, so readers see either the old or the new store, never
-a half-written one, and a failed job leaves the old version current.  The
+A store is a folder of versions plus numbered pointer files
+(``_CURRENT-000000000001``, ...); the highest pointer names the current
+version.  Every write produces a complete new version and then adds the
+next pointer with a single rename, so readers see either the old or the new
+store, never a half-written one, and a failed job leaves the old version
+current.  Nothing in a store is ever deleted or overwritten.  The
 merge itself is a DataFrame plan: union of the stored and the new rows,
 then one row per key chosen by a combinable ``max_by``/``min_by``.
 """
@@ -23,12 +25,22 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
+POINTER_PREFIX = "_CURRENT-"
+
+
+def _pointers(spark: SparkSession, store: str) -> list[str]:
     fs, _, jvm = _fs(spark, store)
-    ptr = jvm.org.apache.hadoop.fs.Path(store + "/_CURRENT")
-    if not fs.exists(ptr):
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{store}/{POINTER_PREFIX}*"))
+    return sorted(st.getPath().getName() for st in (statuses or []))
+
+
+def current_version(spark: SparkSession, store: str) -> str | None:
+    """The version named by the highest-numbered pointer file, if any."""
+    pointers = _pointers(spark, store)
+    if not pointers:
         return None
-    stream = fs.open(ptr)
+    fs, _, jvm = _fs(spark, store)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{store}/{pointers[-1]}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         name = reader.readLine()
@@ -38,18 +50,22 @@ def current_version(spark: SparkSession, store: str) -> str | None:
 
 
 def _publish(spark: SparkSession, store: str, version_name: str) -> None:
+    """Add the next pointer file (written aside, then renamed into place).
+    Pointers are never changed or removed; a rename that finds its target
+    taken means another writer published first, and the job fails."""
     fs, _, jvm = _fs(spark, store)
     Path = jvm.org.apache.hadoop.fs.Path
-    tmp = Path(f"{store}/_CURRENT.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    pointers = _pointers(spark, store)
+    seq = int(pointers[-1][len(POINTER_PREFIX):]) + 1 if pointers else 1
+    tmp = Path(f"{store}/_pending.{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(version_name.encode("utf-8")))
     finally:
         out.close()
-    target = Path(store + "/_CURRENT")
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    target = Path(f"{store}/{POINTER_PREFIX}{seq:012d}")
+    if fs.exists(target) or not fs.rename(tmp, target):
+        raise RuntimeError(f"store {store} was published concurrently; version {version_name} is not current")
 
 
 def read_store(spark: SparkSession, store: str, schema=None) -> DataFrame | None:
