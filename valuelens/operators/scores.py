@@ -88,19 +88,20 @@ def ltv_percentile(seg: DataFrame) -> DataFrame:
 
 def step_percentile(seg: DataFrame) -> DataFrame:
     """Coarse percentile from fixed value steps plus the +-40 % fallback
-    interval, both row-local (no ranking, no shuffle)."""
+    interval, both row-local (no ranking, no shuffle); other columns of
+    ``seg`` are carried through."""
     v = F.col("ltv_36m")
-    return seg.select("customer_id", v, step_percentile_of(v).alias("step_percentile"),
+    keep = [c for c in seg.columns if c != "customer_id" and c != "ltv_36m"]
+    return seg.select("customer_id", v, *keep, step_percentile_of(v).alias("step_percentile"),
                       round_half_up(v * (1 - K.FALLBACK_INTERVAL_SHARE), 2).alias("ci_lower"),
                       round_half_up(v * (1 + K.FALLBACK_INTERVAL_SHARE), 2).alias("ci_upper"))
 
+
 def segment_batch(seg: DataFrame) -> DataFrame:
     pct = ltv_percentile(seg).select("customer_id", "percentile")
-    v = F.col("ltv_36m")
-    return seg.join(pct, "customer_id").select(
-        "customer_id", "ltv_36m", "segment", "max_cac", "percentile",
-        step_percentile_of(v).alias("step_percentile"),
-        round_half_up(v * 0.6, 2).alias("ci_lower"), round_half_up(v * 1.4, 2).alias("ci_upper"))
+    steps = step_percentile(seg.select("customer_id", "ltv_36m", "segment", "max_cac"))
+    return steps.join(pct, "customer_id").select(
+        "customer_id", "ltv_36m", "segment", "max_cac", "percentile", "step_percentile", "ci_lower", "ci_upper")
 
 
 def segment_distribution(seg: DataFrame) -> DataFrame:

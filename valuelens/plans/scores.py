@@ -74,7 +74,7 @@ def percentile_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick serving view of each current 36-month score: the coarse
     percentile from fixed value steps and the fallback interval of +-40 %
     (the delivered scores carry no interval of their own)."""
-    return scores.step_percentile(_segments(spark, data_dir))
+    return scores.step_percentile(_segments(spark, data_dir).select("customer_id", "ltv_36m"))
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.segment_distribution(_segments(spark, data_dir))
