@@ -20,11 +20,13 @@ SCORE_COLUMNS = ["customer_id", "model_version", "prediction_date", "scored_at",
                  "predicted_ltv_24m", "predicted_ltv_36m", "churn_probability"]
 
 
-def latest_model_scores(scores: DataFrame) -> DataFrame:
+def latest_model_scores(scores: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Newest prediction date, then newest delivery, then greatest version.
     ``max_by`` is a combinable aggregate: partial results per task, so a
-    customer with many deliveries never gathers in one place."""
-    rest = [c for c in SCORE_COLUMNS if c != "customer_id"]
+    customer with many deliveries never gathers in one place.  ``columns``
+    limits the value columns carried (the choice of row does not depend on
+    them), so the scan reads only those and the ordering keys."""
+    rest = [c for c in SCORE_COLUMNS if c != "customer_id" and (columns is None or c in columns)]
     best = scores.groupBy("customer_id").agg(
         F.max_by(F.struct(*rest), F.struct("prediction_date", "scored_at", "model_version")).alias("_b"))
     return best.select("customer_id", *[F.col(f"_b.{c}").alias(c) for c in rest])

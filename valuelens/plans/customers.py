@@ -84,7 +84,8 @@ def _vector_store(spark, data_dir, dim=64):
 
 
 def lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    seg = scores.segment_cac(scores.latest_model_scores(read_model_scores(spark, data_dir)))
+    seg = scores.segment_cac(scores.latest_model_scores(read_model_scores(spark, data_dir),
+                                                       columns=["predicted_ltv_36m"]))
     return vectors.lookalikes(_vector_store(spark, data_dir), seg)
 
 

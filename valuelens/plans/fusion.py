@@ -118,7 +118,7 @@ def final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = fusion.predict_meta(fitted, meta)
     train = fusion.predict_meta(fitted, data.where(F.col("_split") == "train"))
     cal = fusion.isotonic_recalibrate(train, pred)
-    churn = scores.latest_model_scores(read_model_scores(spark, data_dir)).select("customer_id", "churn_probability")
+    churn = scores.latest_model_scores(read_model_scores(spark, data_dir), columns=["churn_probability"])
     v = F.col("ltv_36m")
     return cal.join(churn, "customer_id", "left").select(
         "customer_id", "ltv_12m", "ltv_24m", "ltv_36m", segment_of(v).alias("segment"), max_cac_of(v).alias("max_cac"),
@@ -185,7 +185,8 @@ def full_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     levers = causal_plans.top_lever_per_customer(spark, data_dir).select(
         "customer_id", "top_lever", F.transform("levers", lambda s: F.format_string(
             "%s (effect: £%.0f)", s["description"], s["effect"])).alias("causal_levers"))
-    seg36 = scores.segment_cac(scores.latest_model_scores(read_model_scores(spark, data_dir)))
+    seg36 = scores.segment_cac(scores.latest_model_scores(read_model_scores(spark, data_dir),
+                                                          columns=["predicted_ltv_36m"]))
     store = vectors.latest_aligned_vectors(read_table(spark, data_dir, "customer_vectors"))
     looks = vectors.lookalikes(store, seg36, n=3).groupBy("customer_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "similar_customer_id"))),

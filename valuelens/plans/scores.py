@@ -26,7 +26,8 @@ def _current(spark, data_dir):
 
 
 def _segments(spark, data_dir):
-    return scores.segment_cac(_current(spark, data_dir))
+    current = scores.latest_model_scores(read_model_scores(spark, data_dir), columns=["predicted_ltv_36m"])
+    return scores.segment_cac(current)
 
 
 def latest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
