@@ -1,6 +1,7 @@
 """Jobs: ingestion parity, feature-store replacement, and stream restarts
 that must end with the batch result."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -105,3 +106,19 @@ def test_store_versions_are_never_removed(spark, tmp_path):
     assert len([p for p in os.listdir(store) if p.startswith(sinks.POINTER_PREFIX)]) == 2
     kept = sinks.insert_if_absent(spark, store, second, ["k"], "t")
     assert {r.k: r.v for r in kept.collect()} == {"a": 5.0, "b": 2.0, "c": 3.0}
+
+
+def test_replayed_batch_is_not_added_twice(spark, tmp_path):
+    store = str(tmp_path / "totals")
+    apply = ingest.apply_customer_deltas(spark, store)
+    schema = ingest.CUSTOMER_DELTAS
+    b0 = spark.createDataFrame([("a", 1, 10.0, 5), ("a", 1, 2.5, 7), ("b", 1, 1.0, 3)], schema)
+    b1 = spark.createDataFrame([("a", 0, 4.0, 9), ("c", 1, 6.0, 1)], schema)
+    apply(b0, 0)
+    apply(b0, 0)  # replay after a failure: already applied
+    apply(b1, 1)
+    apply(b1, 1)
+    got = {r.customer_id: (r.total_orders, r.total_revenue) for r in ingest.read_customer_totals(spark, store).collect()}
+    assert got == {"a": (2, 16.5), "b": (1, 1.0), "c": (1, 6.0)}
+    last = {r.customer_id: r.last_purchase_at for r in ingest.read_customer_totals(spark, store).collect()}
+    assert last["a"] == dt.datetime(1970, 1, 1, 0, 0, 0, 9)

@@ -7,20 +7,22 @@ without loss or double counting:
 * ``run_clean_lines``: stateless parse / clean / categorise, appended to a
   Parquet table through the file sink (exactly-once via its commit log).
   No watermark: lines that arrive months late are still kept.
-* ``run_customer_totals``: a stateful aggregate keyed by (customer, invoice)
-  — so a wholesale account's invoices spread over all state partitions —
-  emits absolute per-invoice totals in update mode; each micro-batch upserts
-  them into an invoice table and recomputes the touched customers from it.
-  Both upserts write absolute values, so replaying a batch after a failure
-  gives the same tables.
+* ``run_customer_totals``: running invoice totals are held in streaming
+  state keyed by (customer, invoice) — so a wholesale account's invoices
+  spread over all state partitions — and each micro-batch emits per-customer
+  changes (new orders, added revenue, latest time) that are added to the
+  customer table.  The table remembers the last batch applied, so replaying
+  a batch after a failure leaves it unchanged.
 """
 
 from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from valuelens.operators.cleaning import clean_transactions, with_product_category
 from valuelens.plans import sinks
@@ -55,25 +57,62 @@ def run_clean_lines(spark: SparkSession, source: str, sink: str, checkpoint: str
     q.awaitTermination()
 
 
-def _apply_invoice_batch(spark: SparkSession, store: str):
+INVOICE_STATE = "revenue double, last_us long"
+CUSTOMER_DELTAS = "customer_id string, new_orders long, revenue_delta double, last_us long"
+
+
+def _invoice_deltas(key, frames, state):
+    """Per (customer, invoice): fold this batch's lines into the invoice's
+    running total held in Spark state, and emit what changed for the
+    customer (one more order the first time the invoice is seen, the added
+    revenue, the latest invoice time)."""
+    customer_id, _ = key
+    seen = state.exists
+    revenue, last = state.get if seen else (0.0, None)
+    added = 0.0
+    for pdf in frames:
+        added += float(pdf["line_total"].sum())
+        top = int(pdf["invoice_us"].max())
+        last = top if last is None else max(last, top)
+    state.update((revenue + added, last))
+    yield pd.DataFrame({"customer_id": [customer_id], "new_orders": [0 if seen else 1],
+                        "revenue_delta": [added], "last_us": [last]})
+
+
+def apply_customer_deltas(spark: SparkSession, store: str):
+    """foreachBatch step: add the batch's per-customer deltas to the stored
+    totals.  Each stored row carries the last batch applied to the table, so
+    a batch replayed after a failure is recognised and not added twice."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_batch", F.lit(batch_id))
-        invoices = sinks.upsert_latest(spark, f"{store}/invoices", rows,
-                                       ["customer_id", "invoice_no"], "_batch")
-        touched = rows.select("customer_id").distinct()
-        totals = invoices.join(touched, "customer_id").groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("total_orders"), F.sum("revenue").alias("total_revenue"),
-            F.max("last_purchase_at").alias("last_purchase_at"), F.lit(batch_id).alias("_batch"))
-        sinks.upsert_latest(spark, f"{store}/customers", totals, ["customer_id"], "_batch")
+        deltas = batch.groupBy("customer_id").agg(
+            F.sum("new_orders").alias("total_orders"), F.sum("revenue_delta").alias("total_revenue"),
+            F.max("last_us").alias("last_us"))
+        old = sinks.read_store(spark, f"{store}/customers")
+        if old is not None:
+            applied = old.agg(F.max("_batch")).first()[0]
+            if applied is not None and applied >= batch_id:
+                return
+            deltas = old.select("customer_id", "total_orders", "total_revenue", "last_us").unionByName(deltas)
+        merged = deltas.groupBy("customer_id").agg(
+            F.sum("total_orders").cast("long").alias("total_orders"), F.sum("total_revenue").alias("total_revenue"),
+            F.max("last_us").alias("last_us")).withColumn("_batch", F.lit(batch_id).cast("long"))
+        sinks.write_version(spark, f"{store}/customers", merged)
     return apply
 
 
 def run_customer_totals(spark: SparkSession, source: str, store: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
-    lines = clean_transactions(line_stream(spark, source, max_files_per_trigger))
-    per_invoice = lines.groupBy("customer_id", "invoice_no").agg(
-        F.sum("line_total").alias("revenue"), F.max("invoice_date").alias("last_purchase_at"))
-    q = (per_invoice.writeStream.outputMode("update").foreachBatch(_apply_invoice_batch(spark, store))
+    """Keep per-customer orders, revenue and last purchase current.  Running
+    invoice totals live in checkpointed streaming state keyed by (customer,
+    invoice), so a wholesale account's invoices spread over all state
+    partitions; each micro-batch rewrites only the customer table (one row
+    per customer), never the invoice history."""
+    lines = clean_transactions(line_stream(spark, source, max_files_per_trigger)).select(
+        "customer_id", "invoice_no", "line_total", F.unix_micros("invoice_date").alias("invoice_us"))
+    deltas = lines.groupBy("customer_id", "invoice_no").applyInPandasWithState(
+        _invoice_deltas, outputStructType=CUSTOMER_DELTAS, stateStructType=INVOICE_STATE,
+        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+    q = (deltas.writeStream.outputMode("update").foreachBatch(apply_customer_deltas(spark, store))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -83,4 +122,5 @@ def read_customer_totals(spark: SparkSession, store: str) -> DataFrame:
     if t is None:
         return spark.createDataFrame([], "customer_id string, total_orders bigint, total_revenue double, "
                                          "last_purchase_at timestamp")
-    return t.select("customer_id", "total_orders", "total_revenue", "last_purchase_at")
+    return t.select("customer_id", "total_orders", "total_revenue",
+                    F.timestamp_micros("last_us").alias("last_purchase_at"))
