@@ -26,6 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 POINTER_PREFIX = "_CURRENT-"
+MAX_BROADCAST_KEYS = 100_000
 
 
 def _pointers(spark: SparkSession, store: str) -> list[str]:
@@ -116,7 +117,10 @@ def replace_partition(spark: SparkSession, store: str, rows: DataFrame, partitio
     if old is None:
         return write_version(spark, store, rows)
     present = rows.select(partition_col).distinct()
-    kept = old.select(*rows.columns).join(F.broadcast(present), partition_col, "left_anti")
+    # the replaced values of one write (observation dates, days) are few; broadcast only when checked
+    if present.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        present = F.broadcast(present)
+    kept = old.select(*rows.columns).join(present, partition_col, "left_anti")
     return write_version(spark, store, kept.unionByName(rows))
 
 
