@@ -110,15 +110,20 @@ def test_store_versions_are_never_removed(spark, tmp_path):
 
 def test_replayed_batch_is_not_added_twice(spark, tmp_path):
     store = str(tmp_path / "totals")
-    apply = ingest.apply_customer_deltas(spark, store)
-    schema = ingest.CUSTOMER_DELTAS
-    b0 = spark.createDataFrame([("a", 1, 10.0, 5), ("a", 1, 2.5, 7), ("b", 1, 1.0, 3)], schema)
-    b1 = spark.createDataFrame([("a", 0, 4.0, 9), ("c", 1, 6.0, 1)], schema)
-    apply(b0, 0)
-    apply(b0, 0)  # replay after a failure: already applied
-    apply(b1, 1)
-    apply(b1, 1)
-    got = {r.customer_id: (r.total_orders, r.total_revenue) for r in ingest.read_customer_totals(spark, store).collect()}
-    assert got == {"a": (2, 16.5), "b": (1, 1.0), "c": (1, 6.0)}
-    last = {r.customer_id: r.last_purchase_at for r in ingest.read_customer_totals(spark, store).collect()}
+    revenue = ingest.apply_revenue(spark, store)
+    orders = ingest.apply_orders(spark, store)
+    schema = "customer_id string, invoice_no string, line_total double, invoice_us long"
+    # a copied line in b0 counts twice in revenue; invoice 1 of "a" comes back in b1 and is not a new order
+    b0 = spark.createDataFrame([("a", "1", 10.0, 5), ("a", "1", 10.0, 5), ("a", "2", 2.5, 7), ("b", "3", 1.0, 3)],
+                               schema)
+    b1 = spark.createDataFrame([("a", "1", 4.0, 9), ("c", "4", 6.0, 1)], schema)
+    first0 = b0.select("customer_id", "invoice_no").dropDuplicates()
+    first1 = spark.createDataFrame([("c", "4")], "customer_id string, invoice_no string")
+    for batch_id, lines, first in ((0, b0, first0), (0, b0, first0), (1, b1, first1), (1, b1, first1)):
+        revenue(lines, batch_id)  # the repeated batch ids replay a batch after a failure
+        orders(first, batch_id)
+    rows = ingest.read_customer_totals(spark, store).collect()
+    got = {r.customer_id: (r.total_orders, r.total_revenue) for r in rows}
+    assert got == {"a": (2, 26.5), "b": (1, 1.0), "c": (1, 6.0)}
+    last = {r.customer_id: r.last_purchase_at for r in rows}
     assert last["a"] == dt.datetime(1970, 1, 1, 0, 0, 0, 9)

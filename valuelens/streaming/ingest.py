@@ -7,22 +7,21 @@ without loss or double counting:
 * ``run_clean_lines``: stateless parse / clean / categorise, appended to a
   Parquet table through the file sink (exactly-once via its commit log).
   No watermark: lines that arrive months late are still kept.
-* ``run_customer_totals``: running invoice totals are held in streaming
-  state keyed by (customer, invoice) — so a wholesale account's invoices
-  spread over all state partitions — and each micro-batch emits per-customer
-  changes (new orders, added revenue, latest time) that are added to the
-  customer table.  The table remembers the last batch applied, so replaying
-  a batch after a failure leaves it unchanged.
+* ``run_customer_totals``: revenue and latest purchase per customer come
+  from a stateless stream of lines; order counts from a stream of invoices
+  seen for the first time (Spark's deduplication state, keyed by customer
+  and invoice so a wholesale account spreads over all state partitions).
+  Each micro-batch adds its per-customer changes to a customer table that
+  remembers the last batch applied, so replaying a batch after a failure
+  leaves it unchanged.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from valuelens.operators.cleaning import clean_transactions, with_product_category
 from valuelens.plans import sinks
@@ -57,70 +56,68 @@ def run_clean_lines(spark: SparkSession, source: str, sink: str, checkpoint: str
     q.awaitTermination()
 
 
-INVOICE_STATE = "revenue double, last_us long"
-CUSTOMER_DELTAS = "customer_id string, new_orders long, revenue_delta double, last_us long"
-
-
-def _invoice_deltas(key, frames, state):
-    """Per (customer, invoice): fold this batch's lines into the invoice's
-    running total held in Spark state, and emit what changed for the
-    customer (one more order the first time the invoice is seen, the added
-    revenue, the latest invoice time)."""
-    customer_id, _ = key
-    seen = state.exists
-    revenue, last = state.get if seen else (0.0, None)
-    added = 0.0
-    for pdf in frames:
-        added += float(pdf["line_total"].sum())
-        top = int(pdf["invoice_us"].max())
-        last = top if last is None else max(last, top)
-    state.update((revenue + added, last))
-    yield pd.DataFrame({"customer_id": [customer_id], "new_orders": [0 if seen else 1],
-                        "revenue_delta": [added], "last_us": [last]})
-
-
-def apply_customer_deltas(spark: SparkSession, store: str):
-    """foreachBatch step: add the batch's per-customer deltas to the stored
-    totals.  Each stored row carries the last batch applied to the table, so
-    a batch replayed after a failure is recognised and not added twice."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("customer_id").agg(
-            F.sum("new_orders").alias("total_orders"), F.sum("revenue_delta").alias("total_revenue"),
-            F.max("last_us").alias("last_us"))
-        old = sinks.read_store(spark, f"{store}/customers")
-        if old is not None:
-            applied = old.agg(F.max("_batch")).first()[0]
-            if applied is not None and applied >= batch_id:
-                return
-            deltas = old.select("customer_id", "total_orders", "total_revenue", "last_us").unionByName(deltas)
-        merged = deltas.groupBy("customer_id").agg(
-            F.sum("total_orders").cast("long").alias("total_orders"), F.sum("total_revenue").alias("total_revenue"),
-            F.max("last_us").alias("last_us")).withColumn("_batch", F.lit(batch_id).cast("long"))
-        sinks.write_version(spark, f"{store}/customers", merged)
+def _accumulate(spark: SparkSession, table: str, deltas: DataFrame, batch_id: int,
+                sums: list[str], maxes: list[str]) -> None:
+    """Add one batch's per-customer changes to a customer table (sums add,
+    maxima take the larger).  Every stored row carries the last batch applied,
+    so a batch replayed after a failure is recognised and not added twice."""
+    old = sinks.read_store(spark, table)
+    if old is not None:
+        applied = old.agg(F.max("_batch")).first()[0]
+        if applied is not None and applied >= batch_id:
+            return
+        deltas = old.select("customer_id", *sums, *maxes).unionByName(deltas)
+    merged = deltas.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in sums],
+                                               *[F.max(c).alias(c) for c in maxes])
+    sinks.write_version(spark, table, merged.withColumn("_batch", F.lit(batch_id).cast("long")))
+
+
+def apply_revenue(spark: SparkSession, store: str):
+    """foreachBatch step over the batch's lines: revenue and latest time per customer."""
+    def apply(lines: DataFrame, batch_id: int) -> None:
+        deltas = lines.groupBy("customer_id").agg(F.sum("line_total").alias("total_revenue"),
+                                                  F.max("invoice_us").alias("last_us"))
+        _accumulate(spark, f"{store}/revenue", deltas, batch_id, ["total_revenue"], ["last_us"])
+    return apply
+
+
+def apply_orders(spark: SparkSession, store: str):
+    """foreachBatch step over invoices seen for the first time: orders per customer."""
+    def apply(invoices: DataFrame, batch_id: int) -> None:
+        deltas = invoices.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_orders"))
+        _accumulate(spark, f"{store}/orders", deltas, batch_id, ["total_orders"], [])
     return apply
 
 
 def run_customer_totals(spark: SparkSession, source: str, store: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
-    """Keep per-customer orders, revenue and last purchase current.  Running
-    invoice totals live in checkpointed streaming state keyed by (customer,
-    invoice), so a wholesale account's invoices spread over all state
-    partitions; each micro-batch rewrites only the customer table (one row
-    per customer), never the invoice history."""
+    """Keep per-customer orders, revenue and last purchase current with two
+    restartable streams over the same lines.  Revenue and last purchase are
+    additive over lines (each line arrives once), so that stream keeps no
+    state.  Orders count invoices seen for the first time: Spark's streaming
+    deduplication keeps the seen (customer, invoice) keys in checkpointed
+    state, keyed so a wholesale account's invoices spread over all state
+    partitions.  Each micro-batch rewrites only the customer tables (one row
+    per customer), never the line or invoice history."""
     lines = clean_transactions(line_stream(spark, source, max_files_per_trigger)).select(
         "customer_id", "invoice_no", "line_total", F.unix_micros("invoice_date").alias("invoice_us"))
-    deltas = lines.groupBy("customer_id", "invoice_no").applyInPandasWithState(
-        _invoice_deltas, outputStructType=CUSTOMER_DELTAS, stateStructType=INVOICE_STATE,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
-    q = (deltas.writeStream.outputMode("update").foreachBatch(apply_customer_deltas(spark, store))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    revenue = (lines.writeStream.foreachBatch(apply_revenue(spark, store))
+               .option("checkpointLocation", f"{checkpoint}/revenue").trigger(availableNow=True).start())
+    revenue.awaitTermination()
+    first_seen = lines.select("customer_id", "invoice_no").dropDuplicates(["customer_id", "invoice_no"])
+    orders = (first_seen.writeStream.outputMode("append").foreachBatch(apply_orders(spark, store))
+              .option("checkpointLocation", f"{checkpoint}/orders").trigger(availableNow=True).start())
+    orders.awaitTermination()
 
 
 def read_customer_totals(spark: SparkSession, store: str) -> DataFrame:
-    t = sinks.read_store(spark, f"{store}/customers")
-    if t is None:
+    revenue = sinks.read_store(spark, f"{store}/revenue")
+    if revenue is None:
         return spark.createDataFrame([], "customer_id string, total_orders bigint, total_revenue double, "
                                          "last_purchase_at timestamp")
-    return t.select("customer_id", "total_orders", "total_revenue",
-                    F.timestamp_micros("last_us").alias("last_purchase_at"))
+    orders = sinks.read_store(spark, f"{store}/orders")
+    if orders is None:
+        orders = spark.createDataFrame([], "customer_id string, total_orders bigint")
+    return revenue.join(orders.select("customer_id", "total_orders"), "customer_id", "left").select(
+        "customer_id", F.coalesce(F.col("total_orders"), F.lit(0)).cast("long").alias("total_orders"),
+        "total_revenue", F.timestamp_micros("last_us").alias("last_purchase_at"))
