@@ -26,13 +26,16 @@ def run_ingestion(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     raw_t = sinks.overwrite(spark, f"{store}/raw_transactions", cleaning.raw_records(parsed))
     clean_t = sinks.overwrite(spark, f"{store}/transactions", cleaning.cleaned_records(enriched))
     cust_t = sinks.overwrite(spark, f"{store}/customers", profile.customers_seed(clean))
+    # source counts in one pass over the raw lines: all, unparsed, valid, and customers of valid lines
+    valid = cleaning.valid_line_predicate(parsed)
     counts = parsed.agg(F.count(F.lit(1)).alias("raw_rows"),
-                        F.count_if(F.col("invoice_ts").isNull()).alias("unparsed_dates"))
-    cc = clean.agg(F.count(F.lit(1)).alias("cleaned_rows"), F.countDistinct("customer_id").alias("customers"))
+                        F.count_if(F.col("invoice_ts").isNull()).alias("unparsed_dates"),
+                        F.count_if(valid).alias("cleaned_rows"),
+                        F.countDistinct(F.when(valid, F.col("customer_id"))).alias("customers"))
     stored = raw_t.agg(F.count(F.lit(1)).alias("raw_stored")) \
         .join(clean_t.agg(F.count(F.lit(1)).alias("cleaned_stored")), how="left") \
         .join(cust_t.agg(F.count(F.lit(1)).alias("customers_stored")), how="left")
-    log = counts.join(cc, how="left").join(stored, how="left")
+    log = counts.join(stored, how="left")
     log = log.select(*[F.col(c).cast("long").alias(c) for c in
                        ["raw_rows", "unparsed_dates", "cleaned_rows", "customers", "raw_stored", "cleaned_stored",
                         "customers_stored"]])
