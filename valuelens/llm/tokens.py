@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Encoded pieces and pairs that a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,7 +54,8 @@ class Vocabulary:
             left, right = map(plain, pair.split(" ") if isinstance(pair, str) else pair)
             self.ranks[ids[left], ids[right]] = (rank, ids[left + right])
         self.of_byte = [ids[bytes([b])] for b in range(256)]
-        self.longest = max(map(len, ids))
+        starts = lambda t: ((n, ids[t[:n]]) for n in range(len(t) - 1, 0, -1) if t[:n] in ids)
+        self.shorter = {i: next(starts(t), None) for t, i in ids.items()}  # the next shorter token with the same start
         self.automaton = ahocorasick.Automaton()
         for t, i in ids.items():
             self.automaton.add_word(t.decode("latin-1"), (len(t), i))
@@ -63,12 +65,14 @@ class Vocabulary:
         self.offsets[1:] = np.cumsum([len(self.token_bytes.get(i, b"")) for i in range(size)])
         self.blob = np.frombuffer(b"".join(self.token_bytes.get(i, b"") for i in range(size)), dtype=np.uint8)
         self.compatible = lru_cache(REMEMBERED)(self._compatible)
-        self.pieces = _Pieces(self)
+        self.pieces: dict[str, bytes] = {}
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether the merge rules leave the two tokens as they are when one follows the other."""
+        if (left, right) in self.ranks:
+            return False
         parts = [self.of_byte[b] for b in self.token_bytes[left] + self.token_bytes[right]]
         while len(parts) > 1:
             none = (len(self.ranks), -1)
@@ -82,30 +86,42 @@ class Vocabulary:
         text = piece.encode().decode("latin-1")
         if len(text) == 1:
             return [self.of_byte[ord(text)]]
-        options: dict[int, list[tuple[int, int]]] = {}
+        longest: list[tuple[int, int]] = [(0, 0)] * len(text)  # token that starts at each place
+        for end, hit in self.automaton.iter(text):  # ends ascend, so the longest comes last
+            longest[end - hit[0] + 1] = hit
         closed, path, at = set(), [], 0
-        while at < len(text):
-            if at not in options:
-                found = self.automaton.iter(text, at, min(len(text), at + self.longest))
-                options[at] = [hit for end, hit in found if end - hit[0] + 1 == at]
-            while options[at]:
-                length, token = options[at].pop()
-                if at + length not in closed and (not path or self.compatible(path[-1][1], token)):
-                    path.append((length, token))
-                    at += length
-                    break
-            else:
+        length, token = longest[0]
+        while True:
+            if at + length not in closed and (not path or self.compatible(path[-1], token)):
+                path.append(token)
+                at += length
+                if at == len(text):
+                    return path
+                length, token = longest[at]
+                continue
+            while self.shorter[token] is None:  # nothing fits here: give up the place and the token before it
                 closed.add(at)
-                at -= path.pop()[0]
-        return [token for _, token in path]
+                token = path.pop()
+                at -= len(self.token_bytes[token])
+            length, token = self.shorter[token]
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        packed = self.pieces.__getitem__
         if self.marks is None or not self.marks.search(text):
-            return b"".join(map(packed, PIECES.findall(text)))
-        return b"".join(np.uint32(self.special[part]).tobytes() if part in self.special else
-                        b"".join(map(packed, PIECES.findall(part))) for part in self.marks.split(text))
+            return self._encode_plain(text)
+        return b"".join(np.uint32(self.special[part]).tobytes() if part in self.special else self._encode_plain(part)
+                        for part in self.marks.split(text))
+
+    def _encode_plain(self, text: str) -> bytes:
+        pieces = PIECES.findall(text)
+        new = set(pieces).difference(self.pieces)
+        if len(self.pieces) + len(new) > REMEMBERED:
+            self.pieces.clear()
+            new = set(pieces)
+        for piece in new:
+            ids = self.encode_piece(piece)
+            self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def decode(self, packed: bytes) -> bytes:
         ids = np.frombuffer(packed, dtype="<u4")
@@ -115,22 +131,6 @@ class Vocabulary:
         return self.blob[source].tobytes()
 
 
-class _Pieces(dict):
-    """Packed ids of pieces already met."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.vocabulary.encode_piece(piece), dtype="<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(piece) < 64:
-            self[piece] = packed
-        return packed
-
-
 @lru_cache(2)
 def vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
