@@ -19,27 +19,35 @@ def test_naive_effect_matches_sql(spark, sf_small):
 
 
 def test_double_ml_recovers_planted_effect(spark):
-    # made-up customers: confounded treatment with a known log effect of 0.5
+    # made-up customers: a confounded treatment worth 50, beside a control that determines another treatment
     rng = np.random.default_rng(0)
     n = 3000
-    x = rng.normal(size=(n, len(causal.CONTROLS)))
-    propensity = 1 / (1 + np.exp(-x[:, 0]))
-    t = (rng.random(n) < propensity).astype(float)
-    y = 1.0 + 0.8 * x[:, 0] + 0.5 * t + rng.normal(scale=0.3, size=n)
-    rows = [(f"c{i}", float(y[i]), float(t[i]), *map(float, x[i])) for i in range(n)]
-    cols = ["customer_id", "log_ltv", "t_onboarding_completed", *causal.CONTROLS]
-    df = spark.createDataFrame(rows, cols)
-    fits, scaled, zcols = causal.double_ml(df, ["onboarding_completed"], folds=3)
-    fit = fits["onboarding_completed"]
-    assert fit.ate_log == pytest.approx(0.5, abs=0.1)
-    assert fit.pvalue < 0.01
+    x = dict(zip(causal.CONTROLS, rng.gamma(2.0, 1.0, size=(len(causal.CONTROLS), n))))
+    treated = (rng.random(n) < 1 / (1 + np.exp(2 - x["monetary_avg"]))).astype(float)
+    x["t_international_buyer"] = (x["t_days"] > 2).astype(float)
+    outcome = 100 + 80 * x["monetary_avg"] + 50 * treated + rng.normal(scale=20, size=n)
+    data = x | {"outcome": outcome, "t_high_frequency": treated}
+    df = spark.createDataFrame([(f"c{i}", *(float(v[i]) for v in data.values())) for i in range(n)], ["customer_id", *data])
+    fits, scaled, zcols = causal.double_ml(df, ["high_frequency", "international_buyer"], folds=3)
+    assert fits["high_frequency"].ate == pytest.approx(50, abs=10)
+    assert fits["high_frequency"].pvalue < 0.01
+    effects = {r.treatment_name: r for r in causal.effects_table(spark, fits).collect()}
+    assert effects["international_buyer"].ate is None and effects["international_buyer"].not_identified
     cate = causal.cate_table(scaled, zcols, fits).toPandas()
-    assert (cate["cate_lower"] <= cate["cate_estimate"] + 1e-9).all()
-    assert (cate["cate_estimate"] <= cate["cate_upper"] + 1e-9).all()
+    assert set(cate["treatment_name"]) == {"high_frequency"}
+    assert (cate["cate_lower"] <= cate["cate_estimate"]).all() and (cate["cate_estimate"] <= cate["cate_upper"]).all()
+
+
+def test_average_effects_stay_within_the_outcome(spark, sf_small):
+    summary = P.causal_uplift_job(spark, sf_small)
+    top = P.causal_dataset(spark, sf_small).agg(F.max("outcome")).first()[0]
+    found = [r for r in summary.collect() if r.ate is not None]
+    assert found and all(abs(r.ate) <= top for r in found)
 
 
 def test_reports_are_consistent(spark, sf_tiny):
     summary = P.causal_uplift_job(spark, sf_tiny).toPandas()
+    summary = summary.dropna(subset=["ate"])
     assert summary["ate_pvalue"].between(0, 1).all()
     assert (summary["ate_lower_ci"] <= summary["ate_upper_ci"]).all()
     levers = P.top_lever_per_customer(spark, sf_tiny).collect()

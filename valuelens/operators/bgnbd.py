@@ -36,10 +36,8 @@ BGNBD_NAMES = ["r", "alpha", "a", "b"]
 GG_NAMES = ["p", "q", "v"]
 
 
-def penalizer_candidates(base: float = DEFAULT_PENALIZER) -> list[float]:
-    base = min(max(float(base), 1e-6), 10.0)
-    cands = [base, min(base * 2.0, 10.0), min(base * 5.0, 10.0), min(base * 10.0, 10.0), 0.01, 0.05, 0.1, 0.5, 1.0]
-    return list(dict.fromkeys(p for p in cands if 1e-6 <= p <= 10.0))
+# A fit that doesn't converge is tried again with ten times the penalty, so many times at most.
+PENALTY_RETRIES = 3
 
 
 @dataclass
@@ -184,19 +182,25 @@ def _bfgs(objective, phi0: np.ndarray, max_iter: int = 100, gtol: float = 1e-6,
     return phi, f0, False, max_iter, history
 
 
-def _fit(stats: DataFrame, loglik, names: list[str], penalizers: list[float], x0: np.ndarray) -> FitResult:
-    total = stats.agg(F.sum("n")).first()[0] or 0.0
-    if total <= 0:
+def _fit(stats: DataFrame, loglik, names: list[str], penalizer: float, unit_of: tuple[str, str]) -> FitResult:
+    """Maximise the penalised likelihood.  ``unit_of`` names the parameter that is measured in units of the data
+    (time or money) and a column with them: it is fitted and penalised in multiples of that column's mean, so
+    days and weeks, or pounds and pence, give the same model."""
+    name, column = unit_of
+    total, weighted = stats.agg(F.sum("n"), F.sum(F.col("n") * F.col(column))).first()
+    if not total or total <= 0:
         raise ValueError("no rows to fit")
+    unit = np.array([weighted / total if n == name and weighted > 0 else 1.0 for n in names])
+    x0 = np.ones(len(names))
     last = None
-    for pen in penalizers:
+    for pen in (penalizer * 10.0 ** k for k in range(PENALTY_RETRIES + 1)):
         def objective(points, pen=pen):
             thetas = np.exp(np.asarray(points))
-            sums = _batched_sums(stats, thetas, loglik)
+            sums = _batched_sums(stats, thetas * unit, loglik)
             vals = -sums / total + pen * np.sum(thetas ** 2, axis=1)
             return np.where(np.isfinite(vals), vals, np.inf)
         phi, fval, converged, iters, hist = _bfgs(objective, np.log(x0))
-        theta = np.exp(phi)
+        theta = np.exp(phi) * unit
         ll = float(_batched_sums(stats, theta[None, :], loglik)[0])
         last = FitResult(dict(zip(names, map(float, theta))), ll, pen, converged and math.isfinite(ll), iters,
                          int(total), hist)
@@ -206,11 +210,11 @@ def _fit(stats: DataFrame, loglik, names: list[str], penalizers: list[float], x0
 
 
 def fit_bgnbd(stats: DataFrame, penalizer: float = DEFAULT_PENALIZER) -> FitResult:
-    return _fit(stats, _bgnbd_ll, BGNBD_NAMES, penalizer_candidates(penalizer), np.array([1.0, 1.0, 1.0, 1.0]))
+    return _fit(stats, _bgnbd_ll, BGNBD_NAMES, penalizer, ("alpha", "T"))
 
 
 def fit_gamma_gamma(stats: DataFrame, penalizer: float = DEFAULT_PENALIZER) -> FitResult:
-    return _fit(stats, _gg_ll, GG_NAMES, penalizer_candidates(penalizer), np.array([1.0, 1.0, 1.0]))
+    return _fit(stats, _gg_ll, GG_NAMES, penalizer, ("v", "m"))
 
 
 def params_frame(spark, fit: FitResult, model: str) -> DataFrame:

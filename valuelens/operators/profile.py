@@ -49,7 +49,7 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
                  F.countDistinct("stock_code").alias("products")))
 
 
-def approx_monthly_active_customers(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_monthly_active_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Monthly distinct counts by HyperLogLog++ (fixed-size sketches merge
     map-side, so no per-month set of ids is ever shuffled); revenue exact."""
     return (clean.groupBy(F.trunc("invoice_date", "month").alias("month"))

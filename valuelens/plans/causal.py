@@ -87,7 +87,7 @@ def cate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ate_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _results(spark, data_dir)[1].select("treatment_name", "ate", "ate_log", "ate_stderr", "ate_pvalue")
+    return _results(spark, data_dir)[1].select("treatment_name", "ate", "ate_stderr", "ate_pvalue")
 
 
 def treatment_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def clip_to_sink_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     def fit(c, bound, scale="decimal(14,4)"):
         v = F.when(F.col(c).isNull(), F.lit(None)).when(
             F.isnan(c) | (F.abs(F.col(c)) == F.lit(float("inf"))), F.lit(0.0)).otherwise(F.col(c))
-        return F.least(F.greatest(v, F.lit(-bound)), F.lit(bound)).cast(scale).alias(c)
+        return F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(-bound)), F.lit(bound))).cast(scale).alias(c)
 
     return summary.select(
         "treatment_name", "treatment_type",

@@ -23,8 +23,8 @@ def run_ingestion(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     parsed = cleaning.parse_raw_lines(raw)
     clean = cleaning.clean_transactions(raw)
     enriched = profile.with_amount_bucket(cleaning.with_product_category(clean), profile.amount_cuts(clean))
-    raw_t = sinks.overwrite(spark, f"{store}/raw_transactions", cleaning.raw_records(parsed))
-    clean_t = sinks.overwrite(spark, f"{store}/transactions", cleaning.cleaned_records(enriched))
+    raw_t = sinks.overwrite(spark, f"{store}/raw_transactions", parsed.where("invoice_ts is not null"))
+    clean_t = sinks.overwrite(spark, f"{store}/transactions", enriched)
     cust_t = sinks.overwrite(spark, f"{store}/customers", profile.customers_seed(clean))
     # source counts in one pass over the raw lines: all, unparsed, valid, and customers of valid lines
     valid = cleaning.valid_line_predicate(parsed)

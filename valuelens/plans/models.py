@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.constants import DAYS_PER_MONTH
+from valuelens.constants import PROFIT_MARGIN
 from valuelens.operators import bgnbd, evaluation, rfm
 from valuelens.plans import sinks
 from valuelens.plans.retail import VALID_LINES_SQL, valid_lines
@@ -99,77 +100,69 @@ def ltv_confidence_interval(spark: SparkSession, data_dir: str, n_draws: int = 1
     return bgnbd.confidence_interval(scored, bg.params, n_draws=n_draws)
 
 
-def _holdout_counts(clean, bounds):
-    """Holdout-window frequency (distinct purchase days - 1) per customer."""
-    hold = clean.join(F.broadcast(bounds.select("obs_end", "holdout_end")), how="left") \
-        .withColumn("_d", F.to_date("invoice_date")) \
-        .where((F.col("_d") > F.col("obs_end")) & (F.col("_d") <= F.col("holdout_end")))
-    return hold.groupBy("customer_id").agg((F.countDistinct("_d") - 1).cast("double").alias("actual_frequency"))
+def _holdout_actuals(clean, bounds, days: float) -> DataFrame:
+    """Purchase days and revenue of each customer in the ``days`` after the observation window."""
+    hold = clean.join(F.broadcast(bounds.select("obs_end")), how="left").withColumn("_d", F.to_date("invoice_date")) \
+        .where((F.col("_d") > F.col("obs_end")) & (F.col("_d") <= F.date_add("obs_end", int(days))))
+    return hold.groupBy("customer_id").agg(F.countDistinct("_d").cast("double").alias("actual_frequency"),
+                                           F.sum("line_total").alias("actual_revenue"))
 
 
 def _metrics_row(ev: DataFrame, prefix: str) -> DataFrame:
     m = evaluation.regression_metrics(ev).select(
         F.col("mae").alias(f"mae_{prefix}"), F.col("rmse").alias(f"rmse_{prefix}"),
         (F.col("mae") / F.greatest(F.col("mean_actual"), F.lit(1.0))).alias(f"mae_pct_{prefix}"),
-        F.col("n").alias("n_customers_holdout"), F.col("mean_actual").alias("mean_actual_ltv"))
+        F.col("n").alias("n_customers_holdout"), F.col("mean_actual").alias("mean_actual_value"))
     g = evaluation.gini(ev).select(F.col("gini").alias("gini_coefficient"))
     lift = evaluation.top_decile_lift(ev).select(F.col("lift").alias("top_decile_lift"))
     cal = evaluation.calibration_error(ev).select("calibration_error")
     return m.join(g, how="left").join(lift, how="left").join(cal, how="left")
 
 
-def validate(clean, bounds, base, inputs, bg: dict, gg: dict, horizon_days: float = 365.0,
-             labels: DataFrame | None = None, holdout: DataFrame | None = None) -> DataFrame:
-    """Holdout validation: frequency fit over ``horizon_days`` and value
-    metrics of the 12-month prediction against realised 12-month revenue.
-    ``labels`` / ``holdout`` may be passed in when several fits share them."""
+def validate(clean, bounds, inputs, bg: dict, gg: dict, horizon_days: float = 365.0, holdout: DataFrame | None = None) -> DataFrame:
+    """Predicted purchases and margin over the ``horizon_days`` after the observation window against what each
+    customer did then; who stayed away counts with zero.  ``holdout`` may be passed in when several fits share it."""
     x, tx, T = F.col("frequency"), F.col("recency_days"), F.col("t_days")
-    pf = inputs.select("customer_id", bgnbd.expected_purchases_col(bg, horizon_days, x, tx, T).alias("predicted"))
-    holdout = holdout if holdout is not None else _holdout_counts(clean, bounds)
-    freq = pf.join(holdout, "customer_id") \
-        .select("customer_id", "predicted", F.col("actual_frequency").alias("actual"))
-    fm = evaluation.regression_metrics(freq).select(
-        F.col("r2").alias("r2_frequency"), F.col("mae").alias("mae_frequency"),
-        F.col("rmse").alias("rmse_frequency"))
-    scored = materialized(bgnbd.score_customers(inputs, bg, gg))
-    labels = labels if labels is not None else rfm.ltv_label_sums(clean, bounds, base)
-    ev = scored.select("customer_id", F.col("ltv_12m").alias("predicted")) \
-        .join(labels.select("customer_id", F.col("ltv_12m").alias("actual")), "customer_id") \
-        .where(F.col("actual") >= 0)
-    ev36 = scored.select("customer_id", F.col("ltv_36m").alias("p36")).join(ev, "customer_id") \
-        .agg(F.avg(F.abs(F.col("actual") - F.col("p36"))).alias("mae_ltv_36m"))
-    return fm.join(_metrics_row(ev, "ltv_12m"), how="left").join(ev36, how="left")
+    holdout = holdout if holdout is not None else _holdout_actuals(clean, bounds, horizon_days)
+    purchases = bgnbd.expected_purchases_col(bg, horizon_days, x, tx, T)
+    value = bgnbd.discounted_ltv_col(F.col("purchases"), bgnbd.expected_avg_profit_col(gg, x, F.col("monetary_avg")), horizon_days)
+    both = materialized(inputs.withColumn("purchases", purchases).withColumn("value", value).join(holdout, "customer_id", "left").select(
+        "customer_id", "purchases", "value", F.coalesce("actual_frequency", F.lit(0.0)).alias("actual_frequency"),
+        (F.coalesce("actual_revenue", F.lit(0.0)) * PROFIT_MARGIN).alias("actual_margin")))
+    fm = evaluation.regression_metrics(both.select("customer_id", F.col("purchases").alias("predicted"), F.col("actual_frequency").alias("actual"))).select(
+        F.col("r2").alias("r2_frequency"), F.col("mae").alias("mae_frequency"), F.col("rmse").alias("rmse_frequency"))
+    ev = both.select("customer_id", F.col("value").alias("predicted"), F.col("actual_margin").alias("actual"))
+    return fm.join(_metrics_row(ev, "value"), how="left")
 
 
 def bgnbd_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, bounds, base, inputs = model_inputs(spark, data_dir)
     bg, gg = _fits(inputs)
-    return validate(clean, bounds, base, inputs, bg.params, gg.params, 365.0)
+    return validate(clean, bounds, inputs, bg.params, gg.params, 365.0)
 
 
 def holdout_window_validate(spark: SparkSession, data_dir: str, holdout_months: int = 6) -> DataFrame:
     clean, bounds, base, inputs = model_inputs(spark, data_dir)
     bg, gg = _fits(inputs)
-    return validate(clean, bounds, base, inputs, bg.params, gg.params, float(DAYS_PER_MONTH * holdout_months))
+    return validate(clean, bounds, inputs, bg.params, gg.params, float(DAYS_PER_MONTH * holdout_months))
 
 
 def penalizer_grid(spark: SparkSession, data_dir: str,
                    penalizers: tuple[float, ...] = (0.0001, 0.001, 0.01, 0.1)) -> DataFrame:
-    """Fit and validate per penalty; loss = MAE% (+1 if Gini < 0.65, +0.5 if
+    """Fit and validate per penalty; loss = MAE as a share of the mean (+1 if Gini < 0.65, +0.5 if
     lift < 3); rows sorted by loss.  One compressed table serves all fits."""
     clean, bounds, base, inputs = model_inputs(spark, data_dir)
     counts, spend = bgnbd.compress_counts(inputs), bgnbd.compress_spend(inputs)
     gg = bgnbd.fit_gamma_gamma(spend).params
-    labels = materialized(rfm.ltv_label_sums(clean, bounds, base))
-    holdout = materialized(_holdout_counts(clean, bounds))
+    holdout = materialized(_holdout_actuals(clean, bounds, 365.0))
     rows = []
     for pen in penalizers:
         fit = bgnbd.fit_bgnbd(counts, pen)
-        m = validate(clean, bounds, base, inputs, fit.params, gg, labels=labels, holdout=holdout).first()
-        loss = 100.0 * (m["mae_pct_ltv_12m"] or 0.0) + (1.0 if (m["gini_coefficient"] or 0) < 0.65 else 0.0) \
+        m = validate(clean, bounds, inputs, fit.params, gg, holdout=holdout).first()
+        loss = (m["mae_pct_value"] or 0.0) + (1.0 if (m["gini_coefficient"] or 0) < 0.65 else 0.0) \
             + (0.5 if (m["top_decile_lift"] or 0) < 3.0 else 0.0)
         rows.append((float(pen), float(fit.penalizer), bool(fit.converged), float(fit.log_likelihood),
-                     float(100.0 * (m["mae_pct_ltv_12m"] or 0.0)), float(m["gini_coefficient"] or 0.0),
+                     float(100.0 * (m["mae_pct_value"] or 0.0)), float(m["gini_coefficient"] or 0.0),
                      float(m["top_decile_lift"] or 0.0), float(loss)))
     df = spark.createDataFrame(rows, "penalizer double, penalizer_used double, converged boolean, "
                                      "log_likelihood double, mae_pct double, gini double, lift double, loss double")
@@ -192,7 +185,7 @@ def bgnbd_training_job(spark: SparkSession, data_dir: str, store: str | None = N
     preds = scored.join(ci, "customer_id", "left").join(F.broadcast(bounds.select("obs_end")), how="left") \
         .withColumn("scored_at", F.current_timestamp())
     stored = sinks.upsert_latest(spark, f"{store}/predictions", preds, ["customer_id", "obs_end"], "scored_at")
-    metrics = validate(clean, bounds, base, inputs, bg.params, gg.params).withColumn("validated_at",
+    metrics = validate(clean, bounds, inputs, bg.params, gg.params).withColumn("validated_at",
                                                                                     F.current_timestamp())
     sinks.append_row(spark, f"{store}/metrics", metrics)
     return stored

@@ -108,7 +108,7 @@ def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     seed = profile.customers_seed(valid_lines(spark, data_dir))
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir).where(F.col("predicted_ltv_36m").isNotNull() & ~F.isnan("predicted_ltv_36m"))
     seg = scores.segment_cac(cur).select("customer_id", "segment")
     out = seed.join(cur.select("customer_id", "model_version", "predicted_ltv_36m"), "customer_id", "left") \
         .join(seg, "customer_id", "left")
@@ -326,8 +326,9 @@ CUSTOMER_SUMMARY_SQL = _with_lines_and_scores("""
 , seed AS (SELECT customer_id, count(DISTINCT invoice_no) AS total_orders, sum(line_total) AS total_revenue
            FROM valid_lines GROUP BY 1)
 SELECT s.customer_id, m.country, s.total_orders, s.total_revenue, c.model_version, c.predicted_ltv_36m, g.segment
-FROM seed s JOIN main_country m USING (customer_id) LEFT JOIN current_scores c USING (customer_id)
-LEFT JOIN seg g USING (customer_id)
+FROM seed s JOIN main_country m USING (customer_id)
+LEFT JOIN (SELECT * FROM current_scores WHERE predicted_ltv_36m IS NOT NULL AND NOT isnan(predicted_ltv_36m)) c USING (customer_id)
+LEFT JOIN seg g ON g.customer_id = c.customer_id
 """)
 
 _EVAL_SQL = _nan_text("""
