@@ -88,10 +88,32 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = np.repeat(np.array([0, 1, 2], dtype=np.int8), [len(a), len(line), len(line)])
         source = pa.array(np.concatenate((np.arange(len(a)), line, line)))
         yield pa.RecordBatch.from_arrays([batch.column(0).take(source), pa.array(kinds), pa.array(keys.view(np.int64))],
-                                         names=["at", "kind", "variant"])
-
-
-AT = "struct<doc_id:long,line:int,text_key:long>"
+                                         names=["id", "kind", "variant"])
+
+
+def _half_alike(lines: DataFrame) -> DataFrame:
+    """Keys of the lines that share a half with a different line."""
+    halves = lines.select("line_key", F.explode("halves").alias("half"))
+    alike = stored(halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
+                   .where("low < high").select("half"))
+    return halves.join(alike, "half").select("line_key").distinct()
+
+
+def _near_earlier(docs: DataFrame, first: DataFrame) -> DataFrame:
+    """Keys of the lines in ``first`` (line_key, at) that are one word away from an earlier one of them."""
+    # ids that ascend in the order of the lines, so that the earliest of a group is a plain minimum
+    numbered = stored(first.select("line_key", "at.*").repartitionByRange("doc_id", "line", "text_key")
+                      .sortWithinPartitions("doc_id", "line", "text_key").withColumn("id", F.monotonically_increasing_id()))
+    wanted = stored(numbered.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("line", "id")).alias("wanted")))
+    texts = (docs.join(wanted, ["doc_id", "text_key"])
+             .select(F.explode(F.expr("transform(wanted, w -> struct(w.id as id, split(text, '\\n')[w.line] as text))")).alias("of")))
+    variants = stored(texts.select("of.id", "of.text").mapInArrow(_variants, "id long, kind byte, variant long"))
+    groups = stored(variants.groupBy("variant").agg(
+        *(F.min(F.when(F.col("kind") == k, F.col("id"))).alias(f"first_{k}") for k in range(3)),
+        F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("low", "high"))
+    earlier = F.when(F.col("kind") == 0, F.col("first_2")).when(F.col("kind") == 1, F.col("first_1")).otherwise(F.col("first_0"))
+    near = variants.join(groups, "variant").where(earlier < F.col("id")).select("id").distinct()
+    return numbered.join(near, "id").select("line_key")
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -102,29 +124,18 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     docs = documents.where("doc_id is not null and text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     lines = stored(docs.mapInArrow(lambda batches: _keys(batches, min_words),
-                                   "doc_id long, text_key long, line int, line_key long, halves array<long>")
-                   .select(F.struct("doc_id", "line", "text_key").alias("at"), "line_key", "halves"))
-    first = lines.groupBy("line_key").agg(F.min("at").alias("at"))
-    distinct = lines.select("at", "line_key", "halves").join(first, ["line_key", "at"]).dropDuplicates(["line_key"])
-    halves = distinct.select("at", "line_key", F.explode("halves").alias("half"))
-    alike = halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low < high")
-    spelled = halves.join(alike.select("half"), "half").select("at").distinct()
-
-    wanted = spelled.groupBy(F.col("at.doc_id").alias("doc_id"), F.col("at.text_key").alias("text_key")).agg(
-        F.collect_set("at.line").alias("lines"))
-    texts = docs.join(wanted, ["doc_id", "text_key"]).select(
-        "doc_id", "text_key", F.explode(F.expr("transform(lines, n -> struct(n as line, split(text, '\\n')[n] as text))")).alias("of"))
-    variants = stored(texts.select(F.struct("doc_id", "of.line", "text_key").alias("at"), "of.text")
-                      .mapInArrow(_variants, f"at {AT}, kind byte, variant long").distinct())
-    groups = variants.groupBy("variant").agg(
-        *(F.min(F.when(F.col("kind") == k, F.col("at"))).alias(f"first_{k}") for k in range(3)), F.count("*").alias("n")).where("n > 1")
-    earlier = (F.when(F.col("kind") == 0, F.col("first_2")).when(F.col("kind") == 1, F.col("first_1")).otherwise(F.col("first_0")))
-    near = variants.join(groups, "variant").where(earlier < F.col("at")).select("at").distinct()
-
-    near_keys = near.join(first, "at").select("line_key", F.lit(True).alias("near"))
-    gone = (lines.select("at", "line_key").join(first.withColumnRenamed("at", "first"), "line_key")
-            .join(near_keys, "line_key", "left").where("near or at <> first"))
-    return gone.groupBy("at.doc_id", "at.text_key").agg(F.collect_set("at.line").alias("lines"))
+                                   "doc_id long, text_key long, line int, line_key long, halves array<long>"))
+    # most lines of a corpus are neither repeated nor half alike, and are left out from here on
+    repeated = lines.groupBy("line_key").agg(F.count("*").alias("n")).where("n > 1")
+    marked = stored(repeated.select("line_key", F.lit(False).alias("alike"))
+                    .union(_half_alike(lines).select("line_key", F.lit(True)))
+                    .groupBy("line_key").agg(F.max("alike").alias("alike")))
+    some = stored(lines.join(marked, "line_key").select(F.struct("doc_id", "line", "text_key").alias("at"), "line_key", "alike"))
+    first = stored(some.groupBy("line_key", "alike").agg(F.min("at").alias("first")))
+    near = _near_earlier(docs, first.where("alike").select("line_key", F.col("first").alias("at")))
+    gone = (some.select("at", "line_key").join(first.drop("alike"), "line_key")
+            .join(near.withColumn("near", F.lit(True)), "line_key", "left").where("near or at <> first"))
+    return stored(gone.groupBy("at.doc_id", "at.text_key").agg(F.collect_set("at.line").alias("lines")))
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuelens.session import checkpoint_dir
+from valuelens.session import scratch_table_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +12,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the shared checkpoint folder, where a lost executor can't take it along."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, into a table in the shared checkpoint folder, where a lost executor can't take it along.
+
+    Later steps read only the columns they need, and joins see how large the table is.
+    """
+    folder = scratch_table_dir(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
