@@ -7,7 +7,7 @@
 3. ``ROWS`` bins make one band.  Two classes with similarity 0.75 share none of the ``BANDS`` bands about
    twice in 100,000 times.
 4. Each bucket proposes edges to a few hubs only, never all its pairs.  Full sets confirm them.  Buckets whose
-   members are still in different components afterwards compare the outsiders with the other members.
+   members are still in different components afterwards compare the outsiders with the other members, in blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ from valuelens.llm.words import mix, sequence, shingle_set, slices, word_hashes
 ROWS, BANDS = 5, 40
 BINS = ROWS * BANDS
 MIN_SIMILARITY_PERCENT = 75
+#: Shingles per block of documents compared at once, about; each document counts as this many more.
+BLOCK_SHINGLES, ROW_COST = 1 << 19, 256
+#: Shingles that one matrix product covers.
+COLUMNS = 4096
 
 _FILL_ORDER = np.argsort(sequence(BINS * BINS, 23).reshape(BINS, BINS), axis=1)
 _BAND = sequence(BINS, 29).reshape(BANDS, ROWS)
@@ -86,6 +90,58 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(F.col("shared") * 100 >= F.col("either") * MIN_SIMILARITY_PERCENT).select("a", "b"))
 
 
+def _shared_counts(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """How many values each list of ``a`` shares with each of ``b``; values are distinct within a list."""
+    common = np.intersect1d(a.flatten(), b.flatten())
+    total = np.zeros((len(a), len(b)), dtype=np.float32)
+    sides = []
+    for lists in (a, b):
+        values, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        column = np.searchsorted(common, values)
+        known = np.flatnonzero(common[np.minimum(column, len(common) - 1)] == values) if len(common) else column[:0]
+        sides.append((row[known], column[known]))
+    for low in range(0, len(common), COLUMNS):
+        parts = []
+        for lists, (row, column) in zip((a, b), sides):
+            here = (column >= low) & (column < low + COLUMNS)
+            part = np.zeros((len(lists), min(COLUMNS, len(common) - low)), dtype=np.float32)
+            part[row[here], column[here] - low] = 1
+            parts.append(part)
+        total += parts[0] @ parts[1].T
+    return total
+
+
+def _compare(outsiders: pa.Table, members: pa.Table) -> pa.Table:
+    """One link from each outsider to each other component that it is similar to a member of."""
+    if not outsiders.num_rows or not members.num_rows:
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    x, y = (t["shingles"].combine_chunks() for t in (outsiders, members))
+    shared = _shared_counts(x, y)
+    either = x.value_lengths().to_numpy()[:, None] + y.value_lengths().to_numpy() - shared
+    of_x, of_y = outsiders["component"].to_numpy(), members["component"].to_numpy()
+    q, m = np.nonzero((shared * 100 >= either * MIN_SIMILARITY_PERCENT) & (of_x[:, None] != of_y))
+    _, one = np.unique(np.stack((q, of_y[m])), axis=1, return_index=True)
+    return pa.table({"a": outsiders["node"].to_numpy()[q[one]], "b": members["node"].to_numpy()[m[one]]})
+
+
+def _across(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between the components of each bucket in ``members`` (bucket, node, component, main).
+
+    Members outside a bucket's main component meet all its members, block by block of bounded size; a task
+    counts what their sets share as matrix products and reports links only, so no table of pairs arises.
+    """
+    sized = members.join(sets, "node")
+    blocks = (members.join(sets.select("node", F.size("shingles").alias("n")), "node").groupBy("bucket")
+              .agg(F.ceil(F.sum(F.col("n") + ROW_COST) / BLOCK_SHINGLES).alias("blocks")))
+    sized = sized.join(stored(blocks), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    key = ["bucket", "part", "block"]
+    columns = [F.col(name).alias(name) for name in (*key, "node", "component", "shingles")]  # each side has columns of its own
+    outsiders = sized.where("component <> main").withColumn("part", F.col("own")).withColumn("block", every).select(columns)
+    others = sized.withColumn("block", F.col("own")).withColumn("part", every).select(columns)
+    return outsiders.groupBy(key).cogroup(others.groupBy(key)).applyInArrow(_compare, "a long, b long").distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) per row of ``documents`` (doc_id, text, ...).
 
@@ -105,7 +161,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.min(F.struct(F.xxhash64("node"), "node")).getField("node").alias("any")).where("first < last")
     shared = stored(buckets.join(hubs, "bucket"))
 
-    pairs = (shared.select("node", F.explode(F.array("first", "last", "any")).alias("hub")).where("node <> hub")
+    # the member that meets most others over all buckets is often what the others were copied from
+    sizes = shared.groupBy("bucket").agg(F.count("*").alias("size"))
+    met = shared.select("bucket", "node").join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("met"))
+    central = (shared.select("bucket", "node").join(met, "node").groupBy("bucket")
+               .agg(F.max(F.struct("met", "node")).getField("node").alias("central")))
+
+    pairs = (shared.join(central, "bucket").select("node", F.explode(F.array("first", "last", "any", "central")).alias("hub")).where("node <> hub")
              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
     compared = shared.select("node").distinct()
     sets = stored(docs.join(compared.withColumnRenamed("node", "doc_id"), "doc_id").mapInArrow(_sets, "node long, shingles array<long>"))
@@ -118,11 +180,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .groupBy("bucket").agg(F.max(F.struct("n", "component")).getField("component").alias("main"),
                                     F.count("*").alias("parts")).where("parts > 1"))
     members = stored(labelled.join(split, "bucket"))
-    outsiders = members.where("component <> main").select("bucket", F.col("node").alias("other"), F.col("component").alias("of_other"))
-    rest = (members.join(outsiders, "bucket").where("component <> of_other")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_confirmed(rest, sets))
+    more = stored(_across(members, sets))
     if not more.isEmpty():
         component = connected_components(links.union(more))
 
