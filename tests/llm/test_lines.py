@@ -15,8 +15,9 @@ def edits(a, b):
 
 def expected(texts, min_words):
     lines = [(d, n, line.lower().split()) for d, t in sorted(texts.items()) for n, line in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= min_words]
-    gone = {(d, n) for k, (d, n, w) in enumerate(lines) if any(edits(w, v) <= 1 for _, _, v in lines[:k])}
+    lines = [x for x in lines if x[2]]
+    match = lambda w, v: w == v or min(len(w), len(v)) >= min_words and edits(w, v) <= 1
+    gone = {(d, n) for k, (d, n, w) in enumerate(lines) if any(match(w, v) for _, _, v in lines[:k])}
     return {d: None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if (d, n) not in gone)
             for d, t in texts.items()}
 
@@ -47,5 +48,12 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, line), (5, line), (5, line), (5, "other text"), (7, "short line")]
 
 
+def test_a_full_copy_loses_its_short_lines_too(spark):
+    text = "Part one\n\none two three four five six seven eight\nYes."
+    rows = [(1, text), (2, text), (3, "Part two\nyes.\nNo.")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {1: (text, 0), 2: ("", 3), 3: ("Part two\nNo.", 1)}
+
+
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

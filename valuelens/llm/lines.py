@@ -1,9 +1,12 @@
 """Near-duplicate lines across a corpus, found through deletion neighbourhoods; the earliest line stays.
 
-Two lines match if they are equal or differ by one word put in, left out or replaced (case and white space
-don't count).  Each line is spelled out as the hashes of all its variants with one word left out.  Lines that
-share a variant at the same place differ by a replaced word; a variant that equals a whole line has one word more.
-So equal keys already prove the edit distance, and a grouped minimum finds the earliest line without forming pairs.
+Two lines match if they are equal or, unless they are short, differ by one word put in, left out or replaced
+(case and white space don't count).  Lines without words match nothing.
+
+For the match of unequal lines, each line is spelled out as the hashes of all its variants with one word left
+out.  Lines that share a variant at the same place differ by a replaced word; a variant that equals a whole line
+has one word more.  So equal keys already prove the edit distance, and a grouped minimum finds the earliest line
+without forming pairs.
 
 One edit leaves the first or the second half of a line as it was.  Only lines that share a half with another
 line are therefore spelled out, which spares most lines of a corpus their variants and misses none.
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from valuelens.llm.tables import read, stored
 from valuelens.llm.words import BASE, BASE_INVERSE, hash_spans, mix, powers, slices, text_bytes, word_bounds
 
-#: Shorter lines ("Yes.", "And so on.") repeat by nature and stay.
+#: In shorter lines ("Part one", "Part two") a single word tells too much apart, so they match only if equal.
 MIN_WORDS = 8
 NEWLINE = ord("\n")
 ONE_LESS = np.uint64(BASE_INVERSE)
@@ -44,7 +47,7 @@ class Sequences:
 
 
 def _keys(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """A row per line of enough words: its number, its hash and the hashes of its halves."""
+    """A row per line with words: its number, its hash and, from ``min_words`` words on, the hashes of its halves."""
     for batch in slices(batches):
         data, rows = text_bytes(batch.column(1))
         breaks = np.flatnonzero(data == NEWLINE)
@@ -58,17 +61,19 @@ def _keys(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Reco
         starts, ends = word_bounds(data, rows)
         a = np.searchsorted(starts, first)
         b = np.append(a[1:], len(starts))
-        long_enough = b - a >= min_words
-        a, b, row, number = (x[long_enough] for x in (a, b, row, number))
+        filled = b > a
+        a, b, row, number = (x[filled] for x in (a, b, row, number))
         lines, halves = Sequences(hash_spans(data, starts, ends)), []
+        line_key, long_enough = mix(lines.run(a, b)), b - a >= min_words
+        a, b = a[long_enough], b[long_enough]
         for shorter in (b - a, b - a - 1):  # the shorter line of a pair says where both are halved
             half, salt = shorter // 2, shorter.astype(np.uint64) << np.uint64(1)
             halves += [mix(lines.run(a, a + half) + salt), mix(lines.run(b - (shorter - half), b) + salt + np.uint64(1))]
         halves = np.stack(halves, axis=1).view(np.int64).ravel()
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row)), pa.array(number.astype(np.int32)),
-             pa.array(mix(lines.run(a, b)).view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(np.arange(0, len(halves) + 1, 4, dtype=np.int32)), pa.array(halves))],
+             pa.array(line_key.view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(4 * long_enough)).astype(np.int32)), pa.array(halves))],
             names=["doc_id", "text_key", "line", "line_key", "halves"])
 
 
@@ -119,6 +124,7 @@ def _near_earlier(docs: DataFrame, first: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_key, lines): the numbers, from 0, of each text's lines that match an earlier line.
 
+    Lines of fewer than ``min_words`` words match only equal ones.
     Earlier means a smaller doc_id, then a smaller line number.  text_key is ``xxhash64(text)``; it tells apart
     rows that share a doc_id.  Rows without doc_id take no part.
     """
@@ -141,7 +147,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` (doc_id, text, ...) with repeated lines taken out of the text, and ``lines_removed``.
 
-    Null texts stay null.  Lines of fewer than ``min_words`` words stay.
+    Null texts stay null, and lines without words stay.  Lines of fewer than ``min_words`` words go only if equal.
     """
     gone = repeated_lines(documents, min_words).select(
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_lines"))
