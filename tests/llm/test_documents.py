@@ -47,6 +47,19 @@ def test_copied_and_clean_documents(spark):
     assert leaked_passages(docs, items.limit(0)).count() == 0 == leaked_passages(docs.limit(0), items).count()
 
 
+def prose(rng, n, words=[f"w{i}" for i in range(20_000)], often=[1 / (i + 5) for i in range(20_000)]):
+    """Invented text with common and rare words."""
+    return rng.choices(words, often, k=n)
+
+
+def test_every_copy_is_found_in_a_large_benchmark(spark):
+    rng = random.Random(4)
+    items = [(i, " ".join(prose(rng, rng.randint(15, 59)))) for i in range(3000)]
+    docs = [(i, " ".join(prose(rng, rng.randint(0, 90)) + [text] + prose(rng, 60))) for i, text in items]
+    found = leaked_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(i, i, 1.0) for i, _ in items]
+
+
 def test_quality_ranks_prose_above_junk(spark):
     rng = random.Random(3)
     text = lambda i: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) + ("###" if i % 4 == 0 else "") for _ in range(40)) + "."

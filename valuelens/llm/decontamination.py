@@ -1,10 +1,10 @@
 """Benchmark passages inside documents, copied or paraphrased.
 
-1. Word weights (inverse document frequency) come from one pass over all documents.
-2. A randomised SVD of the benchmark's TF-IDF passages, summed up over tasks, gives a latent space that holds
-   what benchmark passages are made of.
-3. Overlapping windows of every document are projected into it; cosines with the passages propose candidates.
-4. The longest common subsequence of passage and surrounding text decides.  Where it covers only part of the
+1. One pass over all documents counts in how many of them each benchmark word stands.
+2. A text that holds a given share of a passage's words can't miss more than the rest, so some of the passage's
+   rarer words must stand close together there.  An index of those words proposes the places to look at.  It
+   leaves out no copy, however many or long the passages are.
+3. The longest common subsequence of passage and surrounding text decides.  Where it covers only part of the
    passage, as in a paraphrase, the passage's answer must also stand there word for word.
 
 Words compare without case and without the punctuation at their end.
@@ -25,9 +25,9 @@ from valuelens.llm.words import distinct, hash_spans, slices, text_bytes, word_b
 
 #: Passages searched for in one pass over the documents; a larger benchmark takes several passes.
 PASSAGES_AT_ONCE = 4096
-DIMENSIONS = 128
-STEP = 16  # words; a window is two steps long
-MIN_COSINE = 0.4
+#: Index entries looked at in one go, so that a step's arrays stay small.
+HITS_AT_ONCE = 1 << 21
+STEP = 16  # words; places closer than this are looked at together
 COPIED, PARAPHRASED = 0.75, 0.55
 ANSWER_WORDS = 5
 
@@ -70,45 +70,22 @@ class Passages:
         return np.where(self.vocabulary[at] == hashes, at, -1)
 
 
-def _word_weights(documents: DataFrame, passages: Passages) -> np.ndarray:
+def _document_counts(documents: DataFrame, passages: Passages) -> np.ndarray:
+    """Number of documents that each word of the vocabulary stands in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, size = np.zeros(len(passages.vocabulary) + 1, dtype=np.int64), len(passages.vocabulary)
+        total, size = np.zeros(len(passages.vocabulary), dtype=np.int64), len(passages.vocabulary)
         for batch in slices(batches):
             hashes, at = plain_words(batch.column(1))
             row, place = np.repeat(np.arange(batch.num_rows), np.diff(at)), passages.places(hashes)
             seen = distinct((row * size + place)[place >= 0])
-            total[:-1] += np.bincount(seen % size, minlength=size)
-            total[-1] += batch.num_rows
+            total += np.bincount(seen % size, minlength=size)
         word = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(total[word])], names=["word", "n"])
 
     counts = documents.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(len(passages.vocabulary) + 1)
+    total = np.zeros(len(passages.vocabulary), dtype=np.int64)
     total[counts["word"].to_numpy()] = counts["n"].to_numpy()
-    return np.log((2 + total[-1]) / (1 + total[:-1])).astype(np.float32)
-
-
-def _tf_idf(words: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(words), len(weights)), dtype=np.float32)
-    for row, w in enumerate(words):
-        np.add.at(out[row], w, weights[w])
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
-
-
-def _latent_space(spark: SparkSession, passages: Passages, weights: np.ndarray, dimensions: int) -> np.ndarray:
-    """Orthonormal directions (vocabulary x dimensions) that span the passages' TF-IDF vectors, by two rounds of
-    range finding: every task multiplies its own passages and the parts are summed."""
-    dimensions = min(dimensions, len(passages.words), len(weights))
-    basis = np.random.default_rng(1).normal(size=(len(weights), dimensions)).astype(np.float32)
-    rows = spark.range(0, len(passages.words), 1, max(1, len(passages.words) // 512))
-    for _ in range(2):
-        def run(batches: Iterator[pa.RecordBatch], basis=basis) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                part = _tf_idf([passages.words[i] for i in batch.column(0).to_pylist()], weights)
-                yield pa.RecordBatch.from_arrays([pa.array([(part.T @ (part @ basis)).tobytes()], pa.binary())], names=["part"])
-        total = sum(np.frombuffer(r.part, dtype=np.float32).reshape(basis.shape) for r in rows.mapInArrow(run, "part binary").toLocalIterator())
-        basis = np.linalg.qr(total)[0].astype(np.float32)
-    return basis
+    return total
 
 
 def common_subsequence(passage: np.ndarray, text: np.ndarray) -> int:
@@ -130,60 +107,61 @@ def contains(text: np.ndarray, run: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(text, len(run)) == run).all(axis=1).any())
 
 
-@dataclass
 class Search:
-    passages: Passages
-    weights: np.ndarray
-    basis: np.ndarray
-
-    def __post_init__(self):
-        latent = _tf_idf(self.passages.words, self.weights) @ self.basis
-        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        self.projection = self.basis * self.weights[:, None]
-        self.lists = [words.tolist() for words in self.passages.words]
-
-    def candidates(self, place: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row, first word, passage) of windows that come close to a passage."""
-        steps = -(-np.diff(at) // STEP)  # of each row
-        row = np.repeat(np.arange(len(steps)), steps)
-        first = at[row] + (np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP
-        known = np.flatnonzero(place >= 0)
-        sums = np.zeros((len(row) + 1, self.basis.shape[1]), dtype=np.float32)
-        size = np.zeros(len(row) + 1, dtype=np.float32)
-        bounds = np.searchsorted(known, np.append(first, len(place)))
-        for low in range(0, len(row), 256):  # few enough for the processor's cache
-            high = min(low + 256, len(row))
-            words = place[known[bounds[low]:bounds[high]]]
-            filled = np.flatnonzero(bounds[low + 1:high + 1] > bounds[low:high])
-            if len(filled):
-                cuts = bounds[low:high][filled] - bounds[low]
-                sums[low + filled] = np.add.reduceat(self.projection[words], cuts, axis=0)
-                size[low + filled] = np.add.reduceat(np.square(self.weights[words]), cuts)
-        alone = np.append(row[1:] != row[:-1], True) if len(row) else np.zeros(0, bool)
-        window = sums[:-1] + np.where(alone[:, None], 0, sums[1:])
-        size = np.sqrt(size[:-1] + np.where(alone, 0, size[1:]))
-        found_w, found_p = [], []
-        for low in range(0, len(row), 8192):
-            near = window[low:low + 8192] @ self.latent.T >= MIN_COSINE * np.maximum(size[low:low + 8192], 1e-6)[:, None]
-            w, p = np.nonzero(near)
-            found_w.append(w + low)
-            found_p.append(p)
-        w = np.concatenate(found_w) if found_w else np.zeros(0, np.int64)
-        return row[w], first[w], np.concatenate(found_p) if found_p else w
+    def __init__(self, passages: Passages, documents_with: np.ndarray):
+        self.passages = passages
+        self.lists = [words.tolist() for words in passages.words]
+        self.length = np.array([len(words) for words in passages.words])
+        #: Words of each passage that a text must hold at least.
+        self.least = np.ceil(PARAPHRASED * self.length - 1e-9).astype(np.int64)
+        #: So many of its indexed words must stand close together.  More need more common words in the index.
+        self.hits = 1 + self.length // 8
+        word, passage = [], []
+        for p, words in enumerate(passages.words):
+            rare_first = words[np.argsort(documents_with[words], kind="stable")]
+            word.append(distinct(rare_first[:self.length[p] - self.least[p] + self.hits[p]]))
+            passage.append(np.full(len(word[-1]), p, dtype=np.int16 if len(self.lists) < 1 << 15 else np.int64))
+        word, passage = np.concatenate(word), np.concatenate(passage)
+        self.index = passage[np.argsort(word, kind="stable")]
+        self.entries = np.bincount(word, minlength=len(passages.vocabulary))
+        self.first_entry = np.cumsum(self.entries) - self.entries
+
+    def candidates(self, place: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(row, word, passage): the words, a step apart, around which a row may hold a passage."""
+        entries = np.where(place >= 0, self.entries[place], 0)
+        before = np.append(0, np.cumsum(entries))[at]
+        part = before[:-1] // HITS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist() + [len(part)]
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            word = at[low] + np.flatnonzero(entries[at[low]:at[high]])
+            n = entries[word]
+            entry = np.repeat(self.first_entry[place[word]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            passage, word = self.index[entry], np.repeat(word, n)
+            order = np.argsort(passage, kind="stable")
+            passage, word = passage[order], word[order]
+            last = np.arange(len(word)) + self.hits[passage] - 1
+            first = np.flatnonzero(last < len(word))
+            last = last[first]
+            close = (passage[first] == passage[last]) & (word[last] - word[first] < self.length[passage[first]] + STEP)
+            first, last = first[close], last[close]
+            row = np.searchsorted(at, word[first], side="right") - 1
+            same = word[last] < at[row + 1]
+            first, last, row = first[same], last[same], row[same]
+            found = np.stack((row, (word[first] + word[last]) // 2 // STEP * STEP, passage[first]), axis=1)
+            yield from found[np.diff(found, axis=0, prepend=-1).any(axis=1)].tolist()
 
     def leaks(self, column: pa.Array) -> tuple[list[int], list[int], list[float]]:
         """(row, passage, share of the passage found) of each passage that a text holds."""
         hashes, at = plain_words(column)
         place = self.passages.places(hashes)
         best: dict[tuple[int, int], float] = {}
-        for row, first, p in zip(*(x.tolist() for x in self.candidates(place, at))):
-            passage = self.passages.words[p]
-            reach = len(passage)
-            text = place[max(at[row], first - reach):min(at[row + 1], first + 2 * STEP + reach)]
+        for row, middle, p in self.candidates(place, at):
+            reach = len(self.lists[p])
+            text = place[max(at[row], middle - reach - STEP // 2):min(at[row + 1], middle + reach + STEP + STEP // 2)]
             present = set(text.tolist())
-            if sum(word in present for word in self.lists[p]) < PARAPHRASED * reach:
+            if sum(word in present for word in self.lists[p]) < self.least[p]:
                 continue
-            share = common_subsequence(passage, text) / reach
+            share = common_subsequence(self.passages.words[p], text) / reach
             if share > best.get((row, p), 0) and (share >= COPIED or share >= PARAPHRASED and contains(text, self.passages.answers[p])):
                 best[row, p] = share
         return [r for r, _ in best], [p for _, p in best], list(best.values())
@@ -204,8 +182,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         passages = Passages.of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow())
         if not len(passages.words):
             continue
-        weights = _word_weights(docs, passages)
-        search = spark.sparkContext.broadcast(Search(passages, weights, _latent_space(spark, passages, weights, DIMENSIONS)))
+        search = spark.sparkContext.broadcast(Search(passages, _document_counts(docs, passages)))
 
         def run(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
