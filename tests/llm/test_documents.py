@@ -60,6 +60,14 @@ def test_every_copy_is_found_in_a_large_benchmark(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(i, i, 1.0) for i, _ in items]
 
 
+def test_long_passages(spark):
+    rng = random.Random(5)
+    items = [(i, " ".join(prose(rng, 150 * i))) for i in range(1, 9)]
+    docs = [(i, " ".join(prose(rng, 300) + [text] + prose(rng, 300))) for i, text in items]
+    found = leaked_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
+
+
 def test_quality_ranks_prose_above_junk(spark):
     rng = random.Random(3)
     text = lambda i: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) + ("###" if i % 4 == 0 else "") for _ in range(40)) + "."
