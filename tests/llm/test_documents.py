@@ -68,6 +68,19 @@ def test_long_passages(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
 
 
+def test_paraphrases_with_changes_at_every_place(spark):
+    rng = random.Random(6)
+    passage, docs = prose(rng, 40), []
+    for at in range(40):  # a third of the words in a row, then every third word
+        for changed in ({(at + i) % 40 for i in range(13)}, {(at + 3 * i) % 40 for i in range(13)}):
+            text = [f"new{i}" if i in changed else word for i, word in enumerate(passage)]
+            docs.append((len(docs), " ".join(prose(rng, 100) + text + prose(rng, 100))))
+    unrelated = [(1000 + i, " ".join(prose(rng, 240))) for i in range(100)]
+    found = leaked_passages(spark.createDataFrame(docs + unrelated, "doc_id long, text string"),
+                            spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [d for d, _ in docs]
+
+
 def test_quality_ranks_prose_above_junk(spark):
     rng = random.Random(3)
     text = lambda i: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) + ("###" if i % 4 == 0 else "") for _ in range(40)) + "."

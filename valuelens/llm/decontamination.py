@@ -5,7 +5,8 @@
    rarer words must stand close together there.  An index of those words proposes the places to look at.  It
    leaves out no copy, however many or long the passages are.
 3. The longest common subsequence of passage and surrounding text decides.  Where it covers only part of the
-   passage, as in a paraphrase, the passage's answer must also stand there word for word.
+   passage, as in a paraphrase, the passage's answer must also stand there word for word or, if none is given,
+   enough of the passage's rarest words, at any place.
 
 Words compare without case and without the punctuation at their end.
 """
@@ -29,7 +30,6 @@ PASSAGES_AT_ONCE = 4096
 HITS_AT_ONCE = 1 << 21
 STEP = 16  # words; places closer than this are looked at together
 COPIED, PARAPHRASED = 0.75, 0.55
-ANSWER_WORDS = 5
 
 _END = np.zeros(256, dtype=bool)
 _END[[ord(c) for c in ".,;:!?\"')"]] = True
@@ -44,7 +44,7 @@ def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Passages:
-    """A block of benchmark passages: ids, words as places in their common vocabulary, and answers."""
+    """A block of benchmark passages: ids, words as places in their common vocabulary, and answers (empty if not given)."""
     ids: np.ndarray
     vocabulary: np.ndarray
     words: list[np.ndarray]
@@ -56,12 +56,12 @@ class Passages:
         vocabulary = distinct(hashes)
         found = np.searchsorted(vocabulary, hashes)
         words = [found[a:b] for a, b in zip(at[:-1], at[1:])]
-        answers = [w[-ANSWER_WORDS:] for w in words]
+        answers = [found[:0]] * len(words)
         if "answer" in table.column_names:
             own, at = plain_words(table["answer"])
             places = np.minimum(np.searchsorted(vocabulary, own), max(len(vocabulary) - 1, 0))
             places = np.where(vocabulary[places] == own, places, -2) if len(vocabulary) else places
-            answers = [places[a:b] if b > a else w for a, b, w in zip(at[:-1], at[1:], answers)]
+            answers = [places[a:b] for a, b in zip(at[:-1], at[1:])]
         return cls(table["item_id"].to_numpy(), vocabulary, words, answers)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
@@ -116,9 +116,11 @@ class Search:
         self.least = np.ceil(PARAPHRASED * self.length - 1e-9).astype(np.int64)
         #: So many of its indexed words must stand close together.  More need more common words in the index.
         self.hits = 1 + self.length // 8
+        self.rarest: list[set[int]] = []
         word, passage = [], []
         for p, words in enumerate(passages.words):
             rare_first = words[np.argsort(documents_with[words], kind="stable")]
+            self.rarest.append(set(rare_first[:-(-len(words) // 2)].tolist()))
             word.append(distinct(rare_first[:self.length[p] - self.least[p] + self.hits[p]]))
             passage.append(np.full(len(word[-1]), p, dtype=np.int16 if len(self.lists) < 1 << 15 else np.int64))
         word, passage = np.concatenate(word), np.concatenate(passage)
@@ -150,6 +152,11 @@ class Search:
             found = np.stack((row, (word[first] + word[last]) // 2 // STEP * STEP, passage[first]), axis=1)
             yield from found[np.diff(found, axis=0, prepend=-1).any(axis=1)].tolist()
 
+    def answered(self, text: np.ndarray, present: set[int], p: int) -> bool:
+        if len(self.passages.answers[p]):
+            return contains(text, self.passages.answers[p])
+        return 3 * len(self.rarest[p] & present) >= len(self.rarest[p])
+
     def leaks(self, column: pa.Array) -> tuple[list[int], list[int], list[float]]:
         """(row, passage, share of the passage found) of each passage that a text holds."""
         hashes, at = plain_words(column)
@@ -162,7 +169,7 @@ class Search:
             if sum(word in present for word in self.lists[p]) < self.least[p]:
                 continue
             share = common_subsequence(self.passages.words[p], text) / reach
-            if share > best.get((row, p), 0) and (share >= COPIED or share >= PARAPHRASED and contains(text, self.passages.answers[p])):
+            if share > best.get((row, p), 0) and (share >= COPIED or share >= PARAPHRASED and self.answered(text, present, p)):
                 best[row, p] = share
         return [r for r, _ in best], [p for _, p in best], list(best.values())
 
@@ -170,8 +177,8 @@ class Search:
 def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share) for each benchmark passage that a document holds.
 
-    ``benchmark`` (item_id, text) may carry a column ``answer``; without one, a passage's last words count as its
-    answer.  Passages without words and texts without words match nothing.  Repeated rows give repeated results.
+    ``benchmark`` (item_id, text) may carry a column ``answer``; without one, a third of the
+    rarer half of a paraphrased passage's words must be there.  Passages without words and texts without words match nothing.  Repeated rows give repeated results.
     """
     spark, docs = documents.sparkSession, documents.select("doc_id", "text")
     columns = [c for c in ("item_id", "text", "answer") if c in benchmark.columns]
