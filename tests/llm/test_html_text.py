@@ -18,6 +18,16 @@ def test_no_article_element():
     assert main_text(page) == "Title " + " ".join(["Some words, and others, in a row."] * 3)
 
 
+def test_labels_of_wrappers():
+    text = "Some words, and others, in a row."
+    for label in ("content no-sidebar", "has-sidebar", "widget", "comments-off", "content-sidebar-wrap"):
+        for tag in ("article", "div"):
+            page = f'<nav>Menu</nav><div class="{label}"><{tag}><p>{text}</p></{tag}><div class="sidebar-left"><p>Other things.</p></div></div>'
+            assert main_text(page) == text
+    assert main_text(f"<form id=page><main><p>{text}</p></main></form><footer><p>End</p></footer>") == text
+    assert main_text(f"<div><p>{text}</p></div><div id=comments><p>{text * 9}</p></div>") == text
+
+
 def test_broken_and_odd_markup():
     assert main_text("") == "" == main_text("<html><body></body>") == main_text("<nav>a</nav>")
     assert main_text("plain text, no tags &am") == "plain text, no tags &am"

@@ -31,48 +31,78 @@ BLOCK = frozenset("address article aside blockquote body center dd details dialo
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
 HOLDS = frozenset("ul ol menu dl table tbody thead tfoot".split())
-# elements and labels (words of class, id and role) that never belong to the article
+# elements and labels (names in class, id and role) that don't belong to the article
 ASIDE = frozenset("nav footer aside form button select dialog menu head object audio video canvas search".split())
 ASIDE_LABELS = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
                          "cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo promoted "
                          "related replies reply respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# words that such names are combined with ("site-nav", "related-posts"); any other word ("no-sidebar") makes it another name
+BESIDE_LABELS = frozenset("area articles aside bar block body bottom box button buttons container content feed floating form global group header icons "
+                          "inline inner item items left links list local main message mobile module outer page panel policy popular post posts primary reader "
+                          "right secondary section signup site slot sticky stories thread top unit user wrap wrapper".split())
+REPLIES = frozenset("comment comments disqus replies reply respond".split())
 ROOTS = frozenset(("article", "main"))
 SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "items", "aside", "article", "score", "length", "linked")
-
-    def __init__(self, tag: str, parent: Element | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    __slots__ = ("tag", "parent", "items", "aside", "article", "hidden", "wrapper", "letters", "score", "length", "linked")
+
+    def __init__(self, tag: str, parent: Element | None, labels: frozenset[str] = frozenset()):
+        self.tag, self.parent = tag, parent
+        # an article's own header carries its title
+        self.aside = bool(labels) or tag in ASIDE or tag == "header" and not (parent and parent.article)
+        self.hidden = self.aside or parent is not None and parent.hidden
+        #: Whether it may hold the article, whatever its labels say.
+        self.wrapper = (parent is None or parent.wrapper) and REPLIES.isdisjoint(labels) and (tag == "form" or tag not in ASIDE and tag != "header")
+        self.letters = 0
         self.article = tag in ROOTS or parent is not None and parent.article
         self.items: list[Element | str] = []
         self.score = 0.0
         self.length = self.linked = 0
 
 
-def _is_aside(tag: str, attributes: str, open_: Element) -> bool:
-    if open_.aside or tag in ASIDE:
-        return True
-    if tag == "header":
-        return not open_.article  # an article's own header carries its title
+def _aside_labels(tag: str, attributes: str) -> frozenset[str]:
+    """The words in an element's labels that set it apart from the article."""
     if not attributes or tag in ("html", "body", *ROOTS) and "comment" not in attributes.lower():
-        return False
-    labels = " ".join("".join(m) for m in LABELS.findall(attributes))
-    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", labels).lower())
-    return not ASIDE_LABELS.isdisjoint(words)
+        return frozenset()
+    found: set[str] = set()
+    for name in " ".join("".join(m) for m in LABELS.findall(attributes)).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words <= ASIDE_LABELS | BESIDE_LABELS:
+            found |= words & ASIDE_LABELS
+    return frozenset(found)
+
+
+def _keep_article(elements: list[Element]) -> None:
+    """An element set aside stays if it wraps the only article or nearly all text of the page."""
+    for element in reversed(elements[1:]):
+        if not element.aside:
+            element.parent.letters += element.letters
+    articles = [e for e in elements if e.tag in ROOTS and e.wrapper and e.letters]
+    if any(not e.hidden for e in articles):
+        return
+    for group, times in (articles, 1), ([e for e in elements if e.wrapper], 4):
+        most = max(group, key=lambda e: e.letters, default=elements[0])
+        if most.letters > times * elements[0].letters:
+            while most:
+                most.aside, most = False, most.parent
+            return
 
 
 def parse(html: str) -> Element:
     """A tree that is forgiving about tags left open or closed twice."""
-    root = at = Element("html", None, False)
+    root = at = Element("html", None)
+    elements = [root]
     place = 0
     while True:
         mark = MARKUP.search(html, place)
         text = html[place:mark.start() if mark else len(html)]
         if text:
             at.items.append(unescape(text))
+            at.letters += len(text.strip()) * (at.tag != "a")
         if mark is None:
+            _keep_article(elements)
             return root
         place = mark.end()
         closing, tag, attributes = mark.group(1, 2, 3) if mark.group(2) else mark.group(4, 5, 6)
@@ -105,7 +135,8 @@ def parse(html: str) -> Element:
                 open_ = open_.parent
             if open_ and open_.tag in CLOSES[tag]:
                 at = open_.parent if tag != "tr" or open_.tag == "tr" else open_.parent.parent or open_.parent
-        child = Element(tag, at, _is_aside(tag, attributes, at))
+        child = Element(tag, at, _aside_labels(tag, attributes))
+        elements.append(child)
         at.items.append(child)
         at = child
 
