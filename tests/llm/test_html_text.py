@@ -28,6 +28,14 @@ def test_labels_of_wrappers():
     assert main_text(f"<div><p>{text}</p></div><div id=comments><p>{text * 9}</p></div>") == text
 
 
+def test_short_sections_without_article_element():
+    long = "<p>Some words, and others, in a row, one, two, three.</p>" * 9
+    rest = "<section><p>Short end.</p></section><ul><li>One</li><li>Two</li></ul><blockquote>Quoted.</blockquote>Bare <b>text</b>."
+    links = "<div><ul><li><a href=1>Other page</a></li><li><a href=2>And another</a></li></ul></div>"
+    text = main_text(f"<body><div><h1><a href=0>Title</a></h1><section>{long}</section>{rest}{links}</div></body>")
+    assert text.startswith("Title Some words") and text.endswith("three. Short end. One Two Quoted. Bare text.")
+
+
 def test_broken_and_odd_markup():
     assert main_text("") == "" == main_text("<html><body></body>") == main_text("<nav>a</nav>")
     assert main_text("plain text, no tags &am") == "plain text, no tags &am"

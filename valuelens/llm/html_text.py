@@ -1,8 +1,8 @@
 """Main text of web pages by tree scoring.
 
 Every paragraph passes points for its length and commas to the elements around it, fewer the further away.
-Points are discounted by the share of text inside links.  The best container is kept with those of its siblings
-that score well, or the whole article or main element around it.
+Points are discounted by the share of text inside links.  The best container is kept with all
+around it in the same element that isn't mostly links, or the whole article or main element around it.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ BESIDE_LABELS = frozenset("area articles aside bar block body bottom box button
                           "right secondary section signup site slot sticky stories thread top unit user wrap wrapper".split())
 REPLIES = frozenset("comment comments disqus replies reply respond".split())
 ROOTS = frozenset(("article", "main"))
-SIBLING_SHARE = 0.2
+MOSTLY_LINKS = 0.5
 
 
 class Element:
@@ -194,15 +194,12 @@ def main_text(html: str) -> str:
     root = best
     while root and root.tag not in ROOTS:
         root = root.parent
-    if root:
-        kept = [root]
-    elif best.parent is None:
-        kept = [best]
-    else:
-        good = lambda e: e is best or isinstance(e, Element) and not e.aside and (
-            value(e) >= SIBLING_SHARE * value(best) or re.fullmatch("h[1-6]|p", e.tag) is not None)
-        kept = [e for e in best.parent.items if good(e)]
-    return " ".join(text for element in kept for _, text, _ in blocks(element))
+    if root is None:
+        root = best.parent or best
+        for element in root.items:
+            if isinstance(element, Element) and element is not best and not re.fullmatch("h[1-6]", element.tag):
+                element.aside |= element.linked > MOSTLY_LINKS * element.length
+    return " ".join(text for _, text, _ in blocks(root))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
