@@ -1,11 +1,12 @@
 import hashlib
 import os
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from valuelens.llm.tokens import VOCABULARY_FILE, token_digests, vocabulary, vocabulary_file
+from valuelens.llm.tokens import VOCABULARY_FILE, TokenTexts, Vocabulary, cached, token_digests, vocabulary_file
 
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 # invented texts with odd white space, control strings, other scripts and long runs
@@ -14,11 +15,12 @@ ODD = ["", " ", "\n\n  x", "it's we'll  done\t\t", "a<|endoftext|>b<|endoftext|>
 
 
 def check(text):
-    words = vocabulary(vocabulary_file())
+    content = vocabulary_file()
+    words = cached(Vocabulary, content)
     ids = LIBRARY.encode(text, add_special_tokens=False).ids
     packed = words.encode(text)
     assert packed == b"".join(i.to_bytes(4, "little") for i in ids), text
-    assert words.decode(packed).decode() == text
+    assert cached(TokenTexts, content).decode(np.frombuffer(packed, "<u4")).decode() == text
 
 
 def test_odd_texts_equal_the_merge_rules():

@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.llm.tables import read
+from valuelens.llm.words import slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies cut a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Encoded pieces and pairs that a worker remembers.
-REMEMBERED = 1 << 20
+#: Encoded pieces and pairs that a worker remembers, and the longest piece that it does.
+REMEMBERED, REMEMBERED_LETTERS = 1 << 16, 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -39,6 +40,36 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class TokenBytes:
+    """The bytes of all tokens in one block, found by offsets."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.offsets = np.zeros(len(tokens) + 1, dtype=np.int64)
+        self.offsets[1:] = np.cumsum([len(t) for t in tokens])
+        self.block = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        starts = self.offsets[ids]
+        lengths = self.offsets[ids.astype(np.int64) + 1] - starts
+        ends = np.cumsum(lengths)
+        return self.block[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+
+
+def plain_tokens(spec: dict) -> dict[bytes, int]:
+    """Ids of the ordinary tokens of a vocabulary file, by their bytes."""
+    letters = byte_letters()
+    return {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
+
+
+class TokenTexts(TokenBytes):
+    """Texts of token ids of one vocabulary file."""
+
+    def __init__(self, content: bytes):
+        spec = json.loads(content)
+        known = {i: t for t, i in plain_tokens(spec).items()} | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        super().__init__([known.get(i, b"") for i in range(max(known) + 1)])
+
+
 class Vocabulary:
     """Token bytes, merge ranks and lookups of one vocabulary file."""
 
@@ -46,9 +77,9 @@ class Vocabulary:
         spec = json.loads(content)
         letters = byte_letters()
         plain = lambda token: bytes(letters[c] for c in token)
-        ids = {plain(t): i for t, i in spec["model"]["vocab"].items()}
+        ids = plain_tokens(spec)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.token_bytes = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.token_bytes = {i: t for t, i in ids.items()}
         self.ranks = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = map(plain, pair.split(" ") if isinstance(pair, str) else pair)
@@ -60,10 +91,6 @@ class Vocabulary:
         for t, i in ids.items():
             self.automaton.add_word(t.decode("latin-1"), (len(t), i))
         self.automaton.make_automaton()
-        size = max(self.token_bytes) + 1
-        self.offsets = np.zeros(size + 1, dtype=np.int64)
-        self.offsets[1:] = np.cumsum([len(self.token_bytes.get(i, b"")) for i in range(size)])
-        self.blob = np.frombuffer(b"".join(self.token_bytes.get(i, b"") for i in range(size)), dtype=np.uint8)
         self.compatible = lru_cache(REMEMBERED)(self._compatible)
         self.pieces: dict[str, bytes] = {}
         marks = sorted(self.special, key=len, reverse=True)
@@ -114,26 +141,24 @@ class Vocabulary:
 
     def _encode_plain(self, text: str) -> bytes:
         pieces = PIECES.findall(text)
-        new = set(pieces).difference(self.pieces)
-        if len(self.pieces) + len(new) > REMEMBERED:
-            self.pieces.clear()
-            new = set(pieces)
-        for piece in new:
-            ids = self.encode_piece(piece)
-            self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.pieces.__getitem__, pieces))
-
-    def decode(self, packed: bytes) -> bytes:
-        ids = np.frombuffer(packed, dtype="<u4")
-        starts, lengths = self.offsets[ids], self.offsets[ids + np.uint32(1)] - self.offsets[ids]
-        ends = np.cumsum(lengths)
-        source = np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
-        return self.blob[source].tobytes()
+        packed = []
+        for piece in pieces:
+            found = self.pieces.get(piece)
+            if found is None:
+                ids = self.encode_piece(piece)
+                found = struct.pack(f"<{len(ids)}I", *ids)
+                if len(piece) <= REMEMBERED_LETTERS:
+                    if len(self.pieces) == REMEMBERED:
+                        self.pieces.clear()
+                    self.pieces[piece] = found
+            packed.append(found)
+        return b"".join(packed)
 
 
 @lru_cache(2)
-def vocabulary(content: bytes) -> Vocabulary:
-    return Vocabulary(content)
+def cached(kind: type, content: bytes):
+    """``kind`` made from a file's content, once for each worker process."""
+    return kind(content)
 
 
 def vocabulary_file(folder: str | None = None, name: str = VOCABULARY_FILE) -> bytes:
@@ -150,8 +175,8 @@ def encode(documents: DataFrame, content: bytes) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(shared.value)
-        for batch in batches:
+        words = cached(Vocabulary, shared.value)
+        for batch in slices(batches):
             ids = [words.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -163,9 +188,9 @@ def decode(encoded: DataFrame, content: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(shared.value)
+        tokens = cached(TokenTexts, shared.value)
         for batch in batches:
-            texts = [words.decode(i.as_py() or b"").decode("utf-8", "replace") for i in batch.column(1)]
+            texts = [tokens.decode(np.frombuffer(i.as_py() or b"", dtype="<u4")).decode("utf-8", "replace") for i in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["doc_id", "ids", "text"])
 
