@@ -16,7 +16,7 @@ ODD = ["", " ", "\n\n  x", "▁▁ a▁b", "a</s>b<s><unk><0x0A>", "\x00\x1f", "
 
 
 def check(text):
-    ids, ends = cached(PieceModel, CONTENT).encode(text)
+    ids, ends = cached(PieceModel, CONTENT).encode([text])[0]
     assert ids.tolist() == LIBRARY.encode(text, add_eos=True), text
     assert cached(PieceTexts, CONTENT).decode(ids) == LIBRARY.decode(ids.tolist()), text
     assert len(ends) == len(ids) and ends[-1] == len(text.encode()) and (ends[1:] >= ends[:-1]).all()
@@ -35,7 +35,7 @@ def test_any_text_equals_the_library(text):
 
 def test_spans_hold_the_text_of_their_piece():
     text = "The naïve  user, 東京 ok."
-    ids, ends = cached(PieceModel, CONTENT).encode(text)
+    ids, ends = cached(PieceModel, CONTENT).encode([text])[0]
     data, start = text.encode(), 0
     for i, end in zip(ids.tolist(), ends.tolist()):
         if not LIBRARY.is_byte(i) and not LIBRARY.is_control(i):

@@ -8,12 +8,14 @@ each piece through an offset table.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -26,8 +28,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 BPE = 2
-#: Merged words that a worker remembers, and the longest one that it does.
-REMEMBERED, REMEMBERED_LETTERS = 1 << 16, 40
+#: Merged words that a worker remembers, about, and the longest word that is merged beside others and remembered.
+REMEMBERED, SHORT = 1 << 18, 40
 
 
 class CharacterMap:
@@ -81,9 +83,16 @@ class PieceModel:
         self.of_byte = [i for i, kind in enumerate(kinds) if kind == BYTE]
         self.sizes = np.array([len(p.piece.encode()) if p.type == NORMAL else p.type == BYTE for p in spec.pieces], dtype=np.int64)
         # merges can't join the end of a word with the space after it unless a piece holds both
-        across = any(regex.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.words = regex.compile(".+" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+", regex.DOTALL)
-        self.known: dict[str, list[int]] = {}
+        across = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
+        self.words = re.compile(".+" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        self.known: dict[str, bytes] = {}
+        splits = sorted((self.ids[piece[:i]] << 32 | self.ids[piece[i:]], whole) for piece, whole in self.ids.items()
+                        for i in range(1, len(piece)) if piece[:i] in self.ids and piece[i:] in self.ids)
+        self.pairs, self.wholes = np.array(splits, dtype=np.int64).reshape(-1, 2).T.copy()
+        self.of_letter = np.arange(len(spec.pieces), len(spec.pieces) + 0x110000)  # unknown letters count on from the pieces
+        letters = [piece for piece in self.ids if len(piece) == 1]
+        self.of_letter[[ord(c) for c in letters]] = [self.ids[c] for c in letters]
+        self.rank = np.unique(self.cost, return_inverse=True)[1]
 
     def normalised(self, text: str) -> tuple[str, np.ndarray]:
         """The normal form, and for each of its bytes and for its end the place in the original's bytes."""
@@ -128,21 +137,46 @@ class PieceModel:
         return [i for part in parts if part is not None
                 for i in ([ids[part]] if part in ids else [self.of_byte[b] for b in part.encode()])]
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids with the end mark last, and the original byte at which each piece ends (and the next starts)."""
-        form, source = self.normalised(text)
-        ids = []
-        for word in self.words.findall(form):
-            found = self.known.get(word)
-            if found is None:
-                found = self.merged(word)
-                if len(word) <= REMEMBERED_LETTERS:
-                    if len(self.known) == REMEMBERED:
-                        self.known.clear()
-                    self.known[word] = found
-            ids += found
-        ids = np.array([*ids, self.end], dtype=np.int32)
-        return ids, source[np.cumsum(self.sizes[ids])]
+    def merged_together(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The same for many words of one length: each round joins one pair in every word that still has one."""
+        unknown = len(self.cost)
+        rows = self.of_letter[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)].reshape(len(words), -1)
+        left = np.arange(len(words))
+        while len(left):
+            pairs = rows[:, :-1] << 32 | rows[:, 1:]
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            whole = np.where(self.pairs[at] == pairs, self.wholes[at], -1)
+            rank = np.where(whole >= 0, self.rank[whole], unknown)
+            joined = (whole >= 0).any(axis=1)
+            done = rows[~joined]
+            packed, size = done.astype(np.int32).tobytes(), 4 * rows.shape[1]
+            found = [packed[i:i + size] for i in range(0, len(packed), size)]
+            for i in np.flatnonzero((done >= unknown).any(axis=1)):
+                spelt = [b for c in done[i].tolist() for b in ([c] if c < unknown else [self.of_byte[b] for b in chr(c - unknown).encode()])]
+                found[i] = np.array(spelt, dtype=np.int32).tobytes()
+            yield from zip(map(words.__getitem__, left[~joined].tolist()), found)
+            rows, left, whole, place = rows[joined], left[joined], whole[joined], rank[joined].argmin(axis=1) if rows.shape[1] > 1 else left[:0]
+            every = np.arange(len(left))
+            rows[every, place] = whole[every, place]
+            rows = np.take_along_axis(rows, (columns := np.arange(rows.shape[1] - 1)) + (columns > place[:, None]), axis=1)
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per text its piece ids, the end mark last, and the original byte at which each piece ends (and the next starts)."""
+        forms = [self.normalised(text) for text in texts]
+        words = [self.words.findall(form) for form, _ in forms]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = defaultdict(list)
+        for word in set(chain.from_iterable(words)).difference(self.known):
+            new[len(word)].append(word)
+        for size, some in new.items():
+            self.known.update(self.merged_together(some) if size <= SHORT else
+                              ((word, np.array(self.merged(word), dtype=np.int32).tobytes()) for word in some))
+        end = np.int32(self.end).tobytes()
+        ids = [np.frombuffer(b"".join([*map(self.known.__getitem__, of_text), end]), dtype=np.int32) for of_text in words]
+        for word in chain.from_iterable(some for size, some in new.items() if size > SHORT):
+            del self.known[word]
+        return [(i, source[np.cumsum(self.sizes[i])]) for i, (_, source) in zip(ids, forms)]
 
 
 class PieceTexts:
@@ -176,7 +210,7 @@ def encode(documents: DataFrame, content: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = cached(PieceModel, shared.value)
         for batch in slices(batches):
-            found = [model.encode(t.as_py() or "") for t in batch.column(1)]
+            found = model.encode([t or "" for t in batch.column(1).to_pylist()])
             starts = pa.array(np.cumsum([0, *(len(ids) for ids, _ in found)]), pa.int32())
             lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(part), kind))
                      for part, kind in zip(zip(*found), (pa.int32(), pa.int64()))]

@@ -30,7 +30,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Encoded pieces and pairs that a worker remembers, and the longest piece that it does.
-REMEMBERED, REMEMBERED_LETTERS = 1 << 16, 40
+REMEMBERED, REMEMBERED_LETTERS = 1 << 18, 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -84,6 +84,10 @@ class Vocabulary:
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = map(plain, pair.split(" ") if isinstance(pair, str) else pair)
             self.ranks[ids[left], ids[right]] = (rank, ids[left + right])
+        # the rule that makes each token, and its two parts
+        self.made = dict.fromkeys(self.token_bytes, (-1, -1, -1)) | {whole: (rank, *pair) for pair, (rank, whole) in self.ranks.items()}
+        if not all(self._compatible(a, b, rank) for rank, a, b in self.made.values() if rank >= 0):
+            raise ValueError("the merge rules don't lead to all tokens of this vocabulary")
         self.of_byte = [ids[bytes([b])] for b in range(256)]
         starts = lambda t: ((n, ids[t[:n]]) for n in range(len(t) - 1, 0, -1) if t[:n] in ids)
         self.shorter = {i: next(starts(t), None) for t, i in ids.items()}  # the next shorter token with the same start
@@ -96,18 +100,26 @@ class Vocabulary:
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
 
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether the merge rules leave the two tokens as they are when one follows the other."""
-        if (left, right) in self.ranks:
-            return False
-        parts = [self.of_byte[b] for b in self.token_bytes[left] + self.token_bytes[right]]
-        while len(parts) > 1:
-            none = (len(self.ranks), -1)
-            rank, at = min((self.ranks.get(pair, none)[0], k) for k, pair in enumerate(zip(parts, parts[1:])))
-            if rank == none[0]:
-                break
-            parts[at:at + 2] = [self.ranks[parts[at], parts[at + 1]][1]]
-        return parts == [left, right]
+    def _compatible(self, left: int, right: int, before: int = 1 << 40) -> bool:
+        """Whether the merge rules leave the two tokens side by side (until the rule ``before``).
+
+        While the tokens are put together, the last part of the left one and the first part of the right one change.
+        They would be merged if a rule for both comes up while both are there.  Of equal merges the left one goes first.
+        """
+        last, last_end = left, before
+        while True:
+            first, first_end = right, before
+            while True:
+                rule = self.ranks.get((last, first))
+                if rule and rule[0] < last_end and rule[0] <= first_end and rule[0] != before \
+                        and self.made[last][0] <= first_end and self.made[first][0] < last_end:
+                    return False
+                first_end, first, _ = self.made[first]
+                if first < 0:
+                    break
+            last_end, _, last = self.made[last]
+            if last < 0:
+                return True
 
     def encode_piece(self, piece: str) -> list[int]:
         text = piece.encode().decode("latin-1")
