@@ -23,6 +23,7 @@ FEATURES = ("log_words", "log_word_bytes", "symbol_ends", "lone_symbols", "capit
 #: Labelled documents that a fit looks at, at most; a random sample of this size fixes twelve weights well.
 TRAINING_ROWS = 50_000
 PAIRS = 200_000
+SAMPLE_STEPS = 1 << 30
 FOLDS, HELD_OUT = 3, 1
 
 _KIND = np.zeros((256, 4), dtype=np.int64)  # capital, symbol, digit, letter
@@ -74,13 +75,17 @@ class QualityModel:
 
 
 def fit_pairs(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge: float = 1e-3, seed: int = 3) -> QualityModel:
-    """Weights that rank good documents above poor ones, by Newton steps on the pairwise logistic loss."""
+    """Weights that rank good documents above poor ones, by Newton steps on the pairwise logistic loss.
+
+    Without documents of both kinds nothing can be learnt, and the model scores every document 0.5.
+    """
+    if good.all() or not good.any():
+        nothing = np.zeros(len(FEATURES))
+        return QualityModel(nothing, nothing + 1, nothing, 0.0)
     mean, scale = features.mean(axis=0), features.std(axis=0)
     scale = np.where(scale > 1e-9, scale, 1.0)
     x = np.clip((features - mean) / scale, -8, 8)
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        raise ValueError("both good and poor labelled documents are needed")
     rng = np.random.default_rng(seed)
     gap = x[rng.choice(better, pairs)] - x[rng.choice(worse, pairs)]
     weights = np.zeros(x.shape[1])
@@ -111,13 +116,17 @@ def fold() -> F.Column:
 
 
 def train(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on a random sample of at most about ``training_rows`` labelled documents outside the held-out fold.
+    """Fit on about ``training_rows`` labelled documents outside the held-out fold, or all if there are fewer.
 
+    A hash of the id picks them, so that a task that runs again finds the same ones, and only their texts leave the scan.
     ``labels`` (doc_id, quality) may repeat or lack values: a document counts as good if any label says so.
     """
-    known = labels.where("doc_id is not null and quality is not null").where(fold() != HELD_OUT).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = known.sample(fraction=min(1.0, training_rows / max(1, known.count())), seed=1)
-    rows = with_features(documents.join(known.select("doc_id"), "doc_id", "left_semi")).join(known, "doc_id").select("features", "quality").toArrow()
+    known = labels.where("doc_id is not null and quality is not null").where(fold() != HELD_OUT).select("doc_id", "quality")
+    share = min(1.0, training_rows / max(1, known.select("doc_id").distinct().count()))
+    picked = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_STEPS)) < int(share * SAMPLE_STEPS))
+              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    picked = F.broadcast(picked)  # about training_rows rows at most
+    rows = with_features(documents.join(picked.select("doc_id"), "doc_id", "left_semi")).join(picked, "doc_id").select("features", "quality").toArrow()
     features = np.array(rows["features"].to_pylist(), dtype=np.float64).reshape(-1, len(FEATURES))
     return fit_pairs(features, rows["quality"].to_numpy() == 1)
 
