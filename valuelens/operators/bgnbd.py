@@ -20,6 +20,7 @@ Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,6 +35,7 @@ from valuelens.session import checkpoint_dir
 DEFAULT_BGNBD = {"r": 0.243, "alpha": 4.414, "a": 0.793, "b": 2.426}
 BGNBD_NAMES = ["r", "alpha", "a", "b"]
 GG_NAMES = ["p", "q", "v"]
+DEFAULT_GAMMA_GAMMA = {"p": 6.25, "q": 3.74, "v": 15.44}
 
 
 # A fit that doesn't converge is tried again with ten times the penalty, so many times at most.
@@ -55,10 +57,10 @@ class FitResult:
         return -2.0 * self.log_likelihood + 2.0 * len(self.params)
 
 
-def compress_counts(inputs: DataFrame) -> DataFrame:
+def compress_counts(inputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct (x, t_x, T) with counts, checkpointed for the many passes."""
     checkpoint_dir(inputs.sparkSession)
-    stats = inputs.groupBy(F.col("frequency").cast("double").alias("x"),
+    stats = inputs.groupBy(*by, F.col("frequency").cast("double").alias("x"),
                            F.col("recency_days").cast("double").alias("t_x"),
                            F.col("t_days").cast("double").alias("T")) \
         .agg(F.count(F.lit(1)).cast("double").alias("n"))
@@ -75,37 +77,38 @@ def _sized(stats: DataFrame) -> DataFrame:
     return stats.coalesce(parts).checkpoint(eager=True) if parts < stats.rdd.getNumPartitions() else stats
 
 
-def compress_spend(inputs: DataFrame) -> DataFrame:
+def compress_spend(inputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     checkpoint_dir(inputs.sparkSession)
     rep = inputs.where((F.col("frequency") > 0) & (F.col("monetary_avg") > 0))
-    stats = rep.groupBy(F.col("frequency").cast("double").alias("x"), F.col("monetary_avg").alias("m")) \
+    stats = rep.groupBy(*by, F.col("frequency").cast("double").alias("x"), F.col("monetary_avg").alias("m")) \
         .agg(F.count(F.lit(1)).cast("double").alias("n"))
     return _sized(stats.checkpoint(eager=True))
 
 
-def _batched_sums(stats: DataFrame, points: np.ndarray, loglik) -> np.ndarray:
-    """Sum of n * ll(point) for every point, one job."""
-    pts = [list(map(float, p)) for p in points]
+def _batched_sums(stats: DataFrame, by: str | None, points: dict, loglik) -> dict:
+    """Sum of n * ll(point) for every point of each group of ``by``, one job."""
+    places = [(k, list(map(float, p))) for k, some in points.items() for p in some]
 
     def run(batches):
-        acc = np.zeros(len(pts))
+        acc = np.zeros(len(places))
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            n = pdf["n"].to_numpy()
-            cols = {c: pdf[c].to_numpy() for c in pdf.columns if c != "n"}
-            for k, p in enumerate(pts):
-                with np.errstate(all="ignore"):
-                    ll = loglik(p, cols)
-                acc[k] += float(np.sum(n * ll))
-        yield pd.DataFrame({"k": np.arange(len(pts), dtype=np.int64), "s": acc})
+            for k, rows in pdf.groupby(by) if by else ((0, pdf),):
+                n = rows["n"].to_numpy()
+                cols = {c: rows[c].to_numpy() for c in rows.columns if c not in ("n", by)}
+                for i, (of, p) in enumerate(places):
+                    if of == k:
+                        with np.errstate(all="ignore"):
+                            acc[i] += float(np.sum(n * loglik(p, cols)))
+        yield pd.DataFrame({"k": np.arange(len(places), dtype=np.int64), "s": acc})
 
     # one partial sum per task and point comes back: bounded by tasks x points
     rows = stats.mapInPandas(run, "k long, s double").collect()
-    out = np.zeros(len(pts))
+    out = np.zeros(len(places))
     for r in rows:
         out[r["k"]] += r["s"]
-    return out
+    return {k: out[[i for i, (of, _) in enumerate(places) if of == k]] for k in points}
 
 
 def _bgnbd_ll(p, c):
@@ -118,12 +121,12 @@ def _gg_ll(p, c):
     return special.gamma_gamma_log_likelihood(pp, q, v, c["x"], c["m"])
 
 
-def _bfgs(objective, phi0: np.ndarray, max_iter: int = 100, gtol: float = 1e-6, ftol: float = 1e-12):
-    """Quasi-Newton minimisation with central-difference gradients.  Each
-    iteration is ONE call to ``objective`` (one Spark job): it evaluates
-    every trial step of the line search together with the gradient stencil
-    around each trial point, so the accepted point's gradient is known
-    without another pass."""
+def _bfgs(phi0: np.ndarray, max_iter: int = 100, gtol: float = 1e-6, ftol: float = 1e-12):
+    """Quasi-Newton minimisation with central-difference gradients.  A
+    generator: it yields the points whose values it wants next and is sent
+    them.  Each iteration asks ONCE (one Spark job), for every trial step of
+    the line search together with the gradient stencil around each trial
+    point, so the accepted point's gradient is known without another pass."""
     dim = len(phi0)
     h = 1e-5
     eye = np.eye(dim)
@@ -138,7 +141,7 @@ def _bfgs(objective, phi0: np.ndarray, max_iter: int = 100, gtol: float = 1e-6,
         return f, g
 
     phi = np.asarray(phi0, dtype=np.float64)
-    f0, g = split(objective(stencil(phi)))
+    f0, g = split((yield stencil(phi)))
     H = eye.copy()
     history = [(0, float(f0), float(np.linalg.norm(g)))]
     if not (np.isfinite(f0) and np.all(np.isfinite(g))):
@@ -153,7 +156,7 @@ def _bfgs(objective, phi0: np.ndarray, max_iter: int = 100, gtol: float = 1e-6,
         pts = []
         for s_ in steps:
             pts.extend(stencil(phi + s_ * d))
-        vals = objective(pts)
+        vals = yield pts
         block = 2 * dim + 1
         trials = [split(vals[i * block:(i + 1) * block]) for i in range(len(steps))]
         ok = [i for i, (fv, gv) in enumerate(trials) if np.isfinite(fv) and np.all(np.isfinite(gv))
@@ -182,26 +185,24 @@ def _bfgs(objective, phi0: np.ndarray, max_iter: int = 100, gtol: float = 1e-6,
     return phi, f0, False, max_iter, history
 
 
-def _fit(stats: DataFrame, loglik, names: list[str], penalizer: float, unit_of: tuple[str, str]) -> FitResult:
-    """Maximise the penalised likelihood.  ``unit_of`` names the parameter that is measured in units of the data
-    (time or money) and a column with them: it is fitted and penalised in multiples of that column's mean, so
-    days and weeks, or pounds and pence, give the same model."""
-    name, column = unit_of
-    total, weighted = stats.agg(F.sum("n"), F.sum(F.col("n") * F.col(column))).first()
-    if not total or total <= 0:
-        raise ValueError("no rows to fit")
-    unit = np.array([weighted / total if n == name and weighted > 0 else 1.0 for n in names])
-    x0 = np.ones(len(names))
+def _fit_steps(total: float, unit: np.ndarray, names: list[str], penalizer: float):
+    """Maximise the penalised likelihood.  A generator: it yields parameter
+    sets and is sent their log-likelihoods over all rows."""
     last = None
     for pen in (penalizer * 10.0 ** k for k in range(PENALTY_RETRIES + 1)):
-        def objective(points, pen=pen):
+        steps = _bfgs(np.zeros(len(names)))
+        points = next(steps)
+        while True:
             thetas = np.exp(np.asarray(points))
-            sums = _batched_sums(stats, thetas * unit, loglik)
+            sums = yield thetas * unit
             vals = -sums / total + pen * np.sum(thetas ** 2, axis=1)
-            return np.where(np.isfinite(vals), vals, np.inf)
-        phi, fval, converged, iters, hist = _bfgs(objective, np.log(x0))
+            try:
+                points = steps.send(np.where(np.isfinite(vals), vals, np.inf))
+            except StopIteration as end:
+                phi, _, converged, iters, hist = end.value
+                break
         theta = np.exp(phi) * unit
-        ll = float(_batched_sums(stats, theta[None, :], loglik)[0])
+        ll = float((yield theta[None, :])[0])
         last = FitResult(dict(zip(names, map(float, theta))), ll, pen, converged and math.isfinite(ll), iters,
                          int(total), hist)
         if last.converged:
@@ -209,6 +210,36 @@ def _fit(stats: DataFrame, loglik, names: list[str], penalizer: float, unit_of:
     return last
 
 
+def _fit_each(stats: DataFrame, by: str | None, loglik, names: list[str], penalizer: float,
+              unit_of: tuple[str, str]) -> dict:
+    """Fit the rows of each value of ``by`` on their own, with one job per step for all of them.
+
+    ``unit_of`` names the parameter that is measured in units of the data (time or money) and a column with them: it
+    is fitted and penalised in multiples of that column's mean, so days and weeks, or pounds and pence, give the
+    same model."""
+    name, column = unit_of
+    group = F.col(by) if by else F.lit(0)
+    sizes = stats.groupBy(group.alias("k")).agg(F.sum("n"), F.sum(F.col("n") * F.col(column))).collect()
+    fits = {k: _fit_steps(total, np.array([weighted / total if n == name and weighted > 0 else 1.0 for n in names]), names, penalizer)
+            for k, total, weighted in sizes if total and total > 0}
+    asked, found = {k: next(steps) for k, steps in fits.items()}, {}
+    while asked:
+        for k, sums in _batched_sums(stats, by, asked, loglik).items():
+            try:
+                asked[k] = fits[k].send(sums)
+            except StopIteration as end:
+                found[k] = end.value
+                del asked[k]
+    return found
+
+
+def _fit(stats: DataFrame, loglik, names: list[str], penalizer: float, unit_of: tuple[str, str]) -> FitResult:
+    found = _fit_each(stats, None, loglik, names, penalizer, unit_of)
+    if not found:
+        raise ValueError("no rows to fit")
+    return found[0]
+
+
 def fit_bgnbd(stats: DataFrame, penalizer: float = DEFAULT_PENALIZER) -> FitResult:
     return _fit(stats, _bgnbd_ll, BGNBD_NAMES, penalizer, ("alpha", "T"))
 
@@ -217,6 +248,31 @@ def fit_gamma_gamma(stats: DataFrame, penalizer: float = DEFAULT_PENALIZER) -> F
     return _fit(stats, _gg_ll, GG_NAMES, penalizer, ("v", "m"))
 
 
+def fit_each(inputs: DataFrame, by: str, penalizer: float = DEFAULT_PENALIZER) -> dict:
+    """Both models for each value of ``by``: {value: (count model, spend model)}."""
+    counts = _fit_each(compress_counts(inputs, [by]), by, _bgnbd_ll, BGNBD_NAMES, penalizer, ("alpha", "T"))
+    spend = _fit_each(compress_spend(inputs, [by]), by, _gg_ll, GG_NAMES, penalizer, ("v", "m"))
+    return {k: (counts[k].params, spend[k].params if k in spend else DEFAULT_GAMMA_GAMMA) for k in counts}
+
+
+def forecast_revenue(features: DataFrame, by: str, models: dict, days: float) -> DataFrame:
+    """``features`` with ``predicted``: purchases expected within ``days`` times the expected order value, by the
+    models of the row's ``by``."""
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            params = [{**models[k][0], **models[k][1]} for k in pdf[by]]
+            r, alpha, a, b, p, q, v = (np.array([one[name] for one in params]) for name in (*BGNBD_NAMES, *GG_NAMES))
+            x, m = pdf["frequency"].to_numpy(float), pdf["monetary_avg"].to_numpy(float)
+            orders = special.expected_purchases(r, alpha, a, b, x, pdf["recency_days"].to_numpy(float), pdf["t_days"].to_numpy(float), days)
+            # without a repeat purchase, or with too few for the mean to exist, the customer's own average stands
+            enough = (x > 0) & (p * x + q > 1)
+            value = np.where(enough, p * (v + x * m) / np.where(enough, p * x + q - 1, 1), m)
+            yield pdf.assign(predicted=np.maximum(orders, 0.0) * value)
+    return features.mapInPandas(run, type(features.schema)([*features.schema.fields]).add("predicted", "double"))
+
+
 def params_frame(spark, fit: FitResult, model: str) -> DataFrame:
     """One-row parameter table: parameters (finite, floored at 1e-6),
     log-likelihood, AIC, penalty used, convergence and sample size."""

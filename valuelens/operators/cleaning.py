@@ -8,6 +8,8 @@ scan as pushed predicates where the columns are stored as-is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +42,10 @@ def valid_line_predicate(parsed: DataFrame):
             & parsed["invoice_ts"].isNotNull())
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Valid purchase lines with trimmed text, upper-case stock codes and
-    ``line_total``.  Repeated raw lines stay repeated."""
+    ``line_total``, and the raw columns named in ``also``.  Repeated raw lines
+    stay repeated."""
     parsed = parse_raw_lines(raw)
     kept = parsed.where(valid_line_predicate(parsed))
     return kept.select(
@@ -55,6 +58,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         "customer_id",
         F.trim("country").alias("country"),
         (F.col("quantity") * F.col("unit_price")).alias("line_total"),
+        *also,
     )
 
 

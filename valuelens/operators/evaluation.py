@@ -107,6 +107,20 @@ def gini(ev: DataFrame) -> DataFrame:
     return out.select(F.when(F.col("n") == 0, F.lit(0.0)).otherwise(g).alias("gini"), "n")
 
 
+def gini_by(ev: DataFrame, by: str) -> DataFrame:
+    """(``by``, gini) for each group of ``ev`` (customer_id, predicted, actual): the same measure, group by group."""
+    e = materialized(finite_pairs(ev))
+    total = e.groupBy(by).agg(F.count("*").alias("_n"), F.sum("actual").alias("_cn"))
+    out = total
+    for score in ("predicted", "actual"):
+        ranked = running_position(e.select(by, "customer_id", "actual", F.col(score).alias("_score")), [by],
+                                  [F.col("_score").desc(), F.col("customer_id").asc()], seq_col="_pos", materialize=False)
+        after = ranked.groupBy(by).agg(F.sum("actual").alias("_all"), F.sum(F.col("actual") * F.col("_pos")).alias("_placed"))
+        raw = (((F.col("_n") + 1) * F.col("_all") - F.col("_placed")) / F.col("_cn") - (F.col("_n") + 1) / 2.0) / F.col("_n")
+        out = out.join(after, by).withColumn(f"_{score}", F.when(F.col("_cn") != 0, raw).otherwise(0.0)).drop("_all", "_placed")
+    return out.select(by, F.when(F.col("_actual") == 0, 0.0).otherwise(F.col("_predicted") / F.col("_actual")).alias("gini"))
+
+
 def _ranked_by_prediction(e: DataFrame, descending: bool) -> DataFrame:
     order = F.col("predicted").desc() if descending else F.col("predicted").asc()
     ranked = running_position(e.select("customer_id", "predicted", "actual"), [],

@@ -4,16 +4,18 @@ date, and the two incremental stream jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.operators import cleaning, profile, rfm
+from valuelens.operators import cleaning, history, profile, returns, rfm
 from valuelens.plans import sinks
 from valuelens.session import scratch_table_dir
 from valuelens.sources.tables import read_retail_lines, table_path
-from valuelens.streaming import ingest
+from valuelens.streaming import ingest, retention
 
 
 def run_ingestion(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
@@ -87,3 +89,69 @@ def stream_customer_totals(spark: SparkSession, data_dir: str, work: str | None
     return ingest.read_customer_totals(spark, f"{work}/store")
 
 
+def returned_lines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Valid lines with their returned units and net value.  Cancelled units without a purchase go to the store's
+    table ``unmatched_returns``."""
+    lines, unmatched = returns.match_returns(read_retail_lines(spark, data_dir))
+    sinks.overwrite(spark, f"{store or scratch_table_dir(spark, 'returns')}/unmatched_returns", unmatched)
+    return lines
+
+
+#: Last day that the delivered lines cover, and the month-ends of the feature history.
+DATA_END = dt.date(2024, 12, 31)
+MONTH_ENDS = history.month_ends(dt.date(2022, 1, 31), DATA_END)
+
+
+def feature_history(spark: SparkSession, data_dir: str, store: str | None = None, dates: Sequence[dt.date] = MONTH_ENDS,
+                    data_end: dt.date = DATA_END) -> DataFrame:
+    """Monthly customer features as known at the time, and the revenue that followed, stored by snapshot date.  A rerun
+    replaces the rows of its own dates only."""
+    lines = cleaning.clean_transactions(read_retail_lines(spark, data_dir), also=["received_at"])
+    rows = history.feature_history(lines, dates, data_end)
+    stored = sinks.replace_partition(spark, f"{store or scratch_table_dir(spark, 'history')}/feature_history", rows, "snapshot_date")
+    return stored.where(F.col("snapshot_date").isin(list(dates)))
+
+
+FEATURE_HISTORY_SQL = r"""
+WITH lines AS (
+  SELECT regexp_replace(trim(customer_id), '\.0$', '') AS customer_id, trim(invoice_no) AS invoice_no, quantity * unit_price AS line_total,
+         CAST(coalesce(try_strptime(invoice_date, '%m/%d/%Y %H:%M'), try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) AS DATE) AS day, received_at
+  FROM retail_lines
+  WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C') AND quantity > 0 AND unit_price > 0 AND unit_price < 10000
+), snapshots AS (
+  SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS d FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) t(d)
+), invoices AS (
+  SELECT customer_id, d, invoice_no, day, sum(line_total) AS total
+  FROM lines JOIN snapshots ON day <= d AND received_at < d + INTERVAL 1 DAY GROUP BY ALL
+), later AS (
+  SELECT customer_id, d, sum(line_total) AS revenue FROM lines JOIN snapshots ON day > d AND day <= d + INTERVAL 360 DAY GROUP BY ALL
+)
+SELECT customer_id, d AS snapshot_date, CAST(count(DISTINCT day) - 1 AS INT) AS frequency, CAST(max(day) - min(day) AS DOUBLE) AS recency_days,
+       d - min(day) AS t_days, avg(total) AS monetary_avg, sum(total) AS monetary_total, count(DISTINCT invoice_no) AS total_orders,
+       CASE WHEN d + INTERVAL 360 DAY <= DATE '2024-12-31' THEN coalesce(any_value(revenue), 0.0) END AS actual_ltv_12m
+FROM invoices LEFT JOIN later USING (customer_id, d) GROUP BY customer_id, d"""
+
+
+def stream_cohort_activity(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Cohort retention kept by a stream over the raw lines, read after everything available has been processed."""
+    work = work or scratch_table_dir(spark, "stream_cohorts")
+    retention.run_cohort_activity(spark, table_path(data_dir, "retail_lines"), f"{work}/store", f"{work}/checkpoint")
+    return retention.read_cohort_activity(spark, f"{work}/store")
+
+
+COHORT_ACTIVITY_SQL = r"""
+WITH months AS (
+  SELECT DISTINCT customer_id, date_trunc('month', invoice_ts) AS month FROM (
+    SELECT * EXCLUDE (customer_id), regexp_replace(trim(customer_id), '\.0$', '') AS customer_id,
+           coalesce(try_strptime(invoice_date, '%m/%d/%Y %H:%M'), try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) AS invoice_ts
+    FROM retail_lines
+    WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C') AND quantity > 0 AND unit_price > 0 AND unit_price < 10000
+  ) WHERE invoice_ts IS NOT NULL
+), active AS (
+  SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM months
+), counted AS (
+  SELECT cohort, CAST(date_diff('month', cohort, month) AS INT) AS month_offset, count(*) AS active_customers FROM active GROUP BY ALL
+)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, month_offset, first_value(active_customers) OVER w AS cohort_size, active_customers,
+       100.0 * active_customers / first_value(active_customers) OVER w AS retention_rate
+FROM counted WINDOW w AS (PARTITION BY cohort ORDER BY month_offset)"""

@@ -3,12 +3,15 @@ holdout validation, penalty grid and the training job."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.constants import DAYS_PER_MONTH
 from valuelens.constants import PROFIT_MARGIN
-from valuelens.operators import bgnbd, evaluation, rfm
+from valuelens.operators import bgnbd, evaluation, history, rfm
 from valuelens.plans import sinks
 from valuelens.plans.retail import VALID_LINES_SQL, valid_lines
 from valuelens.functions.ordered import materialized
@@ -246,3 +249,43 @@ def pivot_palive(spark: SparkSession, data_dir: str) -> DataFrame:
     column per recency step."""
     bg, _ = fitted_models(spark, data_dir)
     return bgnbd.palive_matrix(bgnbd.palive_grid(bg.params, spark))
+
+
+#: Forecast dates of the backtest.
+ORIGINS = history.month_ends(dt.date(2023, 3, 31), dt.date(2024, 6, 30), step=3)
+
+
+def backtest(lines: DataFrame, origins: Sequence[dt.date] = ORIGINS, days: int = 180) -> DataFrame:
+    """Per origin, forecasts of the next ``days`` days' revenue against what customers then spent.
+
+    Both models are fitted anew on the valid ``lines`` up to each origin, all origins in the same jobs.  ``repeat_mae``
+    is the error of expecting every customer to spend as much as in the ``days`` days before.
+    """
+    features = materialized(history.features_at(lines, origins, F.to_date("invoice_date")))
+    models = bgnbd.fit_each(features, "snapshot_date")
+    spent = lambda name, after, until: history.revenue_between(lines, origins, after, until).withColumnRenamed("revenue", name)
+    keys = ["customer_id", "snapshot_date"]
+    compared = materialized(bgnbd.forecast_revenue(features, "snapshot_date", models, days).select(*keys, "predicted")
+                            .join(spent("actual", 0, days), keys, "left").join(spent("repeated", -days, 0), keys, "left").fillna(0.0))
+    errors = compared.groupBy("snapshot_date").agg(
+        F.count("*").alias("customers"), F.sum("actual").alias("actual_revenue"), F.sum("predicted").alias("predicted_revenue"),
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"), F.avg(F.abs(F.col("repeated") - F.col("actual"))).alias("repeat_mae"))
+    return errors.join(evaluation.gini_by(compared, "snapshot_date"), "snapshot_date").select(
+        F.col("snapshot_date").alias("origin_date"), "customers", "actual_revenue", "predicted_revenue", "mae", "gini", "repeat_mae")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly forecasts of the count and spend models against the revenue that followed."""
+    return backtest(valid_lines(spark, data_dir))
+
+
+def score_supplied_rows(spark: SparkSession, data_dir: str, params: dict | None = None, gg: dict | None = None) -> DataFrame:
+    """Value of every customer as of the last purchase day, with given model parameters and no refit.
+
+    A purchase on the last day counts as a day old, as the models need some time after it.
+    """
+    clean = valid_lines(spark, data_dir)
+    last = clean.agg(F.max(F.to_date("invoice_date"))).first()[0]
+    rows = rfm.rfm_base(clean, rfm.split_bounds(clean, obs_end=last)).withColumn("recency_days", F.least("recency_days", F.col("t_days") - 1))
+    scored = bgnbd.score_customers(rows, params or bgnbd.DEFAULT_BGNBD, gg or bgnbd.DEFAULT_GAMMA_GAMMA)
+    return scored.select("customer_id", "p_alive", "purchases_365d", "expected_avg_profit", "ltv_12m", "ltv_24m", "ltv_36m")
