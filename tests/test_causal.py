@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from valuelens.functions.ordered import materialized
 from valuelens.operators import causal
 from valuelens.plans import causal as P
 
@@ -38,11 +39,14 @@ def test_double_ml_recovers_planted_effect(spark):
     assert (cate["cate_lower"] <= cate["cate_estimate"]).all() and (cate["cate_estimate"] <= cate["cate_upper"]).all()
 
 
-def test_average_effects_stay_within_the_outcome(spark, sf_small):
-    summary = P.causal_uplift_job(spark, sf_small)
-    top = P.causal_dataset(spark, sf_small).agg(F.max("outcome")).first()[0]
-    found = [r for r in summary.collect() if r.ate is not None]
-    assert found and all(abs(r.ate) <= top for r in found)
+def test_the_largest_account_does_not_decide_the_effects(spark, sf_small):
+    frame = materialized(P.causal_input(spark, sf_small))
+    largest = frame.agg(F.max_by("customer_id", "outcome")).first()[0]
+    fits, without = (causal.double_ml(rows)[0] for rows in (frame, frame.where(F.col("customer_id") != largest)))
+    found = [t for t, f in fits.items() if not f.not_identified]
+    assert found
+    for t in found:
+        assert abs(fits[t].ate - without[t].ate) < fits[t].ate_stderr, (t, fits[t].ate, without[t].ate, fits[t].ate_stderr)
 
 
 def test_reports_are_consistent(spark, sf_tiny):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.constants import META_FEATURES
+from valuelens.functions.columns import max_cac_of, segment_of
 from valuelens.functions.ordered import exact_quantiles
 from valuelens.operators import evaluation
 
@@ -130,6 +131,22 @@ def isotonic_recalibrate(train: DataFrame, pred: DataFrame) -> DataFrame:
     return out.withColumn("ltv_24m", F.sqrt(F.col("ltv_12m") * F.col("ltv_36m")))
 
 
+def backfill(stored: DataFrame, bg_scores: DataFrame, seq_scores: DataFrame) -> DataFrame:
+    """``stored`` final scores with missing values taken from the base models' scores, then from each other, then from
+    safe defaults: 36 months = 2.5 x 12 months, 24 months = the geometric mean, an even chance to be active."""
+    bg = bg_scores.select("customer_id", F.col("ltv_12m").alias("_b12"), F.col("ltv_36m").alias("_b36"), F.col("p_alive").alias("_alive"))
+    seq = seq_scores.select("customer_id", F.col("ltv_12m").alias("_s12"), F.col("ltv_36m").alias("_s36"))
+    filled = stored.join(bg, "customer_id", "left").join(seq, "customer_id", "left")
+    for column, sources in {"ltv_12m": ["_b12", "_s12", F.lit(0.0)], "ltv_36m": ["_b36", "_s36", F.col("ltv_12m") * 2.5],
+                            "ltv_24m": [F.sqrt(F.col("ltv_12m") * F.col("ltv_36m"))],
+                            "bgnbd_ltv_12m": ["_b12", "ltv_12m"], "bgnbd_ltv_36m": ["_b36", "ltv_36m"],
+                            "transformer_ltv_12m": ["_s12", "bgnbd_ltv_12m"], "transformer_ltv_36m": ["_s36", "bgnbd_ltv_36m"],
+                            "probability_alive": ["_alive", 1 - F.col("churn_probability"), F.lit(0.5)],
+                            "segment": [segment_of(F.col("ltv_36m"))], "max_cac": [max_cac_of(F.col("ltv_36m"))]}.items():
+        filled = filled.withColumn(column, F.coalesce(column, *sources))
+    return filled.select(stored.columns)
+
+
 def two_stage_hurdle(train: DataFrame, valid: DataFrame, stack_col: str = "ltv_12m",
                      lambdas: int = 21) -> DataFrame:
     """P(buy) classifier x spend regressor, both isotonic-calibrated; the

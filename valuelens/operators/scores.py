@@ -61,6 +61,11 @@ def monotone_horizons(h: DataFrame) -> DataFrame:
     return h.select("customer_id", a.alias("ltv_12m"), F.sqrt(a * c).alias("ltv_24m"), c.alias("ltv_36m"))
 
 
+def valued_anyhow(current: DataFrame) -> DataFrame:
+    """Current scores that carry a 12- or a 36-month value."""
+    return current.where(~is_missing(F.col("predicted_ltv_12m")) | ~is_missing(F.col("predicted_ltv_36m")))
+
+
 def valued(current: DataFrame) -> DataFrame:
     """Current scores that carry a 36-month value."""
     return current.where(~is_missing(F.col("predicted_ltv_36m")))

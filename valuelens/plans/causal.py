@@ -1,6 +1,6 @@
 """Causal uplift queries.  The uplift job fits every treatment once and
 stores the effect tables; the report queries read the stored tables of the
-same session and input folder instead of refitting."""
+same session instead of refitting, as long as the lines haven't changed."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from valuelens.plans import sinks
 from valuelens.plans.retail import VALID_LINES_SQL, valid_lines
 from valuelens.functions.ordered import materialized
 from valuelens.session import scratch_table_dir
+from valuelens.sources.tables import input_state
 
 _STORED: dict = {}
 _LOCK = threading.Lock()
@@ -38,7 +39,7 @@ def naive_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def causal_uplift_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit all treatments, store effects, per-customer effects and levers
     (keyed upserts), and return the effect summary."""
-    store = store or scratch_table_dir(spark, "causal")
+    store, key = store or scratch_table_dir(spark, "causal"), _key(spark, data_dir)
     frame = causal_input(spark, data_dir).checkpoint(eager=True)
     fits, scaled, zcols = causal.double_ml(frame)
     effects = causal.effects_table(spark, fits).withColumn("fitted_at", F.current_timestamp())
@@ -48,17 +49,21 @@ def causal_uplift_job(spark: SparkSession, data_dir: str, store: str | None = No
     levers = causal.top_lever_per_customer(stored_cate)
     sinks.overwrite(spark, f"{store}/levers", levers)
     with _LOCK:
-        _STORED[(id(spark), data_dir)] = (frame, stored_effects, stored_cate)
+        _STORED[key] = (frame, stored_effects, stored_cate)
     return causal.treatment_effect_summary(stored_effects, stored_cate)
 
 
+def _key(spark, data_dir) -> tuple:
+    return id(spark), input_state(spark, data_dir, ["retail_lines"])
+
+
 def clear_stored() -> None:
     with _LOCK:
         _STORED.clear()
 
 
 def _results(spark, data_dir):
-    key = (id(spark), data_dir)
+    key = _key(spark, data_dir)
     with _LOCK:
         hit = _STORED.get(key)
     if hit is None:
@@ -121,7 +126,7 @@ def lever_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_vs_causal(spark: SparkSession, data_dir: str) -> DataFrame:
     frame, effects, _ = _results(spark, data_dir)
-    return causal.naive_vs_causal(causal.naive_effect(frame), effects)
+    return causal.naive_vs_causal(causal.naive_effect(frame), causal.mean_difference(frame), effects)
 
 
 def firmographic_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

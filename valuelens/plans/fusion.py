@@ -9,7 +9,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.constants import META_FEATURES
+from valuelens.constants import DAYS_PER_MONTH, META_FEATURES
 from valuelens.functions.columns import max_cac_of, round_half_up, segment_of, step_percentile_of
 from valuelens.operators import bgnbd, coldstart, explain, fusion, rfm, scores, vectors
 from valuelens.plans import causal as causal_plans
@@ -17,7 +17,7 @@ from valuelens.plans import models, sinks
 from valuelens.plans.retail import valid_lines
 from valuelens.functions.ordered import materialized
 from valuelens.session import scratch_table_dir
-from valuelens.sources.tables import read_model_scores, read_table
+from valuelens.sources.tables import input_state, read_model_scores, read_table
 
 _STORED: dict = {}
 _LOCK = threading.Lock()
@@ -28,38 +28,60 @@ def clear_stored() -> None:
         _STORED.clear()
 
 
-def _base_scores(spark, data_dir):
-    clean, bounds, base, inputs = models.model_inputs(spark, data_dir)
-    bg, gg = models.fitted_models(spark, data_dir)
-    bg_scores = bgnbd.score_customers(inputs, bg.params, gg.params)
-    seq = scores.monotone_horizons(scores.label_horizon_defaults(
-        scores.latest_model_scores(read_model_scores(spark, data_dir))))
+#: The delivered version that the stack learns from: it covers all customers on one date.
+TRAINING_VERSION = "seqnet_v1"
+
+
+def _base_scores(spark, data_dir, as_of, delivered):
+    """Customer features and count-model scores from the lines up to ``as_of``, beside the ``delivered`` predictions."""
+    clean = valid_lines(spark, data_dir)
+    bounds = rfm.split_bounds(clean, obs_end=as_of)
     feats = materialized(rfm.rfm_features(clean, bounds))
+    bg, gg = models.fitted_models(spark, data_dir)
+    bg_scores = bgnbd.score_customers(rfm.bgnbd_inputs(feats), bg.params, gg.params)
+    seq = scores.monotone_horizons(scores.label_horizon_defaults(scores.valued_anyhow(scores.latest_model_scores(delivered))))
     return clean, bounds, feats, materialized(bg_scores), seq
 
 
-def _training_frame(spark, data_dir, seed: int = 42):
-    clean, bounds, feats, bg_scores, seq = _base_scores(spark, data_dir)
-    meta = fusion.meta_features(bg_scores, seq, feats)
-    labels = rfm.ltv_label_sums(clean, bounds, feats)
-    data = meta.join(labels.select("customer_id", F.col("ltv_12m").alias("actual_ltv_12m"),
-                                   F.col("ltv_36m").alias("actual_ltv_36m")), "customer_id")
-    data = data.withColumn("_split", F.when(F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(10)) < 7,
-                                            F.lit("train")).otherwise(F.lit("validation")))
-    return data.checkpoint(eager=True), meta, bg_scores, seq
+def _last_day(spark, data_dir):
+    return valid_lines(spark, data_dir).agg(F.max(F.to_date("invoice_date"))).first()[0]
+
+
+def _current_scores(spark, data_dir):
+    """Everything known on the last day of the data."""
+    return _base_scores(spark, data_dir, _last_day(spark, data_dir), read_model_scores(spark, data_dir))
+
+
+def training_frame(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Meta features as of the training version's prediction date, and the revenue that followed it.
+
+    No line dated after the prediction date enters a feature, and none up to it enters a label.  The data don't reach
+    36 months beyond it: the label of that horizon is the revenue of all whole months there are, at the same rate.
+    """
+    delivered = read_model_scores(spark, data_dir).where(F.col("model_version") == TRAINING_VERSION)
+    as_of, last = delivered.agg(F.max("prediction_date")).first()[0], _last_day(spark, data_dir)
+    clean, bounds, feats, bg_scores, seq = _base_scores(spark, data_dir, as_of, delivered.where(F.col("prediction_date") == F.lit(as_of)))
+    months = min(36, max(12, (last - as_of).days // DAYS_PER_MONTH))
+    labels = rfm.ltv_label_sums(clean, bounds, feats, horizons=(12, months))
+    data = fusion.meta_features(bg_scores, seq, feats).join(labels.select(
+        "customer_id", F.col("ltv_12m").alias("actual_ltv_12m"), (F.col(f"ltv_{months}m") * (36 / months)).alias("actual_ltv_36m")), "customer_id")
+    split = F.when(F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(10)) < 7, "train").otherwise("validation")
+    return materialized(data.withColumn("as_of", F.lit(as_of)).withColumn("_split", split))
 
 
 def meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, feats, bg_scores, seq = _base_scores(spark, data_dir)
+    _, _, feats, bg_scores, seq = _current_scores(spark, data_dir)
     return fusion.meta_features(bg_scores, seq, feats)
 
 
 def _fitted(spark, data_dir):
-    key = (id(spark), data_dir)
+    key = (id(spark), input_state(spark, data_dir, ["retail_lines", "model_scores"]))
     with _LOCK:
         hit = _STORED.get(key)
     if hit is None:
-        data, meta, bg_scores, seq = _training_frame(spark, data_dir)
+        data = training_frame(spark, data_dir)
+        _, _, feats, bg_scores, seq = _current_scores(spark, data_dir)
+        meta = materialized(fusion.meta_features(bg_scores, seq, feats))
         train = data.where(F.col("_split") == "train")
         hit = (data, meta, bg_scores, seq, fusion.fit_meta_learner(train))
         with _LOCK:
@@ -102,7 +124,7 @@ def meta_learner_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meta_param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    data, _, _, _ = _training_frame(spark, data_dir)
+    data = training_frame(spark, data_dir)
     return fusion.param_grid(data.where(F.col("_split") == "train"))
 
 
@@ -113,17 +135,26 @@ def two_stage_hurdle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fused, recalibrated horizons with segment, CAC limit and components."""
-    data, meta, _, seq, fitted = _fitted(spark, data_dir)
-    pred = fusion.predict_meta(fitted, meta)
-    train = fusion.predict_meta(fitted, data.where(F.col("_split") == "train"))
-    cal = fusion.isotonic_recalibrate(train, pred)
+    """Value, segment and CAC limit of every buyer, with components and ``score_source``.
+
+    Buyers with both base models get the stacked value, recalibrated on the validation customers, whom the stack
+    hasn't seen.  Buyers without a delivered prediction keep the count model's value.
+    """
+    data, meta, bg_scores, _, fitted = _fitted(spark, data_dir)
+    seen_later = fusion.predict_meta(fitted, data.where(F.col("_split") == "validation"))
+    stacked = fusion.isotonic_recalibrate(seen_later, fusion.predict_meta(fitted, meta))
+    horizons, components = ["ltv_12m", "ltv_24m", "ltv_36m"], ["bgnbd_ltv_12m", "bgnbd_ltv_36m", "transformer_ltv_12m", "transformer_ltv_36m",
+                                                              "probability_alive", "meta_weight_bgnbd", "meta_weight_transformer"]
+    counted = bg_scores.join(meta.select("customer_id"), "customer_id", "left_anti").select(
+        "customer_id", *horizons, F.col("ltv_12m").alias("bgnbd_ltv_12m"), F.col("ltv_36m").alias("bgnbd_ltv_36m"),
+        F.col("p_alive").alias("probability_alive"))
+    everyone = (stacked.select("customer_id", *horizons, *components, F.lit("stacked").alias("score_source"))
+                .unionByName(counted.withColumn("score_source", F.lit("count_model")), allowMissingColumns=True))
     churn = scores.latest_model_scores(read_model_scores(spark, data_dir), columns=["churn_probability"])
     v = F.col("ltv_36m")
-    return cal.join(churn, "customer_id", "left").select(
-        "customer_id", "ltv_12m", "ltv_24m", "ltv_36m", segment_of(v).alias("segment"), max_cac_of(v).alias("max_cac"),
-        "bgnbd_ltv_12m", "bgnbd_ltv_36m", "transformer_ltv_12m", "transformer_ltv_36m", "probability_alive",
-        "churn_probability", "meta_weight_bgnbd", "meta_weight_transformer")
+    return everyone.join(churn, "customer_id", "left").select(
+        "customer_id", "score_source", *horizons, segment_of(v).alias("segment"), max_cac_of(v).alias("max_cac"), *components[:5],
+        "churn_probability", *components[5:])
 
 
 def fusion_scoring_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -141,30 +172,21 @@ def fusion_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                      (F.col("ltv_36m") - F.coalesce("transformer_ltv_36m", F.lit(0.0))).alias("fusion_minus_transformer"))
 
 
-def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored final scores with missing components taken from the base
-    models, then safe defaults (24m = sqrt(12m * 36m), 36m = 2.5 x 12m)."""
-    fs = final_scores(spark, data_dir)
-    _, _, _, bg_scores, seq = _base_scores(spark, data_dir)
-    j = fs.join(bg_scores.select("customer_id", F.col("ltv_12m").alias("_b12"), F.col("ltv_36m").alias("_b36"),
-                                 F.col("p_alive").alias("_pa")), "customer_id", "left") \
-        .join(seq.select("customer_id", F.col("ltv_12m").alias("_t12"), F.col("ltv_36m").alias("_t36")),
-              "customer_id", "left")
-    l12 = F.coalesce("ltv_12m", "_b12", "_t12", F.lit(0.0))
-    j = j.withColumn("ltv_12m", l12).withColumn("ltv_36m", F.coalesce("ltv_36m", "_b36", "_t36", l12 * 2.5))
-    return j.select("customer_id", "ltv_12m",
-                    F.coalesce("ltv_24m", F.sqrt(F.col("ltv_12m") * F.col("ltv_36m"))).alias("ltv_24m"), "ltv_36m",
-                    F.coalesce("bgnbd_ltv_12m", "_b12").alias("bgnbd_ltv_12m"),
-                    F.coalesce("bgnbd_ltv_36m", "_b36").alias("bgnbd_ltv_36m"),
-                    F.coalesce("transformer_ltv_12m", "_t12").alias("transformer_ltv_12m"),
-                    F.coalesce("transformer_ltv_36m", "_t36").alias("transformer_ltv_36m"),
-                    F.coalesce("probability_alive", "_pa", F.lit(0.5)).alias("probability_alive"),
-                    F.coalesce("segment", segment_of(F.col("ltv_36m"))).alias("segment"),
-                    F.coalesce("max_cac", max_cac_of(F.col("ltv_36m"))).alias("max_cac"))
+def score_backfill(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stored final scores with their gaps filled, written back to the store.
+
+    Without ``store`` the scoring job fills one first.  Stored scores lack what a base model hadn't delivered then.
+    """
+    if store is None:
+        store = scratch_table_dir(spark, "final_scores")
+        fusion_scoring_job(spark, data_dir, store)
+    _, _, _, bg_scores, seq = _current_scores(spark, data_dir)
+    filled = fusion.backfill(sinks.read_store(spark, store), bg_scores, seq)
+    return sinks.upsert_latest(spark, store, filled.withColumn("scored_at", F.current_timestamp()), ["customer_id"], "scored_at").drop("scored_at")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, feats, bg_scores, seq = _base_scores(spark, data_dir)
+    _, _, feats, bg_scores, seq = _current_scores(spark, data_dir)
     return bg_scores.select("customer_id", F.col("ltv_12m").alias("bgnbd_ltv_12m"),
                             F.col("ltv_36m").alias("bgnbd_ltv_36m"), F.col("p_alive").alias("probability_alive")) \
         .join(seq.select("customer_id", F.col("ltv_12m").alias("transformer_ltv_12m"),
@@ -194,7 +216,7 @@ def full_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     v = F.col("ltv_36m")
     buyers = fs.join(pct, "customer_id", "left").join(drivers, "customer_id", "left") \
         .join(levers, "customer_id", "left").join(looks, "customer_id", "left").select(
-        "customer_id", F.lit("full_model").alias("score_source"), "ltv_12m", "ltv_24m", "ltv_36m", "segment",
+        "customer_id", "score_source", "ltv_12m", "ltv_24m", "ltv_36m", "segment",
         "max_cac", "percentile", step_percentile_of(v).alias("step_percentile"),
         round_half_up(v * 0.6, 2).alias("ci_lower"), round_half_up(v * 1.4, 2).alias("ci_upper"),
         "probability_alive", "top_drivers", "top_lever", "causal_levers", "lookalike_ids",

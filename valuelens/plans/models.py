@@ -16,6 +16,7 @@ from valuelens.plans import sinks
 from valuelens.plans.retail import VALID_LINES_SQL, valid_lines
 from valuelens.functions.ordered import materialized
 from valuelens.session import scratch_table_dir
+from valuelens.sources.tables import input_state
 
 
 def model_inputs(spark: SparkSession, data_dir: str, observation_months: int = 6):
@@ -38,9 +39,10 @@ _FITTED: dict = {}
 
 
 def fitted_models(spark: SparkSession, data_dir: str):
-    """Count and spend fits for an input folder, fitted once per session
-    (the parameters are a handful of numbers; downstream jobs reuse them)."""
-    key = (id(spark), data_dir)
+    """Count and spend fits for the lines in a folder, fitted once per session
+    and again when the lines change (the parameters are a handful of numbers;
+    downstream jobs reuse them)."""
+    key = (id(spark), input_state(spark, data_dir, ["retail_lines"]))
     if key not in _FITTED:
         _FITTED[key] = _fits(model_inputs(spark, data_dir)[3])
     return _FITTED[key]

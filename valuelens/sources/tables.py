@@ -6,6 +6,8 @@ callers select only the columns they need so Parquet prunes the rest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +106,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def input_state(spark: SparkSession, data_dir: str, names: Sequence[str]) -> tuple:
+    """Files of the given tables with their lengths and times: it changes whenever the tables do."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        found += sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files)
+    return tuple(found)
+
+
 def read_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_lines")
 
