@@ -89,8 +89,9 @@ def months_between_calendar(later: Column, earlier: Column) -> Column:
 
 
 def title_words(col: Column) -> Column:
-    """'monetary_avg' -> 'Monetary Avg'."""
-    return F.initcap(F.regexp_replace(col, "_", " "))
+    """'monetary_avg' -> 'Monetary Avg', 'ltv_12m' -> 'Ltv 12M': a letter after anything but a letter is upper-case."""
+    runs = F.regexp_extract_all(F.regexp_replace(col, "_", " "), F.lit(r"(\p{L}+|\P{L}+)"))
+    return F.array_join(F.transform(runs, F.initcap), "")
 
 
 def sum_of(cols: list[Column]) -> Column:

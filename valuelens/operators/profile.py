@@ -8,10 +8,12 @@ customer or country is combined inside each task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelens.functions.ordered import exact_quantiles
+from valuelens.functions.ordered import exact_quantiles, materialized, running_position
 from valuelens.operators.cleaning import with_product_category
 
 
@@ -157,3 +159,46 @@ def with_amount_bucket(lines: DataFrame, cuts: DataFrame, n_buckets: int = 5) ->
 def amount_bucket(clean: DataFrame, n_buckets: int = 5) -> DataFrame:
     lines = clean.select("invoice_no", "stock_code", "customer_id", "invoice_date", "line_total")
     return with_amount_bucket(lines, amount_cuts(clean, n_buckets), n_buckets)
+
+
+DRIFT_FEATURES = ["purchase_days", "orders", "revenue", "avg_order_value", "products", "idle_days"]
+DRIFT_CUTS, MIN_SHARE, DRIFT_LIMIT = 10, 0.0001, 0.2
+
+
+def behaviour(clean: DataFrame, last_day: dt.date, days: int) -> DataFrame:
+    """Purchase behaviour per customer in the ``days`` days that end with ``last_day``, one row per feature."""
+    day = F.to_date("invoice_date")
+    end = F.lit(last_day)
+    per = clean.where((day <= end) & (day > F.date_sub(end, days))).groupBy("customer_id").agg(
+        F.countDistinct(day).cast("double").alias("purchase_days"), F.countDistinct("invoice_no").cast("double").alias("orders"),
+        F.sum("line_total").alias("revenue"), F.countDistinct("stock_code").cast("double").alias("products"),
+        F.datediff(end, F.max(day)).cast("double").alias("idle_days"))
+    per = per.withColumn("avg_order_value", F.round(F.col("revenue") / F.col("orders"), 6)).withColumn("revenue", F.round("revenue", 6))
+    return per.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in DRIFT_FEATURES])).alias("r")).select("r.*")
+
+
+def feature_drift(clean: DataFrame, last_day: dt.date, days: int = 180, shift: int = 360) -> DataFrame:
+    """How far behaviour has moved from the same season ``shift`` days earlier: the population stability index.
+
+    Each feature is cut at the deciles of the earlier window; the index compares the shares of customers between the
+    cuts.  Without customers in one of the windows it is null.
+    """
+    baseline = materialized(behaviour(clean, last_day - dt.timedelta(days=shift), days))
+    current = behaviour(clean, last_day, days)
+    sizes = baseline.groupBy("feature").agg(F.count("*").alias("n"))
+    ranked = running_position(baseline, ["feature"], ["value"], seq_col="place", materialize=False).join(F.broadcast(sizes), "feature")
+    wanted = F.array(*[F.floor((F.lit(k) * F.col("n") + DRIFT_CUTS - 1) / DRIFT_CUTS) for k in range(1, DRIFT_CUTS)])
+    cuts = ranked.where(F.array_contains(wanted, F.col("place"))).groupBy("feature").agg(F.collect_set("value").alias("cuts"))
+    values = baseline.withColumn("window", F.lit("b")).union(current.withColumn("window", F.lit("c")))
+    count = lambda w: F.count_if(F.col("window") == w)
+    bins = (values.join(F.broadcast(cuts), "feature", "left").withColumn("bin", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
+            .groupBy("feature", "bin").agg(count("b").alias("b"), count("c").alias("c"),
+                                           *[F.sum(F.when(F.col("window") == w, F.col("value"))).alias(f"sum_{w}") for w in "bc"]))
+    totals = bins.groupBy("feature").agg(*[F.sum(c).alias(f"all_{c}") for c in ("b", "c", "sum_b", "sum_c")])
+    share = lambda w: F.greatest(F.col(w) / F.nullif(F.col(f"all_{w}"), F.lit(0)), F.lit(MIN_SHARE))
+    both = (F.col("all_b") > 0) & (F.col("all_c") > 0)
+    index = bins.join(F.broadcast(totals), "feature").groupBy("feature").agg(
+        (F.first("all_sum_b") / F.nullif(F.first("all_b"), F.lit(0))).alias("baseline_mean"), (F.first("all_sum_c") / F.nullif(F.first("all_c"), F.lit(0))).alias("current_mean"),
+        F.sum(F.when(both, (share("c") - share("b")) * F.ln(share("c") / share("b")))).alias("psi"))
+    features = clean.sparkSession.createDataFrame([(f,) for f in DRIFT_FEATURES], "feature string")
+    return features.join(index, "feature", "left").select("feature", "baseline_mean", "current_mean", "psi", (F.col("psi") > DRIFT_LIMIT).alias("drifted"))

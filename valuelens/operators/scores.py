@@ -202,3 +202,23 @@ def seeded_sample(current: DataFrame, n: int = 1000, seed: int = 42) -> DataFram
     whatever the partitioning (TakeOrdered on the hash)."""
     return (current.orderBy(F.xxhash64(F.col("customer_id"), F.lit(seed)), F.col("customer_id")).limit(n)
             .select("customer_id", "model_version", "predicted_ltv_36m"))
+
+
+def released_scores(delivered: DataFrame) -> DataFrame:
+    """Per model version and customer the newest usable prediction, with all horizons, segment and CAC limit."""
+    value = F.struct("predicted_ltv_12m", "predicted_ltv_24m", "predicted_ltv_36m")
+    newest = delivered.groupBy("model_version", "customer_id").agg(F.max_by(value, F.struct("prediction_date", "scored_at")).alias("p"))
+    # the horizon rules know one key only
+    keyed = valued_anyhow(newest.select(F.struct("model_version", "customer_id").alias("customer_id"), "p.*"))
+    horizons = monotone_horizons(label_horizon_defaults(keyed))
+    v = F.col("ltv_36m")
+    return horizons.select("customer_id.*", "ltv_12m", "ltv_24m", "ltv_36m", segment_of(v).alias("segment"), max_cac_of(v).alias("max_cac"))
+
+
+def released_boundaries(released: DataFrame) -> DataFrame:
+    """Segment thresholds beside the spread of values, per model version."""
+    quantiles = exact_quantiles(released, "ltv_36m", [0.25, 0.5, 0.75, 0.9, 0.99], group=["model_version"])
+    fixed = {"champions_min": 10000.0, "high_value_min": 5000.0, "medium_value_min": 1000.0, "low_value_min": 0.0}
+    return released.groupBy("model_version").agg(F.avg("ltv_36m").alias("mean_ltv")).join(quantiles, "model_version").select(
+        "model_version", *[F.lit(v).alias(k) for k, v in fixed.items()],
+        *[F.col(f"q{i}").alias(p) for i, p in enumerate(["p25", "p50", "p75", "p90", "p99"])], "mean_ltv")

@@ -48,6 +48,10 @@ def cold_start_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def acquisition_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coldstart.acquisition_budget(read_table(spark, data_dir, "signups"), read_table(spark, data_dir, "slice_priors"))
+
+
 def pivot_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published cold-start priors as a vertical x company-size matrix of mean
     36-month value, per model version."""

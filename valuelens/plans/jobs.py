@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.operators import cleaning, history, profile, returns, rfm
-from valuelens.plans import sinks
+from valuelens.functions.columns import max_cac_of, segment_of
+from valuelens.functions.ordered import materialized
+from valuelens.operators import cleaning, coldstart, explain, history, profile, returns, rfm, scores
+from valuelens.plans import models, sinks
 from valuelens.session import scratch_table_dir
-from valuelens.sources.tables import read_retail_lines, table_path
+from valuelens.sources.tables import read_model_scores, read_retail_lines, read_table, table_path
 from valuelens.streaming import ingest, retention
 
 
@@ -132,6 +134,52 @@ SELECT customer_id, d AS snapshot_date, CAST(count(DISTINCT day) - 1 AS INT) AS
 FROM invoices LEFT JOIN later USING (customer_id, d) GROUP BY customer_id, d"""
 
 
+def feature_drift(spark: SparkSession, data_dir: str, last_day: dt.date = DATA_END) -> DataFrame:
+    """Whether customers buy differently than in the same season a year earlier, so that models need new training."""
+    return profile.feature_drift(cleaning.clean_transactions(read_retail_lines(spark, data_dir)), last_day)
+
+
+def score_release(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish scores, segment boundaries and feature importances of all model versions together, and sum them up."""
+    store = store or scratch_table_dir(spark, "release")
+    released = materialized(scores.released_scores(read_model_scores(spark, data_dir)))
+    importance = explain.global_importance(read_table(spark, data_dir, "driver_contributions"))
+    tables = sinks.publish_release(spark, f"{store}/release", {
+        "final_scores": released, "segment_boundaries": scores.released_boundaries(released), "feature_importance": importance})
+
+    def items(name: str, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c != "model_version"]
+        item = F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in values]))
+        return rows.select(F.lit(name).alias("table_name"), "model_version", item.alias("i")).select("table_name", "model_version", "i.*")
+
+    totals = tables["final_scores"].groupBy("model_version").agg(
+        F.count("*").alias("customers"), F.sum("ltv_36m").alias("total_ltv_36m"), F.sum("max_cac").alias("total_max_cac"))
+    summary = (items("final_scores", totals).union(items("segment_boundaries", tables["segment_boundaries"]))
+               .union(tables["feature_importance"].select(F.lit("feature_importance"), "model_version", "feature", "mean_abs_contribution")))
+    log = totals.agg(F.sum("customers").alias("customers")).withColumn("run_id", F.lit(uuid.uuid4().hex)).withColumn("finished_at", F.current_timestamp())
+    sinks.append_row(spark, f"{store}/pipeline_runs", log)
+    return summary
+
+
+def account_base_value(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Value of all accounts by the best source that each has: delivered score, count model or firmographic prior.
+
+    One row per account is stored; the statement sums them by source and segment.
+    """
+    buyers = cleaning.clean_transactions(read_retail_lines(spark, data_dir)).select("customer_id").distinct()
+    delivered = scores.monotone_horizons(scores.label_horizon_defaults(scores.valued_anyhow(
+        scores.latest_model_scores(read_model_scores(spark, data_dir))))).select("customer_id", F.col("ltv_36m").alias("delivered"))
+    counted = models.score_supplied_rows(spark, data_dir).select("customer_id", "ltv_36m")
+    v = F.coalesce("delivered", "ltv_36m")
+    valued = (buyers.join(delivered, "customer_id", "left").join(counted, "customer_id", "left")
+              .select("customer_id", F.when(F.col("delivered").isNotNull(), "delivered_score").otherwise("bgnbd_only").alias("source"),
+                      v.alias("ltv_36m"), segment_of(v).alias("segment"), max_cac_of(v).alias("max_cac")))
+    new = coldstart.cold_start_score(read_table(spark, data_dir, "signups"), read_table(spark, data_dir, "slice_priors")).select(
+        F.col("prospect_id").cast("string").alias("customer_id"), F.lit("firmographic_prior").alias("source"), "ltv_36m", "segment", "max_cac")
+    accounts = sinks.overwrite(spark, f"{store or scratch_table_dir(spark, 'accounts')}/account_values", valued.union(new))
+    return accounts.groupBy("source", "segment").agg(F.count("*").alias("accounts"), F.sum("ltv_36m").alias("total_ltv_36m"), F.sum("max_cac").alias("total_max_cac"))
+
+
 def stream_cohort_activity(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Cohort retention kept by a stream over the raw lines, read after everything available has been processed."""
     work = work or scratch_table_dir(spark, "stream_cohorts")

@@ -85,6 +85,15 @@ def write_version(spark: SparkSession, store: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(f"{store}/{name}")
 
 
+def publish_release(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several tables as one version.  They become current together, so readers see all of a release or none."""
+    name = f"v-{uuid.uuid4().hex}"
+    for table, rows in tables.items():
+        rows.write.mode("error").parquet(f"{store}/{name}/{table}")
+    _publish(spark, store, name)
+    return {table: spark.read.parquet(f"{store}/{name}/{table}") for table in tables}
+
+
 def upsert_latest(spark: SparkSession, store: str, batch: DataFrame, keys: Sequence[str],
                   order_col: str) -> DataFrame:
     """Insert new keys; for existing keys keep the row with the greatest
