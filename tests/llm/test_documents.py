@@ -89,3 +89,11 @@ def test_quality_ranks_prose_above_junk(spark):
     got = {r.doc_id: r.quality_score for r in scored(docs, train(docs, labels)).collect()}
     assert all((got[i] >= 0.5) == (i % 4 != 0) for i in range(300, 400))
     assert len(got) == 402 and all(0 <= s <= 1 for s in got.values())
+
+
+def test_quality_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(1, "Some text."), (2, None)], "doc_id long, text string")
+    for labels in ([], [(1, 1), (2, 1)]):
+        model = train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert [r.quality_score for r in scored(docs, model).collect()] == [0.5, 0.5]
+        assert scored(docs.limit(0), model).count() == 0

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.llm.components import connected_components
-from valuelens.llm.tables import read, stored
+from valuelens.llm.tables import possibly_in, read, stored
 from valuelens.llm.words import mix, sequence, shingle_set, slices, word_hashes
 
 ROWS, BANDS = 5, 40
@@ -78,15 +78,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, at = word_hashes(batch.column(1))
         sets = [shingle_set(words[a:b]).view(np.int64) for a, b in zip(at[:-1], at[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64())), batch.column(2)], names=["node", "shingles", "hub"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    """The pairs (node, hub) whose full shingle sets are similar enough, as (a, b).
+
+    The sets of the many nodes go to their few hubs, whose own sets travel once for all partners.
+    """
+    of_node = pairs.join(sets.select("node", F.col("shingles").alias("of_a")), "node")
+    both = of_node.join(sets.where("hub").select(F.col("node").alias("hub"), F.col("shingles").alias("of_b")), "hub")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("either"))
+    return (both.select(F.col("node").alias("a"), F.col("hub").alias("b"), shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("either"))
             .where(F.col("shared") * 100 >= F.col("either") * MIN_SIMILARITY_PERCENT).select("a", "b"))
 
 
@@ -167,19 +170,28 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     central = (shared.select("bucket", "node").join(met, "node").groupBy("bucket")
                .agg(F.max(F.struct("met", "node")).getField("node").alias("central")))
 
-    pairs = (shared.join(central, "bucket").select("node", F.explode(F.array("first", "last", "any", "central")).alias("hub")).where("node <> hub")
-             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-    compared = shared.select("node").distinct()
-    sets = stored(docs.join(compared.withColumnRenamed("node", "doc_id"), "doc_id").mapInArrow(_sets, "node long, shingles array<long>"))
+    hub = F.array("first", "last", "any", "central")
+    place = F.array_position(hub, F.col("node")).cast("int")  # a hub meets the hubs before it only, so no pair comes twice
+    pairs = stored(shared.join(central, "bucket").select("node", F.explode(F.when(place == 0, hub).otherwise(F.slice(hub, F.lit(1), F.greatest(place - 1, F.lit(0))))).alias("hub"))
+                   .where("node <> hub").distinct())
+    compared = stored(pairs.select("node", F.lit(False).alias("hub")).union(pairs.select("hub", F.lit(True)))
+                      .groupBy(F.col("node").alias("doc_id")).agg(F.max("hub").alias("hub")))
+    sets = stored(docs.where(possibly_in(compared, "doc_id")).join(compared, "doc_id").select("doc_id", "text", "hub")
+                  .mapInArrow(_sets, "node long, shingles array<long>, hub boolean"))
     links = stored(_confirmed(pairs, sets))
     component = connected_components(links)
 
     labelled = (shared.select("bucket", "node").join(component, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    split = (labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-             .groupBy("bucket").agg(F.max(F.struct("n", "component")).getField("component").alias("main"),
-                                    F.count("*").alias("parts")).where("parts > 1"))
-    members = stored(labelled.join(split, "bucket"))
+    # the first and the last member have met all others, so buckets of three have no pair left; of buckets with the same
+    # members, one is enough
+    marks = [F.xxhash64("node"), F.xxhash64("node", F.lit(1))]
+    split = (labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), *(F.bit_xor(m).alias(f"m{i}") for i, m in enumerate(marks)))
+             .groupBy("bucket").agg(F.max(F.struct("n", "component")).getField("component").alias("main"), F.count("*").alias("parts"),
+                                    F.sum("n").alias("size"), F.bit_xor("m0").alias("m0"), F.bit_xor("m1").alias("m1"))
+             .where("parts > 1 and size > 3")
+             .groupBy("size", "m0", "m1").agg(F.min("bucket").alias("bucket"), F.first("main").alias("main")))
+    members = stored(labelled.join(split.select("bucket", "main"), "bucket"))
     more = stored(_across(members, sets))
     if not more.isEmpty():
         component = connected_components(links.union(more))
