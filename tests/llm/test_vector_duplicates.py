@@ -39,3 +39,17 @@ def test_equals_comparing_all_vectors(spark):
 
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_rare_partners_are_found(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(rng.standard_normal((12000, 64)))
+    apart = rng.standard_normal((60, 64))
+    apart = unit(apart - (apart * vectors[:60]).sum(axis=1, keepdims=True) * vectors[:60])
+    partners = 0.955 * vectors[:60] + (1 - 0.955 ** 2) ** 0.5 * apart
+    copies = vectors[100:3100]  # exact copies share a cell and must not pass for proof of a good recall
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([vectors, partners, copies]))]
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = got.where("vec_id between 12000 and 12059 and component_id = vec_id - 12000").count()
+    assert found >= 57

@@ -2,8 +2,9 @@
 
 Unit vectors are cut in two halves, each with a codebook of its own.  The pairs of codewords form a grid of cells;
 every vector lives in the cell of its nearest codewords.  A search walks the cells in the order of the summed
-distances of both halves.  How many cells it visits is measured: enough to meet the target recall against a brute
-force search of sample queries over all vectors.  Cosines in double precision then decide.
+distances of both halves.  How many cells it visits is measured: enough to meet the target recall for invented
+partners that are only just similar enough, the hardest to find, and against a brute force search of sample queries
+over all vectors.  Exact copies always share a cell and don't count.  Cosines in double precision then decide.
 
 Cells are cut into blocks of bounded size, and block pairs are compared as matrix products inside tasks, which
 report counts and a spanning set of links, not all pairs.
@@ -22,11 +23,13 @@ from valuelens.llm.components import connected_components
 from valuelens.llm.tables import read, stored
 
 MIN_COSINE = 0.95
+#: From here on two vectors are copies.
+SAME_COSINE = 1 - 1e-9
 #: The codebooks are fitted on a random sample of about so many vectors, or 16 for each codeword if that's more.
 SAMPLE_ROWS = 20_000
 #: Vectors per cell that the grid aims at, and vectors per block at most, about.
 CELL_ROWS, BLOCK_ROWS = 256, 1024
-QUERIES, TARGET_RECALL, FIRST_CELLS = 512, 0.995, 8
+QUERIES, TARGET_RECALL, FIRST_CELLS = 512, 0.98, 8
 
 
 def unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,9 +81,24 @@ class Grid:
         return np.take_along_axis(top[0][:, i] * self.words + top[1][:, j], order, axis=1)
 
 
-def _visits_needed(units: DataFrame, grid: Grid, queries: np.ndarray, ids: np.ndarray) -> int:
-    """Cells to visit for the target recall, from the place in each query's walk of all vectors that match it."""
+def _visits_for_hardest(grid: Grid, points: np.ndarray, seed: int = 4) -> int:
+    """Cells to visit to find the target share of partners at the lowest cosine that links, one invented for each point."""
+    apart = np.random.default_rng(seed).standard_normal(points.shape)
+    apart -= (apart * points).sum(axis=1, keepdims=True) * points
+    apart /= np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-12)
+    home = grid.nearest(MIN_COSINE * points + (1 - MIN_COSINE ** 2) ** 0.5 * apart, 1)
     cells = FIRST_CELLS
+    while True:
+        walks = grid.nearest(points, cells)
+        recall = np.cumsum((walks == home).mean(axis=0))
+        if recall[-1] >= TARGET_RECALL or walks.shape[1] == grid.words ** 2:
+            return int(min((recall < TARGET_RECALL).sum() + 1, walks.shape[1]))
+        cells *= 4
+
+
+def _visits_needed(units: DataFrame, grid: Grid, queries: np.ndarray, ids: np.ndarray) -> int:
+    """Cells to visit for the target recall, from the place in each query's walk of all different vectors that match it."""
+    least = cells = _visits_for_hardest(grid, queries)
     while True:
         walks = grid.nearest(queries, cells)
 
@@ -89,7 +107,7 @@ def _visits_needed(units: DataFrame, grid: Grid, queries: np.ndarray, ids: np.nd
             for batch in batches:
                 own, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1), queries.shape[1])
                 home = grid.nearest(vectors, 1)[:, 0]
-                q, v = np.nonzero((queries @ vectors.T >= MIN_COSINE) & (ids[:, None] != own))
+                q, v = np.nonzero(((cosine := queries @ vectors.T) >= MIN_COSINE) & (cosine < SAME_COSINE) & (ids[:, None] != own))
                 hit = walks[q] == home[v, None]
                 np.add.at(places, (q, np.where(hit.any(axis=1), hit.argmax(axis=1), walks.shape[1])), 1)
             q, place = np.nonzero(places)
@@ -103,7 +121,7 @@ def _visits_needed(units: DataFrame, grid: Grid, queries: np.ndarray, ids: np.nd
         counts = counts[counts.sum(axis=1) > 0]
         recall = (np.cumsum(counts, axis=1) / counts.sum(axis=1, keepdims=True)).mean(axis=0)[:-1]
         if recall[-1] >= TARGET_RECALL or walks.shape[1] == grid.words ** 2:
-            return int(min((recall < TARGET_RECALL).sum() + 1, walks.shape[1]))
+            return max(least, int(min((recall < TARGET_RECALL).sum() + 1, walks.shape[1])))
         cells *= 4
 
 
