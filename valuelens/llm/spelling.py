@@ -31,7 +31,7 @@ ACCENTED = 0xC3
 WORD_BYTES = LETTERS.copy()
 WORD_BYTES[ACCENTED] = True
 #: Letter classes of about equal weight; the last class holds all other letters.
-CLASSES = ("eohp", "aidgu", "tnlbf")
+CLASSES = ("eg", "aldw", "itp", "nouk", "srv")
 #: Words per block at most, about.
 BLOCK_WORDS = 2048
 #: Longer words get their checksums one by one.
