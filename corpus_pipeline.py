@@ -10,7 +10,7 @@ from valuelens.llm.lines import without_repeated_lines
 from valuelens.llm.near_duplicates import deduplicated
 from valuelens.llm.quality import scored, train
 from valuelens.llm.tables import read
-from valuelens.llm.tokens import decode, encode, vocabulary_file
+from valuelens.llm.tokens import encode, vocabulary_file
 from valuelens.session import scratch_table_dir
 
 
@@ -37,8 +37,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the digest of the text that they decode to."""
-    content = vocabulary_file()
-    return decode(encode(docs, content), content).select(
+    return encode(docs, vocabulary_file(), read_back=True).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
 
 

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from valuelens.llm.sentence_pieces import MODEL_FILE, PieceModel, PieceTexts, encode, piece_digests
+from valuelens.llm.sentence_pieces import MODEL_FILE, PieceModel, PieceTexts, decode, encode, piece_digests
 from valuelens.llm.tokens import cached, vocabulary_file
 
 CONTENT = vocabulary_file(name=MODEL_FILE)
@@ -68,3 +68,4 @@ def test_digests_of_a_table(spark):
         assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
     assert encode(docs.limit(0), CONTENT).count() == 0
+    assert [r.text for r in decode(encode(docs, CONTENT), CONTENT).collect()] == [text or "" for _, text, _ in rows]

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from valuelens.llm.tokens import VOCABULARY_FILE, TokenTexts, Vocabulary, cached, token_digests, vocabulary_file
+from valuelens.llm.tokens import VOCABULARY_FILE, TokenTexts, Vocabulary, cached, decode, encode, token_digests, vocabulary_file
 
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 # invented texts with odd white space, control strings, other scripts and long runs
@@ -43,3 +43,7 @@ def test_digests_of_a_table(spark):
         assert (row.doc_id, row.n_tokens) == (doc, len(ids))
         assert row.ids_sha256 == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+    content = vocabulary_file()
+    back = decode(encode(spark.createDataFrame(rows, "doc_id long, text string, ids string"), content), content)
+    assert [r.text for r in back.collect()] == [text or "" for _, text, _ in rows]
+    assert token_digests(back.limit(0), content).count() == 0

@@ -101,7 +101,7 @@ def _half_alike(lines: DataFrame) -> DataFrame:
     halves = lines.select("line_key", F.explode("halves").alias("half"))
     alike = stored(halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
                    .where("low < high").select("half"))
-    return halves.where(possibly_in(alike, "half")).join(alike, "half").select("line_key").distinct()
+    return possibly_in(halves, alike, "half").join(alike, "half").select("line_key").distinct()
 
 
 def _near_earlier(docs: DataFrame, first: DataFrame) -> DataFrame:
@@ -110,14 +110,14 @@ def _near_earlier(docs: DataFrame, first: DataFrame) -> DataFrame:
     numbered = stored(first.select("line_key", "at.*").repartitionByRange("doc_id", "line", "text_key")
                       .sortWithinPartitions("doc_id", "line", "text_key").withColumn("id", F.monotonically_increasing_id()))
     wanted = stored(numbered.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("line", "id")).alias("wanted")))
-    texts = (docs.where(possibly_in(wanted, "doc_id")).join(wanted, ["doc_id", "text_key"])
+    texts = (possibly_in(docs, wanted, "doc_id").join(wanted, ["doc_id", "text_key"])
              .select(F.explode(F.expr("transform(wanted, w -> struct(w.id as id, split(text, '\\n')[w.line] as text))")).alias("of")))
     variants = stored(texts.select("of.id", "of.text").mapInArrow(_variants, "id long, kind byte, variant long"))
     groups = stored(variants.groupBy("variant").agg(
         *(F.min(F.when(F.col("kind") == k, F.col("id"))).alias(f"first_{k}") for k in range(3)),
         F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("low", "high"))
     earlier = F.when(F.col("kind") == 0, F.col("first_2")).when(F.col("kind") == 1, F.col("first_1")).otherwise(F.col("first_0"))
-    near = variants.where(possibly_in(groups, "variant")).join(groups, "variant").where(earlier < F.col("id")).select("id").distinct()
+    near = possibly_in(variants, groups, "variant").join(groups, "variant").where(earlier < F.col("id")).select("id").distinct()
     return numbered.join(near, "id").select("line_key")
 
 
@@ -151,9 +151,9 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     """
     gone = repeated_lines(documents, min_words).select(
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_lines"))
-    touched = possibly_in(gone.select(F.col("_doc").alias("doc_id")), "doc_id")
-    whole = documents.where(~touched).withColumn("lines_removed", F.lit(0))
-    joined = documents.where(touched).join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
+    touched = gone.select(F.col("_doc").alias("doc_id"))
+    whole = possibly_in(documents, touched, "doc_id", inside=False).withColumn("lines_removed", F.lit(0))
+    joined = possibly_in(documents, touched, "doc_id").join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
     kept = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(_lines, i)), '\\n')")
     cut = (joined.withColumn("lines_removed", F.coalesce(F.size("_lines"), F.lit(0)))
            .withColumn("text", F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col("text"))))

@@ -176,7 +176,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                    .where("node <> hub").distinct())
     compared = stored(pairs.select("node", F.lit(False).alias("hub")).union(pairs.select("hub", F.lit(True)))
                       .groupBy(F.col("node").alias("doc_id")).agg(F.max("hub").alias("hub")))
-    sets = stored(docs.where(possibly_in(compared, "doc_id")).join(compared, "doc_id").select("doc_id", "text", "hub")
+    sets = stored(possibly_in(docs, compared, "doc_id").join(compared, "doc_id").select("doc_id", "text", "hub")
                   .mapInArrow(_sets, "node long, shingles array<long>, hub boolean"))
     links = stored(_confirmed(pairs, sets))
     component = connected_components(links)
@@ -205,9 +205,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def deduplicated(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document left of each group of near duplicates: the one with the smallest id."""
+    """``documents`` with one document left of each group of near duplicates: the one with the smallest id.
+
+    Of rows that share a doc_id, one stays.  Rows without doc_id all stay.
+    """
     dropped = near_duplicates(documents).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    left = documents.join(dropped, "doc_id", "left_anti")
+    repeated = stored(documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"))
+    others = [c for c in documents.columns if c != "doc_id"]
+    one = (possibly_in(left, repeated, "doc_id").where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row"))
+           .select("doc_id", "row.*").select(documents.columns))
+    return possibly_in(left, repeated, "doc_id", inside=False).union(one).union(possibly_in(left, repeated, "doc_id").where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

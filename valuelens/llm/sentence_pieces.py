@@ -198,12 +198,12 @@ class PieceTexts:
         return text[int(len(ids) > 0 and self.spaced[ids[0]]):].decode("utf-8", "replace")
 
 
-def encode(documents: DataFrame, content: bytes) -> DataFrame:
+def encode(documents: DataFrame, content: bytes, read_back: bool = False) -> DataFrame:
     """(doc_id, ids, ends) per row of ``documents`` (doc_id, text, ...); ``content`` is the model file's content.
 
     ``ids`` closes with the end mark.  ``ends`` holds, for each id, the byte of the original text at which its piece
     ends; it starts where the one before ends.  Null and empty texts have the end mark only.  Repeated rows and rows
-    without doc_id are encoded like any other.
+    without doc_id are encoded like any other.  ``read_back`` adds the column text, decoded from the ids by the same worker.
     """
     shared = documents.sparkSession.sparkContext.broadcast(content)
 
@@ -212,11 +212,18 @@ def encode(documents: DataFrame, content: bytes) -> DataFrame:
         for batch in slices(batches):
             found = model.encode([t or "" for t in batch.column(1).to_pylist()])
             starts = pa.array(np.cumsum([0, *(len(ids) for ids, _ in found)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(part), kind))
-                     for part, kind in zip(zip(*found), (pa.int32(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["doc_id", "ids", "ends"])
+            ids, ends = (pa.ListArray.from_arrays(starts, pa.array(np.concatenate(part), kind))
+                         for part, kind in zip(zip(*found), (pa.int32(), pa.int64())))
+            columns = {"doc_id": batch.column(0), "ids": ids, "ends": ends}
+            yield pa.RecordBatch.from_pydict(columns | ({"text": _texts(ids, shared.value)} if read_back else {}))
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, ends array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, ends array<long>" + ", text string" * read_back)
+
+
+def _texts(ids: pa.Array, content: bytes) -> pa.Array:
+    texts = cached(PieceTexts, content)
+    flat, starts = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+    return pa.array([texts.decode(flat[a:b]) for a, b in zip(starts, starts[1:])], pa.string())
 
 
 def decode(encoded: DataFrame, content: bytes) -> DataFrame:
@@ -224,18 +231,15 @@ def decode(encoded: DataFrame, content: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = cached(PieceTexts, shared.value)
         for batch in batches:
-            flat, starts = batch.column(1).flatten().to_numpy(), np.cumsum([0, *batch.column(1).value_lengths().fill_null(0).to_pylist()])
-            found = pa.array([texts.decode(flat[a:b]) for a, b in zip(starts, starts[1:])], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(batch.column(1), shared.value)], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
 def piece_digests(documents: DataFrame, content: bytes) -> DataFrame:
     """Per document the number of pieces and digests of its ids and of the text decoded from them."""
-    return decode(encode(documents, content), content).select(
+    return encode(documents, content, read_back=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

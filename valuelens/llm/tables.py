@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.session import scratch_table_dir
@@ -24,30 +22,19 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-#: Bits of one bitmap that Spark's bitmap functions build.
-BITMAP_BITS = 1 << 15
-#: Bits of the filter in ``possibly_in``: 8 MB, whatever the number of ids.
-FILTER_BITS = 1 << 26
+#: Bits of the filter in ``possibly_in``, kept 64 to a row: about 16 MB, whatever the number of ids.
+FILTER_BITS = 1 << 25
 
 
-def possibly_in(ids: DataFrame, column: str) -> Column:
-    """A test of ``column`` that holds for all values of it in ``ids``, and for few others.
+def possibly_in(df: DataFrame, ids: DataFrame, column: str, inside: bool = True) -> DataFrame:
+    """The rows of ``df`` whose ``column`` may occur in ``ids``: all that do and few others.  The rest if not ``inside``.
 
-    It keeps rows that have no partner from being shuffled for a join.  The join must still follow: once the values are
+    It keeps rows without a partner from being shuffled for a join.  The join must still follow: once the values are
     far more than the bits, most rows pass.
     """
     bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    parts = (ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow())
-    width = FILTER_BITS // BITMAP_BITS + 2  # buckets count from 1, and 0 has its own
-    table = np.zeros((width, BITMAP_BITS // 8), dtype=np.uint8)
-    for bucket, bits in zip(parts["bucket"].to_pylist(), parts["bits"].to_pylist()):
-        table[bucket] = np.frombuffer(bits, dtype=np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf("boolean")
-    def found(bucket: pd.Series, position: pd.Series) -> pd.Series:
-        position = position.to_numpy()
-        return pd.Series(shared.value[bucket.to_numpy(), position >> 3] >> (position & 7) & 1 > 0)
-
-    return found(F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    masks = ids.select((bit / 64).cast("int").alias("_word"), mask.alias("_mask")).groupBy("_word").agg(F.bit_or("_mask").alias("_mask"))
+    joined = df.withColumn("_word", (bit / 64).cast("int")).join(F.broadcast(masks), "_word", "inner" if inside else "left")
+    found = F.coalesce(F.col("_mask"), F.lit(0)).bitwiseAND(mask) != 0
+    return joined.where(found if inside else ~found).select(df.columns)

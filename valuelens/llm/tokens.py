@@ -95,7 +95,7 @@ class Vocabulary:
         for t, i in ids.items():
             self.automaton.add_word(t.decode("latin-1"), (len(t), i))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(REMEMBERED)(self._compatible)
+        self.compatible = lru_cache(REMEMBERED // 4)(self._compatible)
         self.pieces: dict[str, bytes] = {}
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
@@ -179,20 +179,27 @@ def vocabulary_file(folder: str | None = None, name: str = VOCABULARY_FILE) -> b
         return file.read()
 
 
-def encode(documents: DataFrame, content: bytes) -> DataFrame:
+def encode(documents: DataFrame, content: bytes, read_back: bool = False) -> DataFrame:
     """(doc_id, ids) per row: the whole text's token ids, packed as little-endian unsigned 32-bit integers.
 
-    Null and empty texts have no ids.  ``content`` is the vocabulary file's content.
+    Null and empty texts have no ids.  Repeated rows are encoded like any other.  ``content`` is the vocabulary file's
+    content.  ``read_back`` adds the column text, decoded from the ids by the same worker.
     """
     shared = documents.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = cached(Vocabulary, shared.value)
         for batch in slices(batches):
-            ids = [words.encode(t.as_py() or "") for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = pa.array([words.encode(t.as_py() or "") for t in batch.column(1)], pa.binary())
+            columns = {"doc_id": batch.column(0), "ids": ids}
+            yield pa.RecordBatch.from_pydict(columns | ({"text": _texts(ids, shared.value)} if read_back else {}))
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary" + ", text string" * read_back)
+
+
+def _texts(ids: pa.Array, content: bytes) -> pa.Array:
+    tokens = cached(TokenTexts, content)
+    return pa.array([tokens.decode(np.frombuffer(i.as_py() or b"", dtype="<u4")).decode("utf-8", "replace") for i in ids], pa.string())
 
 
 def decode(encoded: DataFrame, content: bytes) -> DataFrame:
@@ -200,18 +207,15 @@ def decode(encoded: DataFrame, content: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = cached(TokenTexts, shared.value)
         for batch in batches:
-            texts = [tokens.decode(np.frombuffer(i.as_py() or b"", dtype="<u4")).decode("utf-8", "replace") for i in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(batch.column(1), shared.value)], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 
 
 def token_digests(documents: DataFrame, content: bytes) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text decoded from them."""
-    return decode(encode(documents, content), content).select(
+    return encode(documents, content, read_back=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
