@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from valuelens.constants import DAYS_PER_MONTH, META_FEATURES
 from valuelens.functions.columns import max_cac_of, round_half_up, segment_of, step_percentile_of
-from valuelens.operators import bgnbd, coldstart, explain, fusion, rfm, scores, vectors
+from valuelens.operators import bgnbd, coldstart, contributions, explain, fusion, rfm, scores, vectors
 from valuelens.plans import causal as causal_plans
 from valuelens.plans import models, sinks
 from valuelens.plans.retail import valid_lines
@@ -111,6 +111,18 @@ def meta_learner_predict(spark: SparkSession, data_dir: str) -> DataFrame:
                        "transformer_ltv_12m", "transformer_ltv_36m", "meta_weight_bgnbd", "meta_weight_transformer")
 
 
+def explain_scores(spark: SparkSession, data_dir: str, store: str | None = None, model_version: str = "stacked") -> DataFrame:
+    """What each feature adds to every customer's stacked 12-month prediction, in the unit of the training target.
+
+    Contributions are stored by customer, model version and feature; a rerun replaces those of its version.
+    """
+    _, meta, _, _, (models_, _) = _fitted(spark, data_dir)
+    rows = contributions.explained(meta, META_FEATURES, contributions.leaves_of(models_["12m"]))
+    stored = sinks.replace_partition(spark, f"{store or scratch_table_dir(spark, 'contributions')}/contributions",
+                                     rows.withColumn("model_version", F.lit(model_version)), "model_version")
+    return stored.where(F.col("model_version") == model_version).drop("model_version")
+
+
 def effective_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return meta_learner_predict(spark, data_dir).select("customer_id", "ltv_12m", "bgnbd_ltv_12m",
                                                         "transformer_ltv_12m", "meta_weight_bgnbd",
