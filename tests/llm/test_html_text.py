@@ -36,6 +36,22 @@ def test_short_sections_without_article_element():
     assert text.startswith("Title Some words") and text.endswith("three. Short end. One Two Quoted. Bare text.")
 
 
+def test_parts_in_wrappers_of_their_own():
+    part = lambda n: "<div><div>" + "<p>Some words, and others, in a row.</p>" * n + "</div></div>"
+    links = "<div><ul><li><a href=1>Other page</a></li><li><a href=2>And another</a></li></ul></div>"
+    page = f"<body><div><a href=0>Home</a></div><div>{part(10)}{part(2)}<div><ul><li>Last</li></ul></div></div>{links}<div>All rights reserved</div></body>"
+    assert main_text(page) == " ".join(["Some words, and others, in a row."] * 12 + ["Last"])
+
+
+def test_formulas_are_text():
+    formula = "<math><semantics><mi>x</mi><annotation encoding='application/x-tex'>x_1</annotation></semantics></math>"
+    assert main_text(f"<article><p>Sum {formula} is.</p></article>") == "Sum x is."
+
+
+def test_empty_table(spark):
+    assert extracted(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_broken_and_odd_markup():
     assert main_text("") == "" == main_text("<html><body></body>") == main_text("<nav>a</nav>")
     assert main_text("plain text, no tags &am") == "plain text, no tags &am"

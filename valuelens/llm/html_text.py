@@ -1,8 +1,11 @@
 """Main text of web pages by tree scoring.
 
 Every paragraph passes points for its length and commas to the elements around it, fewer the further away.
-Points are discounted by the share of text inside links.  The best container is kept with all
-around it in the same element that isn't mostly links, or the whole article or main element around it.
+Points are discounted by the share of text inside links.  The whole article or main element around the best container
+is kept.  Without one, the best container is kept with all around it in the same element that isn't mostly links, and
+with what holds paragraphs, lists or tables further out: parts of an article often have wrappers of their own.
+
+Every row has its own result, repeated rows included.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 # elements without content
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # elements whose content is not markup
-RAW = frozenset("script style title textarea noscript iframe xmp template svg math".split())
+RAW = frozenset("script style title textarea noscript iframe xmp template svg annotation annotation-xml".split())
 # elements that start a block of text of their own
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
                   "form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre section summary table tbody td "
@@ -42,11 +45,13 @@ BESIDE_LABELS = frozenset("area articles aside bar block body bottom box button
                           "right secondary section signup site slot sticky stories thread top unit user wrap wrapper".split())
 REPLIES = frozenset("comment comments disqus replies reply respond".split())
 ROOTS = frozenset(("article", "main"))
+# elements that running text stands in
+PROSE = frozenset("p pre blockquote li dd td figcaption h1 h2 h3 h4 h5 h6".split())
 MOSTLY_LINKS = 0.5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "items", "aside", "article", "hidden", "wrapper", "letters", "score", "length", "linked")
+    __slots__ = ("tag", "parent", "items", "aside", "article", "hidden", "wrapper", "letters", "score", "length", "linked", "prose")
 
     def __init__(self, tag: str, parent: Element | None, labels: frozenset[str] = frozenset()):
         self.tag, self.parent = tag, parent
@@ -60,6 +65,7 @@ class Element:
         self.items: list[Element | str] = []
         self.score = 0.0
         self.length = self.linked = 0
+        self.prose = tag in PROSE
 
 
 def _aside_labels(tag: str, attributes: str) -> frozenset[str]:
@@ -185,6 +191,7 @@ def main_text(html: str) -> str:
             above.score += points / share
             above.length += len(text)
             above.linked += linked
+            above.prose |= element.prose
             scored[id(above)] = above
             above, share = above.parent, share + 1
     if not scored:
@@ -195,10 +202,12 @@ def main_text(html: str) -> str:
     while root and root.tag not in ROOTS:
         root = root.parent
     if root is None:
-        root = best.parent or best
-        for element in root.items:
-            if isinstance(element, Element) and element is not best and not re.fullmatch("h[1-6]", element.tag):
-                element.aside |= element.linked > MOSTLY_LINKS * element.length
+        root = best
+        while root.parent:
+            inner, root = root, root.parent
+            for element in root.items:
+                if isinstance(element, Element) and element is not inner and not re.fullmatch("h[1-6]", element.tag):
+                    element.aside |= element.linked > MOSTLY_LINKS * element.length or inner is not best and not element.prose
     return " ".join(text for _, text, _ in blocks(root))
 
 
