@@ -1,5 +1,6 @@
 import os
 import re
+import textwrap
 
 from valuelens.llm.licenses import KNOWN, TEXTS, canonical, document_licenses, license_scan
 
@@ -16,6 +17,19 @@ def test_equivalent_notices(spark):
     assert [(r.license_id, r.line) for r in got if r.doc_id == len(texts) - 1] == [("MIT", 2)]
 
 
+def test_full_texts_however_their_lines_break(spark):
+    # the known texts under an invented copyright line, each paragraph wrapped anew
+    wrapped = lambda text, width: "\n\n".join(part if "(C)" in part else textwrap.fill(" ".join(part.split()), width, break_on_hyphens=False)
+                                              for part in re.split(r"\n\s*\n", text))
+    docs = {(key, width): f"Copyright 2020 A. Body\n\n{wrapped(text, width)}\n" for key, text in TEXTS.items() for width in (50, 71, 10 ** 6)}
+    docs["BSD-2-Clause", 0] = "BSD 2-Clause License\n\n" + re.sub(r"(?m)^\d\. ", "* ", TEXTS["BSD-2-Clause"])
+    docs["none", 0] = TEXTS["GPL-3.0"] * 9
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(docs.values())] * 2, "doc_id long, text string")
+    found = sorted((r.doc_id, r.license_id) for r in license_scan(rows).where("line is null").collect())
+    assert found == sorted([(i, key) for i, (key, _) in enumerate(docs) if key != "none"] * 2)
+    assert license_scan(rows.limit(0)).collect() == []
+
+
 def test_known_texts_stay_apart(spark):
     rows = spark.createDataFrame(KNOWN, "id string, text string").select("id", canonical("text").alias("text")).collect()
     assert len({r.text for r in rows}) == len({(r.id, r.text) for r in rows})

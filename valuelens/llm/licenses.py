@@ -2,10 +2,16 @@
 
 A text and a known licence match if they are the same once case, punctuation, copyright lines and equivalent
 spellings are normalised.  Each document is looked up as a whole and line by line.
+
+Full texts are known of the licences in TEXTS and in the folder ``license_texts``; the AGPL and the Creative Commons
+family are known by their notices only.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +61,23 @@ that the above copyright notice and this permission notice appear in all copies.
     "0BSD": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
 """ + _WITHOUT_WARRANTY,
 }
-KNOWN = [(key, f"licensed under {name}") for key, names in NAMES.items() for name in names] + [*TEXTS.items()]
+# longer ones, each in a file named by its identifier; their conditions may be numbered or not
+TEXTS |= {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
+KNOWN = [(key, f"licensed under {name}") for key, names in NAMES.items() for name in names] + [
+    (key, form) for key, text in TEXTS.items() for form in dict.fromkeys((text, re.sub(r"(?m)^\d\. ", "", text)))]
+
+# words that follow "copyright" in running text, which may begin a line anywhere, but not in a copyright line
+RUNNING_ON = ("and|are|disclaimer|doctrines?|holders?|if|in|interests?|is|laws?|licen[cs]es?|notices?|on|or|owners?|ownership|permission|statements?"
+              "|to|treaty|the (?:library|program|software)")
 
 # patterns on lower-case text and what each becomes
 SPELLINGS = (
-    (r"(?m)^\s*(?:copyright\b|\(c\)|©).*$|\ball rights reserved\b", " "),
+    (rf"(?m)^\s*(?:copyright\b(?!,|\s+(?:{RUNNING_ON})\b)|\(c\)(?=.*\b(?:19|20)\d\d)|©).*$|\ball rights reserved\b", " "),
     (r"licence", "license"),
     (r"[^\p{L}\p{N}]+", " "),
     (r"^ ?(?:the |an? )?(?:(?:mit|isc|0bsd|expat) license )(?=permission )", ""),
+    (r"^ ?(?:the |an? )?(?:bsd \d clause|(?:simplified|new) bsd) license (?=redistribution and use )", ""),
+    (r"\bhttps\b", "http"),
     (r"^ ?(?:(?:this|the) (?:\p{L}+ )?(?:is|are) )?(?:licensed|released|distributed|published|made available|available)(?= under )", "licensed"),
     (r" under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?", " under "),
     (r"\b(?:version |v)(?=\d)", ""),
