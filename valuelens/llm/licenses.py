@@ -61,10 +61,11 @@ that the above copyright notice and this permission notice appear in all copies.
     "0BSD": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
 """ + _WITHOUT_WARRANTY,
 }
-# longer ones, each in a file named by its identifier; their conditions may be numbered or not
+# longer ones, each in a file named by its identifier; their conditions may be numbered or not, their links secure or not
 TEXTS |= {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
 KNOWN = [(key, f"licensed under {name}") for key, names in NAMES.items() for name in names] + [
-    (key, form) for key, text in TEXTS.items() for form in dict.fromkeys((text, re.sub(r"(?m)^\d\. ", "", text)))]
+    (key, form) for key, text in TEXTS.items() for form in dict.fromkeys(
+        re.sub(r"(?m)^\d\. ", "", link) if plain else link for link in (text, text.replace("https:", "http:")) for plain in (False, True))]
 
 # words that follow "copyright" in running text, which may begin a line anywhere, but not in a copyright line
 RUNNING_ON = ("and|are|disclaimer|doctrines?|holders?|if|in|interests?|is|laws?|licen[cs]es?|notices?|on|or|owners?|ownership|permission|statements?"
@@ -75,9 +76,8 @@ SPELLINGS = (
     (rf"(?m)^\s*(?:copyright\b(?!,|\s+(?:{RUNNING_ON})\b)|\(c\)(?=.*\b(?:19|20)\d\d)|©).*$|\ball rights reserved\b", " "),
     (r"licence", "license"),
     (r"[^\p{L}\p{N}]+", " "),
-    (r"^ ?(?:the |an? )?(?:(?:mit|isc|0bsd|expat) license )(?=permission )", ""),
-    (r"^ ?(?:the |an? )?(?:bsd \d clause|(?:simplified|new) bsd) license (?=redistribution and use )", ""),
-    (r"\bhttps\b", "http"),
+    (r"^ ?(?:the |an? )?(?:(?:mit|isc|0bsd|expat) license (?=permission )"
+     r"|(?:bsd \d clause|(?:simplified|new) bsd) license (?=redistribution and use ))", ""),
     (r"^ ?(?:(?:this|the) (?:\p{L}+ )?(?:is|are) )?(?:licensed|released|distributed|published|made available|available)(?= under )", "licensed"),
     (r" under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?", " under "),
     (r"\b(?:version |v)(?=\d)", ""),
