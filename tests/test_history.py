@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from valuelens.operators.history import feature_history, month_ends
+from valuelens.operators.history import feature_history, month_ends, revenue_between
 from valuelens.plans import jobs, models, sinks
 from valuelens.plans.retail import valid_lines
 
@@ -39,3 +39,11 @@ def test_backtest_laws(spark, sf_tiny):
     origin = models.ORIGINS[2]
     alone = models.backtest(lines.where(F.to_date("invoice_date") <= F.lit(origin)), [origin]).first()
     assert abs(alone.predicted_revenue / rows[2].predicted_revenue - 1) < 1e-6 and alone.customers == rows[2].customers
+
+
+def test_lines_are_not_compared_with_every_date(spark):
+    lines = spark.createDataFrame([("a", dt.datetime(2024, 1, 5), 2.0)], "customer_id string, invoice_date timestamp, line_total double")
+    dates = month_ends(dt.date(2023, 1, 31), dt.date(2024, 12, 31))
+    spent = revenue_between(lines, dates, 0, 60)
+    assert "lambda" not in spent._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in spent.collect()} == {("a", dt.date(2023, 11, 30), 2.0), ("a", dt.date(2023, 12, 31), 2.0)}

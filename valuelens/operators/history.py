@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.ordered import materialized
@@ -30,15 +30,21 @@ def _dates(dates: Sequence[dt.date]) -> Column:
     return F.array(*(F.lit(d) for d in sorted(dates)))
 
 
+def _by_day(spark: SparkSession, found: dict[dt.date, object], columns: str) -> DataFrame:
+    """A small table to look days up in, so that no line is compared with every date."""
+    return F.broadcast(spark.createDataFrame(list(found.items()), columns))
+
+
 def features_at(lines: DataFrame, dates: Sequence[dt.date], known_from: Column) -> DataFrame:
     """Purchase features per customer and date, from the ``lines`` known by then.
 
     ``lines`` has customer_id, invoice_no, invoice_date and line_total; ``known_from`` is the first day on which a line
     is known, its purchase day or later.  Customers appear from the first date with a known line on.
     """
-    day = F.to_date("invoice_date")
-    known = lines.select("customer_id", "invoice_no", day.alias("day"), "line_total",
-                         F.array_min(F.filter(_dates(dates), lambda d: d >= F.greatest(day, known_from))).alias("at")).where("at is not null")
+    first, last, day = min(dates), max(dates), F.to_date("invoice_date")
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    snapshots = _by_day(lines.sparkSession, {d: min(x for x in dates if x >= d) for d in days}, "known date, at date")
+    known = lines.select("customer_id", "invoice_no", day.alias("day"), "line_total", F.greatest(day, known_from, F.lit(first)).alias("known")).join(snapshots, "known")
     invoices = materialized(known.groupBy("customer_id", "invoice_no", "day", "at").agg(F.sum("line_total").alias("revenue")))
 
     zero = {"revenue": F.lit(0.0), "invoices": F.lit(0), "orders": F.lit(0), "days": F.lit(0)}
@@ -68,10 +74,18 @@ def revenue_between(lines: DataFrame, dates: Sequence[dt.date], after: int, unti
 
     Lines that count for the same dates are summed first.
     """
-    days = lambda d: F.datediff(F.to_date("invoice_date"), d)
-    counted = lines.select("customer_id", "line_total", F.filter(_dates(dates), lambda d: (days(d) > after) & (days(d) <= until)).alias("dates"))
-    summed = counted.where(F.size("dates") > 0).groupBy("customer_id", "dates").agg(F.sum("line_total").alias("revenue"))
-    return (summed.select("customer_id", F.explode("dates").alias("snapshot_date"), "revenue")
+    spans = {}
+    for date in sorted(dates):
+        for i in range(after + 1, until + 1):
+            spans.setdefault(date + dt.timedelta(days=i), []).append(date)
+    # days that count for the same dates share a span, named by the first of them
+    named = {}
+    span_of = {day: named.setdefault(tuple(of), day) for day, of in sorted(spans.items())}
+    spark = lines.sparkSession
+    counted = lines.select("customer_id", "line_total", F.to_date("invoice_date").alias("day")).join(_by_day(spark, span_of, "day date, span date"), "day")
+    summed = counted.groupBy("customer_id", "span").agg(F.sum("line_total").alias("revenue"))
+    return (summed.join(_by_day(spark, {day: list(of) for of, day in named.items()}, "span date, dates array<date>"), "span")
+            .select("customer_id", F.explode("dates").alias("snapshot_date"), "revenue")
             .groupBy("customer_id", "snapshot_date").agg(F.sum("revenue").alias("revenue")))
 
 
