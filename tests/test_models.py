@@ -90,3 +90,16 @@ def test_confidence_interval_order(spark, sf_tiny):
     assert (ci["ltv_12m_lower"] <= ci["ltv_12m_upper"]).all()
     assert (ci["ltv_36m_lower"] <= ci["ltv_36m_upper"]).all()
     assert len(ci) == inputs.count()
+
+
+def test_short_steps_are_only_tried_when_the_full_one_fails():
+    steps, asked = bgnbd._bfgs(np.zeros(2)), []
+    points = next(steps)
+    while True:
+        asked.append(len(points))
+        try:
+            points = steps.send(np.array([0.5 * np.sum((np.asarray(p) - 0.3) ** 2) for p in points]))
+        except StopIteration as end:
+            found, _, converged, *_ = end.value
+            break
+    assert converged and np.allclose(found, 0.3, atol=1e-5) and set(asked) == {5}
