@@ -7,6 +7,7 @@ import re
 import pytest
 
 from valuelens.plans import customers, retail, scores
+from valuelens.sources import tables
 
 RELATIONAL = [
     retail.clean_transactions, retail.basic_stats, retail.monthly_revenue, retail.category_revenue,
@@ -59,3 +60,16 @@ def test_valid_line_filters_reach_the_scan(spark, sf_tiny):
     assert "LessThan(unit_price,10000.0)" in pushed
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", scan[0]).group(1)
     assert "received_at" not in schema and "description" not in schema
+
+
+def test_lines_are_cleaned_once_until_they_change(spark, tmp_path):
+    def deliver(customers):
+        rows = [("1", "A", "text", 2, "1/2/2024 9:30", 1.5, c, "UK", None) for c in customers]
+        spark.createDataFrame(rows, tables.RETAIL_LINES_SCHEMA).write.mode("append").parquet(f"{tmp_path}/retail_lines.parquet")
+
+    deliver(["a", "a", None])
+    first = retail.cleaned_once(spark, str(tmp_path))
+    assert first.exceptAll(retail.valid_lines(spark, str(tmp_path)).drop("description")).isEmpty() and first.count() == 2
+    assert retail.cleaned_once(spark, str(tmp_path)).inputFiles() == first.inputFiles()
+    deliver(["b"])
+    assert retail.cleaned_once(spark, str(tmp_path)).count() == 3
