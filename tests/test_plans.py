@@ -5,7 +5,9 @@ single-partition exchange (a global window or sort funnelled into one task)."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from valuelens.operators import rfm
 from valuelens.plans import customers, retail, scores
 from valuelens.sources import tables
 
@@ -73,3 +75,17 @@ def test_lines_are_cleaned_once_until_they_change(spark, tmp_path):
     assert retail.cleaned_once(spark, str(tmp_path)).inputFiles() == first.inputFiles()
     deliver(["b"])
     assert retail.cleaned_once(spark, str(tmp_path)).count() == 3
+
+
+def test_features_of_another_date_read_no_lines(spark, sf_tiny):
+    facts = retail.purchase_facts_once(spark, sf_tiny)
+    lines = retail.cleaned_once(spark, sf_tiny)
+    for day in ("2022-09-15", "2023-07-01"):
+        bounds = rfm.split_bounds(lines, obs_end=day)
+        got = rfm.features_as_of(facts, bounds)
+        plan = _plan(got)
+        assert "FileScan" not in plan and "SortAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1, plan
+        assert got.select("customer_id", "orders_count", "unique_products", "multi_country").exceptAll(
+            lines.where(F.to_date("invoice_date") <= day).groupBy("customer_id").agg(
+                F.countDistinct("invoice_no"), F.countDistinct("stock_code"), F.countDistinct("country") > 1)).isEmpty()
+        assert got.count() == lines.where(F.to_date("invoice_date") <= day).select("customer_id").distinct().count() > 0
