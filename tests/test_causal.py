@@ -63,3 +63,9 @@ def test_reports_are_consistent(spark, sf_tiny):
     top = P.high_leverage_customers(spark, sf_tiny).toPandas()
     assert list(top["total_uplift"]) == sorted(top["total_uplift"], reverse=True)
     assert (top["total_uplift"] >= 500).all()
+
+
+def test_slice_values_reuse_the_features_of_the_effects(spark, sf_tiny, monkeypatch):
+    P.causal_uplift_job(spark, sf_tiny)
+    monkeypatch.setattr(P.rfm, "rfm_features", None)
+    assert P.firmographic_lookup(spark, sf_tiny).agg(F.sum("n_customers")).first()[0] == P.causal_dataset(spark, sf_tiny).count()
