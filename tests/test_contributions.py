@@ -69,3 +69,11 @@ def test_every_stacked_prediction_is_explained(spark, sf_tiny, tmp_path):
     assert rows.select("base_value").distinct().count() == 1
     fusion.explain_scores(spark, sf_tiny, str(tmp_path))
     assert sinks.read_store(spark, f"{tmp_path}/contributions").count() == rows.count()
+
+
+def test_python_returns_a_row_per_customer(fitted, tmp_path):
+    data, model = fitted
+    rows = contributions.explained(data, FEATURES, contributions.leaves_of(model, str(tmp_path)))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.columns == ["customer_id", "feature", "feature_value", "contribution", "base_value", "prediction"]
+    assert "Generate inline" in plan and plan.index("Generate inline") < plan.index("MapInPandas")

@@ -16,12 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuelens.session import scratch_table_dir
 
-CONTRIBUTIONS = "customer_id string, feature string, feature_value double, contribution double, base_value double, prediction double"
-
-
 class Leaf(NamedTuple):
     #: The leaf's output times the weight of its tree.
     value: float
@@ -77,22 +75,28 @@ def explained(rows: DataFrame, features: list[str], leaves: list[Leaf]) -> DataF
     """A row per customer and feature of ``rows`` (customer_id and the ``features``, in the order of the model's inputs).
 
     ``base_value``, the output with no feature known, and a customer's contributions add up to ``prediction``.
+    Python hands back one row of numbers per customer; Spark makes the rows per feature of it.
     """
-    tables = [answers(leaf) for leaf in leaves]
-    base = sum(leaf.value * np.prod([c[3] for c in leaf.conditions]) for leaf in leaves)
+    tables = [np.ascontiguousarray(answers(leaf).T) for leaf in leaves]
+    base = float(sum(leaf.value * np.prod([c[3] for c in leaf.conditions]) for leaf in leaves))
+    numbers = range(len(features))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = batch[features].to_numpy(float)
-            added, prediction = np.zeros(x.shape), np.zeros(len(x))
+            x = [batch[f].to_numpy(float) for f in features]
+            added, prediction = np.zeros((len(features), len(batch))), np.zeros(len(batch))
             for leaf, table in zip(leaves, tables):
-                hold = np.zeros(len(x), dtype=int)
+                hold = np.zeros(len(batch), dtype=int)
                 for feature, low, high, _ in leaf.conditions:
-                    hold = 2 * hold + ((x[:, feature] > low) & (x[:, feature] <= high))
-                added[:, [c[0] for c in leaf.conditions]] += table[hold]
-                prediction += leaf.value * (hold == len(table) - 1)
-            yield pd.DataFrame({"customer_id": np.repeat(batch["customer_id"].to_numpy(), len(features)), "feature": features * len(x),
-                                "feature_value": x.ravel(), "contribution": added.ravel(), "base_value": base,
-                                "prediction": np.repeat(prediction, len(features))})
-
-    return rows.select("customer_id", *features).mapInPandas(run, CONTRIBUTIONS)
+                    hold = 2 * hold + ((x[feature] > low) & (x[feature] <= high))
+                for (feature, *_), answer in zip(leaf.conditions, table):
+                    added[feature] += answer[hold]
+                prediction += leaf.value * (hold == 2 ** len(leaf.conditions) - 1)
+            yield pd.DataFrame({"customer_id": batch["customer_id"], **{f"value_{i}": x[i] for i in numbers},
+                                **{f"added_{i}": added[i] for i in numbers}, "prediction": prediction})
+
+    columns = [f"{kind}_{i} double" for kind in ("value", "added") for i in numbers]
+    found = rows.select("customer_id", *features).mapInPandas(run, f"customer_id string, {', '.join(columns)}, prediction double")
+    per_feature = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"value_{i}").alias("feature_value"), F.col(f"added_{i}").alias("contribution"))
+                            for i, f in enumerate(features)])
+    return found.select("customer_id", F.inline(per_feature), F.lit(base).alias("base_value"), "prediction")
