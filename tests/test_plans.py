@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from valuelens.operators import rfm
+from valuelens.operators import cleaning, rfm
 from valuelens.plans import customers, retail, scores
 from valuelens.sources import tables
 
@@ -89,3 +89,12 @@ def test_features_of_another_date_read_no_lines(spark, sf_tiny):
             lines.where(F.to_date("invoice_date") <= day).groupBy("customer_id").agg(
                 F.countDistinct("invoice_no"), F.countDistinct("stock_code"), F.countDistinct("country") > 1)).isEmpty()
         assert got.count() == lines.where(F.to_date("invoice_date") <= day).select("customer_id").distinct().count() > 0
+
+
+def test_stored_lines_have_valid_times_that_were_parsed_once(spark, tmp_path):
+    # made-up lines: one in each time format, one unreadable, one empty
+    rows = [(str(i), "A", "text", 2, time, 1.5, "a", "UK", None) for i, time in enumerate(["1/2/2024 9:30", "2024-01-02 09:30:00", "soon", None])]
+    spark.createDataFrame(rows, tables.RETAIL_LINES_SCHEMA).write.parquet(f"{tmp_path}/retail_lines.parquet")
+    assert {r.invoice_no for r in retail.cleaned_once(spark, str(tmp_path)).collect()} == {"0", "1"}
+    plan = _plan(cleaning.purchase_lines(tables.read_retail_lines(spark, str(tmp_path))))
+    assert plan.count("gettimestamp") == 2 and plan.count("regexp_replace") == 1, plan
