stream_cohort_activity: find new customer months without Python

Symptom: The cohort stream spent nine tenths of its CPU time in Python workers, which got one small table per customer.
Evidence: With 5.6 million lines (0.07 GB) a run took 3,051 CPU seconds per GB. Python alone took 2,741, and the stage that grouped customers 217 of 249 task seconds.
Fix: Spark's streaming aggregation now keeps each customer's months together with the time of the batch that brought them, and built-in functions derive the changed cells. The stream needs a new store and checkpoint folder: it can't go on from a checkpoint of the former version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2005 -> 505 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 35 -> 34 MB; at 6 GB of input CPU 10822 -> 1365 s, shuffle 1.03 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 63 -> 19 s, peak JVM execution memory of a task 38 -> 34 MB; with hot keys, at 1 GB of input CPU 2044 -> 465 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 35 -> 34 MB.

@@ -1,7 +1,7 @@
 """Cohort retention kept current by a stream of raw lines.
 
 A customer's first line of a month passes the stream's deduplication; all others change nothing.  Each customer's state
-is the list of months with a purchase, at most one entry a month.  A new month adds the customer to a cell of the
+is the list of months with a purchase, at most one entry a month, and when each was learnt.  A new month adds the customer to a cell of the
 retention table.  If the month is earlier than all before, the customer moves to an earlier cohort: the cells counted so
 far are taken back and counted again from the new start.  So the table is right after any order of arrival.
 
@@ -11,12 +11,8 @@ replayed after a failure isn't added twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from valuelens.operators.cleaning import clean_transactions
 from valuelens.plans import sinks
@@ -25,16 +21,28 @@ from valuelens.streaming.ingest import line_stream
 CELLS = "cohort int, month_offset int, customers long"
 
 
-def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the retention cells by a customer's new months (counted from year 0)."""
-    before = set(state.get[0]) if state.exists else set()
-    after = before.union(*(batch["month"].tolist() for batch in batches))
-    state.update((sorted(after),))
-    cells = {(min(before), m): -1 for m in before}
-    for m in after:
-        cells[min(after), m] = cells.get((min(after), m), 0) + 1
-    changed = [(cohort, m - cohort, change) for (cohort, m), change in cells.items() if change]
-    yield pd.DataFrame(changed, columns=["cohort", "month_offset", "customers"])
+def _customer_months(lines: DataFrame) -> DataFrame:
+    """Customers with a new month, and all their months (counted from year 0), each with the time of the batch that brought it."""
+    months = lines.select("customer_id", (F.year("invoice_date") * 12 + F.month("invoice_date") - 1).alias("month"))
+    # the current time is the same in all rows of a batch, also when the batch is replayed
+    new = months.dropDuplicates(["customer_id", "month"]).withColumn("batch_time", F.current_timestamp())
+    return (new.groupBy("customer_id").agg(F.collect_list(F.struct("month", "batch_time")).alias("months"))
+            .withColumn("batch_time", F.current_timestamp()))
+
+
+def _moves(customers: DataFrame) -> DataFrame:
+    """Changes of the retention cells by the new months of :func:`_customer_months`.
+
+    A new month is counted.  Earlier known ones change cells only if the customer moves to another cohort.
+    """
+    known = F.filter("months", lambda m: m["batch_time"] != F.col("batch_time"))["month"]
+    months = customers.select("batch_time", F.array_min("months.month").alias("cohort"), F.array_min(known).alias("former_cohort"),
+                              F.explode("months").alias("m"))
+    cell = lambda cohort, change: F.struct(F.col(cohort).alias("cohort"), (F.col("m.month") - F.col(cohort)).alias("month_offset"),
+                                           F.lit(change).cast("long").alias("customers"))
+    return months.select(F.inline(
+        F.when(F.col("m.batch_time") == F.col("batch_time"), F.array(cell("cohort", 1)))
+        .when(F.col("cohort") != F.col("former_cohort"), F.array(cell("cohort", 1), cell("former_cohort", -1)))))
 
 
 def _apply(store: str):
@@ -55,11 +63,9 @@ def _apply(store: str):
 def run_cohort_activity(spark: SparkSession, source: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Process all lines available now, then stop; call again to go on from the checkpoint."""
     lines = clean_transactions(line_stream(spark, source, max_files_per_trigger))
-    months = lines.select("customer_id", (F.year("invoice_date") * 12 + F.month("invoice_date") - 1).alias("month"))
-    changes = (months.dropDuplicates(["customer_id", "month"]).groupBy("customer_id")
-               .applyInPandasWithState(_moves, CELLS, "months array<int>", "append", GroupStateTimeout.NoTimeout))
-    (changes.writeStream.outputMode("append").foreachBatch(_apply(store)).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    apply = _apply(store)
+    (_customer_months(lines).writeStream.outputMode("update").foreachBatch(lambda customers, batch_id: apply(_moves(customers), batch_id))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 def read_cohort_activity(spark: SparkSession, store: str) -> DataFrame:
