@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from valuelens.operators import cleaning, profile
 from valuelens.plans import jobs, retail, sinks
-from valuelens.sources.tables import read_retail_lines
+from valuelens.sources.tables import RETAIL_LINES_SCHEMA, read_retail_lines
 from valuelens.streaming import ingest
 
 
@@ -47,6 +47,27 @@ SELECT r.customer_id, r.frequency, r.recency_days, r.t_days, r.monetary_avg, r.t
 FROM rfm_base r LEFT JOIN later l USING (customer_id) CROSS JOIN bounds b"""), sf_tiny)
 
 
+def test_feature_build_reads_odd_lines_once(spark, tmp_path, monkeypatch):
+    """The lines are made up: repeats, nulls, unreadable times, and purchases around the end of the observed months."""
+    line = lambda number, code, time, price, customer, country="UK": (number, code, "a", 1, time, price, customer, country, None)
+    lines = [line("1", "A", "2022-01-03 23:30:00", 2.0, "7"), line("1", "A", "2022-01-03 23:30:00", 2.0, "7"),
+             line("2", None, "7/2/2022 23:59", 6.0, "7.0", None), line("3", "B", "2022-07-03 00:00:00", 10.0, "7"),
+             line(None, "A", "2022-02-01 08:00:00", 3.0, "8"), line("4", "A", "2022-08-01 08:00:00", 3.0, "9"),
+             line("5", "A", "soon", 3.0, "7"), line("6", "A", "2021-01-01 00:00:00", 3.0, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(price):
+        read.add(1)
+        return price
+
+    raw = spark.createDataFrame(lines, RETAIL_LINES_SCHEMA).withColumn("unit_price", F.udf(counted, "double").asNondeterministic()("unit_price"))
+    monkeypatch.setattr(jobs, "read_retail_lines", lambda spark, data_dir: raw)
+    got = jobs.build_features(spark, "", f"{tmp_path}/store").orderBy("customer_id").collect()
+    end = dt.date(2022, 7, 2)
+    assert [tuple(r) for r in got] == [("7", 1, 180.0, 180, 5.0, 2, end, 10.0, 10.0, 10.0), ("8", 0, 0.0, 151, 3.0, 0, end, 0.0, 0.0, 0.0)]
+    assert read.value == len(lines)
+
+
 def _land_in_parts(spark, data_dir, landing, parts=4):
     """Split the raw table into delivery files by arrival time."""
     raw = read_retail_lines(spark, data_dir).withColumn("_q", F.ntile(parts).over(

rfm_feature_build: clean the lines once for all features and labels

Symptom: The feature build read the raw lines seven times, and parsed their times and texts again each time.
Evidence: With 5.6 million lines (0.07 GB) a run read 39.2 million rows and took 844 CPU seconds per GB.
Fix: The valid lines are stored once as a narrow table with the day in place of the time. The date bounds, the observed months and the labels read only the columns they need from it, and features are worked out once before they are joined to the labels.
Effect: at 1 GB of input CPU 1074 -> 540 s, shuffle 0.39 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.13 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 211 -> 143 MB; at 6 GB of input CPU 4853 -> 2017 s, shuffle 2.50 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 18.67 -> 6.81 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1081 -> 544 s, shuffle 0.39 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.18 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 211 -> 143 MB.

@@ -58,12 +58,15 @@ def ingest_transactions(spark: SparkSession, data_dir: str, store: str | None =
 
 
 def build_features(spark: SparkSession, data_dir: str, store: str, observation_months: int = 6) -> DataFrame:
-    clean = cleaning.clean_transactions(read_retail_lines(spark, data_dir))
-    bounds = rfm.split_bounds(clean, observation_months)
-    feats = rfm.rfm_features(clean, bounds)
-    labels = rfm.ltv_label_sums(clean, bounds, feats)
-    rows = feats.select("customer_id", "frequency", "recency_days", "t_days", "monetary_avg", "orders_count",
-                        "observation_end_date").join(labels, "customer_id")
+    columns = ["customer_id", "invoice_no", "stock_code", "country", "line_total", "quantity", "invoice_date"]
+    # features and labels count days only, so the lines are cleaned once and stored with the day in place of the time
+    lines = cleaning.clean_transactions(read_retail_lines(spark, data_dir)).withColumn("invoice_date", F.to_date("invoice_date"))
+    clean = sinks.overwrite(spark, scratch_table_dir(spark, "valid_lines"), lines.select(*columns))
+    bounds = materialized(rfm.split_bounds(clean, observation_months))
+    calibration = materialized(rfm.calibration_lines(clean, bounds).select(*columns))
+    feats = materialized(rfm.rfm_features(calibration, bounds).select(
+        "customer_id", "frequency", "recency_days", "t_days", "monetary_avg", "orders_count", "observation_end_date"))
+    rows = feats.join(rfm.ltv_label_sums(clean, bounds, feats), "customer_id")
     stored = sinks.replace_partition(spark, f"{store}/rfm_features", rows, "observation_end_date")
     obs = bounds.select("obs_end").first()["obs_end"]
     current = stored.where(F.col("observation_end_date") == F.lit(obs))
